@@ -11,7 +11,6 @@ exactly what the single ordered window would give.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +27,7 @@ _W = "__rank_w"
 _LOCAL = "__rank_local"
 _TOT = "__rank_tot"
 _OFF = "__rank_off"
+_K = "__rank_k"
 
 
 def _numeric_order(df: DataFrame, order: str) -> Column:
@@ -50,6 +50,13 @@ def _bucket_expr(lo: Column, hi: Column, nb: Column) -> Column:
     return F.when(o.isNull(), F.lit(-1)).when(F.isnan(o), nb).otherwise(b).cast("long")
 
 
+def _pairs_on(cols: Sequence[str], prefix: str) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(prefix + c))
+    return cond
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -75,56 +82,61 @@ def running_count(
     ``order`` ascending with nulls first, then by ``tiebreak``; the ordering
     must be total for the numbering to be deterministic.
 
-    Without ``by`` the whole table is cut into ``buckets`` ranges (default:
-    the session's shuffle partitions); the range ends come from one small
-    aggregate read by the Spark driver, so the plan is deterministic and safe
-    to recompute. With ``by`` each group gets ``ceil(rows / rows_per_bucket)``
-    ranges, at most ``buckets``, so small groups cost one window partition and
-    a hot group is spread over many tasks.
+    Each group (the whole table without ``by``) is cut into
+    ``ceil(rows / rows_per_bucket)`` equal-width ranges of ``order``, at most
+    ``buckets`` (default: the session's shuffle partitions), so a small group
+    costs one window partition and a hot group is spread over many tasks. The
+    range ends come from an aggregate in the same plan, so nothing is
+    collected and the plan is deterministic under recomputation.
     """
     spark = df.sparkSession
     by = list(by)
     cols = df.columns
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    data = df.withColumn(_O, _numeric_order(df, order)).withColumn(_W, w)
     max_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    if not by:
-        stats = data.agg(F.min(_O).alias("lo"), F.max(_O).alias("hi")).first()
-        lo = stats["lo"] if stats["lo"] is not None and not math.isnan(stats["lo"]) else 0.0
-        hi = stats["hi"] if stats["hi"] is not None and not math.isnan(stats["hi"]) else lo
-        nb = max(1, max_buckets)
-        data = data.withColumn(_B, _bucket_expr(F.lit(float(lo)), F.lit(float(hi)), F.lit(nb)))
-    else:
-        finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
-        stats = data.groupBy(*by).agg(
-            F.min(finite).alias(_LO), F.max(finite).alias(_HI), F.count(F.lit(1)).alias(_N)
-        )
-        stats = stats.withColumn(
-            _NB, F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col(_N) / F.lit(rows_per_bucket))))
-        )
-        data = data.join(stats, on=_null_safe_on(data, stats, by), how="inner").select(
-            *[data[c] for c in data.columns], stats[_LO], stats[_HI], stats[_NB]
-        )
-        data = data.withColumn(_B, _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB))).drop(_LO, _HI, _NB)
+    single = not by
+    extra = [_numeric_order(df, order).alias(_O), w.alias(_W)]
+    if single:
+        # One group: a constant key. Its statistics are exactly one row, so
+        # broadcasting them is safe at any scale.
+        extra.append(F.lit(0).alias(_K))
+        by = [_K]
+    data = df.select("*", *extra)
+
+    finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
+    n = F.count(F.lit(1))
+    stats = data.groupBy(*by).agg(
+        F.min(finite).alias(_LO),
+        F.max(finite).alias(_HI),
+        F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))).alias(_NB),
+    )
+    stats = stats.select(*[F.col(c).alias(f"__s_{c}") for c in by], _LO, _HI, _NB)
+    if single:
+        stats = F.broadcast(stats)
+    bucket = _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB)).alias(_B)
+    data_cols = data.columns
+    data = data.join(stats, on=_pairs_on(by, "__s_"), how="inner").select(*data_cols, bucket)
 
     part = [*by, _B]
     ordering = [F.col(_O).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
     win = Window.partitionBy(*part).orderBy(*ordering)
     if weight is None:
-        local = data.withColumn(_LOCAL, F.row_number().over(win).cast("long"))
+        local_rank = F.row_number().over(win).cast("long")
     else:
-        local = data.withColumn(
-            _LOCAL, F.sum(_W).over(win.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
+        local_rank = F.sum(_W).over(win.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = data.select(*cols, *part, local_rank.alias(_LOCAL))
 
-    totals = data.groupBy(*part).agg(F.sum(_W).alias(_TOT))
     before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(_OFF, F.coalesce(F.sum(_TOT).over(before), F.lit(0).cast("long"))).drop(_TOT)
+    offsets = data.groupBy(*part).agg(F.sum(_W).alias(_TOT)).select(
+        *[F.col(c).alias(f"__o_{c}") for c in part],
+        F.coalesce(F.sum(_TOT).over(before), F.lit(0).cast("long")).alias(_OFF),
+    )
+    if single:
+        # At most ``buckets`` rows.
+        offsets = F.broadcast(offsets)
 
-    joined = local.join(offsets, on=_null_safe_on(local, offsets, part), how="inner")
-    result = joined.select(*[local[c] for c in cols], (offsets[_OFF] + local[_LOCAL]).alias(out))
-    return result
+    joined = local.join(offsets, on=_pairs_on(part, "__o_"), how="inner")
+    return joined.select(*cols, (F.col(_OFF) + F.col(_LOCAL)).alias(out))
 
 
 def assign_keys(
@@ -154,5 +166,7 @@ def dense_rank_within(
     ranked = running_count(
         distinct_vals, value, by=by, out=out, buckets=buckets, rows_per_bucket=rows_per_bucket
     ).withColumn(out, F.col(out).cast("int"))
-    cond = _null_safe_on(df, ranked, by) & (df[value] == ranked[value])
-    return df.join(ranked, on=cond, how="left").select(*[df[c] for c in df.columns], ranked[out])
+    ranked = ranked.select(*[F.col(c).alias(f"__d_{c}") for c in [*by, value]], out)
+    cols = df.columns
+    cond = _pairs_on(by, "__d_") & (F.col(value) == F.col(f"__d_{value}"))
+    return df.join(ranked, on=cond, how="left").select(*cols, out)

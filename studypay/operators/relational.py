@@ -46,10 +46,15 @@ def null_safe_join(
     broadcast or sort-merge join chosen at run time by AQE. Returns the left
     columns plus ``keep_right`` (default: right columns that are not keys).
     """
-    cond = functools.reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
     right_keys = {rc for _, rc in pairs}
     extra = [c for c in right.columns if c not in right_keys] if keep_right is None else list(keep_right)
-    return left.join(right, on=cond, how=how).select(*[left[c] for c in left.columns], *[right[c] for c in extra])
+    # Right columns are renamed first, so joining a table with one derived
+    # from it is never ambiguous.
+    needed = list(dict.fromkeys([rc for _, rc in pairs] + extra))
+    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in needed])
+    cond = functools.reduce(lambda a, b: a & b, [F.col(lc).eqNullSafe(F.col(f"__r_{rc}")) for lc, rc in pairs])
+    cols = left.columns
+    return left.join(r, on=cond, how=how).select(*cols, *[F.col(f"__r_{c}").alias(c) for c in extra])
 
 
 def ensure_columns(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

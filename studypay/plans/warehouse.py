@@ -469,3 +469,125 @@ def build_warehouse_job(spark: SparkSession, root: str, target: str | None = Non
     t = Tables(spark, root)
     target = target or fresh_dir(spark, "warehouse")
     return build_and_load(t.cost_rows, t.postings, target)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what the builders above return. Tests compare them.
+
+#: Trimmed text read as a decimal, else NULL (DuckDB).
+SQL_DECIMAL = (
+    "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim({c}) AS DOUBLE) END"
+)
+#: Calendar date of ISO-8601 text, else NULL (DuckDB).
+SQL_ISO_DATE = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    "([.][0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?') "
+    "THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+
+_SQL_COSTS = f"""costs AS (
+  SELECT line_no, Country, NULLIF(City, '') AS City, NULLIF(University, '') AS University,
+         NULLIF(Program, '') AS Program, NULLIF(Level, '') AS Level,
+         {SQL_DECIMAL.format(c='Duration_Years')} AS Duration_Years,
+         {SQL_DECIMAL.format(c='Tuition_USD')} AS Tuition_USD,
+         {SQL_DECIMAL.format(c='Living_Cost_Index')} AS Living_Cost_Index,
+         {SQL_DECIMAL.format(c='Rent_USD')} AS Rent_USD,
+         {SQL_DECIMAL.format(c='Visa_Fee_USD')} AS Visa_Fee_USD,
+         {SQL_DECIMAL.format(c='Insurance_USD')} AS Insurance_USD,
+         {SQL_DECIMAL.format(c='Exchange_Rate')} AS Exchange_Rate
+  FROM cost_rows)"""
+
+_SQL_SALARIED = f"""rates AS (
+  SELECT Country, coalesce(first({SQL_DECIMAL.format(c='Exchange_Rate')} ORDER BY line_no), 1.0) AS rate
+  FROM cost_rows GROUP BY Country),
+salaried AS (
+  SELECT p.*, coalesce(r.rate, 1.0) AS rate,
+         coalesce(TRY_CAST(trunc(p.salary_min / NULLIF(coalesce(r.rate, 1.0), 0)) AS BIGINT), 0) AS lo,
+         coalesce(TRY_CAST(trunc(p.salary_max / NULLIF(coalesce(r.rate, 1.0), 0)) AS BIGINT), 0) AS hi
+  FROM postings p LEFT JOIN rates r ON p.country_name = r.Country),
+usd AS (
+  SELECT *, lo AS salary_min_usd, hi AS salary_max_usd,
+         CASE WHEN lo > 0 AND hi = 0 THEN lo WHEN hi > 0 AND lo = 0 THEN hi
+              ELSE CAST(trunc((lo + hi) / 2.0) AS BIGINT) END AS salary_mean_usd
+  FROM salaried)"""
+
+NORMALIZE_SALARIES_SQL = f"""WITH {_SQL_SALARIED}
+SELECT src_ord, job_id, rate, salary_min_usd, salary_max_usd, salary_mean_usd FROM usd"""
+
+CITY_COORDINATES_SQL = """SELECT city_name, avg(latitude) AS latitude, avg(longitude) AS longitude, count(*) AS n_rows
+FROM postings WHERE city_name IS NOT NULL GROUP BY city_name"""
+
+_SQL_TERRITORY = f"""{_SQL_COSTS},
+terr AS (
+  SELECT row_number() OVER (ORDER BY min(line_no)) AS TeritoryID, Country, City, Living_Cost_Index
+  FROM costs GROUP BY Country, City, Living_Cost_Index),
+coords AS ({CITY_COORDINATES_SQL}),
+dim_territory AS (
+  SELECT t.TeritoryID, t.Country, t.City, c.longitude AS Longitude, c.latitude AS Latitude,
+         t.Living_Cost_Index AS LivingCostIndex
+  FROM terr t LEFT JOIN coords c ON t.City = c.city_name)"""
+
+DIM_TERRITORY_SQL = f"WITH {_SQL_TERRITORY} SELECT * FROM dim_territory"
+
+_SQL_MAJOR = """dim_major AS (
+  SELECT row_number() OVER (ORDER BY min(line_no)) AS UniversitiesID, University AS UniversityName, Program,
+         Level AS Degree, Duration_Years
+  FROM costs GROUP BY University, Program, Level, Duration_Years)"""
+
+DIM_MAJOR_SQL = f"WITH {_SQL_COSTS}, {_SQL_MAJOR} SELECT * FROM dim_major"
+
+_SQL_COMPANIES = """dim_companies AS (
+  SELECT company AS CompanyName, row_number() OVER (ORDER BY min(src_ord)) AS CompaniesID
+  FROM postings WHERE company IS NOT NULL GROUP BY company)"""
+
+DIM_COMPANIES_SQL = f"WITH {_SQL_COMPANIES} SELECT * FROM dim_companies"
+
+_SQL_ATTRIBUTES = """dim_attributes AS (
+  SELECT row_number() OVER (ORDER BY min(src_ord)) AS ContractTypeID, 'Pobrane z API' AS ContractTypeName,
+         contract_time AS ContractTime, category AS JobCategory
+  FROM postings GROUP BY contract_time, category)"""
+
+DIM_ATTRIBUTES_SQL = f"WITH {_SQL_ATTRIBUTES} SELECT * FROM dim_attributes"
+
+DIM_DATE_SQL = f"""SELECT DISTINCT strftime(d, '%Y-%m-%d') AS Date, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS DateID
+FROM (SELECT {SQL_ISO_DATE.format(c='created_at')} AS d FROM postings) WHERE d IS NOT NULL"""
+
+_SQL_CURRENCY = """labels AS (
+  SELECT rate, first(salary_currency ORDER BY src_ord) AS code FROM usd GROUP BY rate),
+dim_currency AS (
+  SELECT k.CurrencyID, k.Exchange_Rate AS Money, coalesce(l.code, 'USD') AS CurrencyCode
+  FROM (SELECT row_number() OVER (ORDER BY min(line_no)) AS CurrencyID, Exchange_Rate
+        FROM costs GROUP BY Exchange_Rate) k
+  LEFT JOIN labels l ON k.Exchange_Rate = l.rate)"""
+
+DIM_CURRENCY_SQL = f"WITH {_SQL_COSTS}, {_SQL_SALARIED}, {_SQL_CURRENCY} SELECT * FROM dim_currency"
+
+FACT_EDUCATION_COST_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_MAJOR}, {_SQL_SALARIED}, {_SQL_CURRENCY}
+SELECT row_number() OVER (ORDER BY c.line_no, t.TeritoryID) AS EducationID, m.UniversitiesID AS University,
+       t.TeritoryID AS location, c.Tuition_USD, c.Visa_Fee_USD, c.Insurance_USD, c.Rent_USD,
+       cur.CurrencyID AS Exchange_Rate
+FROM costs c
+LEFT JOIN dim_territory t ON c.Country IS NOT DISTINCT FROM t.Country AND c.City IS NOT DISTINCT FROM t.City
+LEFT JOIN dim_major m ON c.University IS NOT DISTINCT FROM m.UniversityName AND c.Program IS NOT DISTINCT FROM m.Program
+     AND c.Level IS NOT DISTINCT FROM m.Degree AND c.Duration_Years IS NOT DISTINCT FROM m.Duration_Years
+LEFT JOIN dim_currency cur ON c.Exchange_Rate IS NOT DISTINCT FROM cur.Money"""
+
+_SQL_JOB_FACT = f"""SELECT u.job_id, u.title, t.TeritoryID AS location, a.ContractTypeID AS contract_attributes,
+       u.salary_min_usd AS salary_min, u.salary_mean_usd AS salary_mean, u.salary_max_usd AS salary_max, u.url,
+       co.CompaniesID AS company,
+       coalesce(CAST(strftime({SQL_ISO_DATE.format(c='u.created_at')}, '%Y%m%d') AS INTEGER), 0) AS created_at,
+       1 AS is_active
+FROM usd u
+JOIN __territory__ t ON u.country_name IS NOT DISTINCT FROM t.Country AND u.city_name IS NOT DISTINCT FROM t.City
+JOIN dim_companies co ON u.company = co.CompanyName
+LEFT JOIN dim_attributes a ON u.contract_time IS NOT DISTINCT FROM a.ContractTime
+     AND u.category IS NOT DISTINCT FROM a.JobCategory"""
+
+FACT_JOB_POSTINGS_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES}
+{_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}"""
+
+FACT_JOB_POSTINGS_ONE_TERRITORY_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
+first_territory AS (SELECT Country, City, min(TeritoryID) AS TeritoryID FROM dim_territory GROUP BY Country, City)
+{_SQL_JOB_FACT.replace('__territory__', 'first_territory')}"""

@@ -37,13 +37,15 @@ class StreamPaths:
 def read_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` matching ``pattern``.
+    """A file stream over the Parquet files below ``folder`` matching ``pattern``.
 
-    The schema is taken from the files already there; files that land later
-    are picked up by the next trigger.
+    Subfolders are searched too (landing zones are usually nested by date),
+    and folder names are not read as partition columns. The schema is taken
+    from the files already there; files that land later are picked up by the
+    next trigger.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

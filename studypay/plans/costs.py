@@ -67,3 +67,14 @@ def first_rate_per_country(cost_rows: DataFrame) -> DataFrame:
 
 def first_rate_per_country_job(spark: SparkSession, root: str) -> DataFrame:
     return first_rate_per_country(Tables(spark, root).cost_rows)
+
+
+#: DuckDB statement stating what :func:`first_rate_per_country` returns.
+FIRST_RATE_PER_COUNTRY_SQL = """WITH r AS (
+  SELECT Country, line_no, Exchange_Rate,
+         CASE WHEN regexp_full_match(trim(Exchange_Rate), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(trim(Exchange_Rate) AS DOUBLE) END AS v
+  FROM cost_rows)
+SELECT Country, min(line_no) AS first_line, first(Exchange_Rate ORDER BY line_no) AS rate_text,
+       coalesce(first(v ORDER BY line_no), 1.0) AS rate, count(DISTINCT v) AS n_rates
+FROM r GROUP BY Country"""

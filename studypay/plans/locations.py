@@ -82,3 +82,17 @@ def search_requests_job(spark: SparkSession, root: str, base: str = DEFAULT_SEAR
 
 def country_currency_job(spark: SparkSession, root: str) -> DataFrame:
     return country_currency(Tables(spark, root).country_map)
+
+
+#: DuckDB statements stating what the location builders return.
+SEARCH_LOCATIONS_SQL = """SELECT row_number() OVER (ORDER BY min(c.line_no)) AS search_order, c.Country,
+       NULLIF(c.City, '') AS City, m.country_code
+FROM cost_rows c JOIN country_map m ON c.Country = m.country_name
+GROUP BY c.Country, NULLIF(c.City, ''), m.country_code"""
+
+INGESTION_TARGETS_SQL = """SELECT DISTINCT substr(c.City, 1, 100) AS City, m.country_code AS CountryCode
+FROM cost_rows c JOIN country_map m ON c.Country = m.country_name
+WHERE c.City IS NOT NULL AND substr(c.City, 1, 100) <> ''"""
+
+COUNTRY_CURRENCY_SQL = """SELECT country_code, country_name, coalesce(currency, 'USD') AS currency,
+       currency IS NOT NULL AS has_own_currency FROM country_map"""

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from studypay.functions import MISSING_TOKENS, bad_number, missing_token, parse_decimal, week_monday
 from studypay.operators import null_safe_join
-from studypay.plans.warehouse import WarehouseParts, dim_territory, resolve_job_keys
+from studypay.plans.warehouse import (
+    SQL_DECIMAL,
+    _SQL_COMPANIES,
+    _SQL_TERRITORY,
+    WarehouseParts,
+    dim_territory,
+)
 from studypay.schemas import COST_COLUMNS, NUMERIC_COLUMNS, TEXT_WIDTHS
 from studypay.sources.tables import Tables
 
@@ -103,12 +109,20 @@ def cost_rows_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unresolved_job_facts(parts: WarehouseParts, dims: dict[str, DataFrame]) -> DataFrame:
-    """Postings the job fact drops, with ``no_territory`` or ``no_company``."""
-    resolved = resolve_job_keys(
-        parts.salaried, dims["DimTerritory"], dims["DimCompanies"], dims["DimAtributes"], how_territory="left"
-    )
-    dropped = resolved.where(F.col("TeritoryID").isNull() | F.col("CompaniesID").isNull())
-    reason = F.when(F.col("TeritoryID").isNull(), "no_territory").otherwise("no_company")
+    """Postings the job fact drops, one row each, with ``no_territory`` or ``no_company``.
+
+    Territory existence is checked against the distinct (Country, City) pairs,
+    so a city with several cost indexes does not repeat its postings. Every
+    non-null company has a key, so only a null company is unresolved.
+    """
+    places = dims["DimTerritory"].select(F.col("Country").alias("t_c"), F.col("City").alias("t_city")).distinct()
+    places = places.withColumn("_found", F.lit(True))
+    on = F.col("country_name").eqNullSafe(F.col("t_c")) & F.col("city_name").eqNullSafe(F.col("t_city"))
+    p = parts.postings.select("src_ord", "job_id", "country_name", "city_name", "company")
+    flagged = p.join(places, on, "left")
+    no_place = F.col("_found").isNull()
+    dropped = flagged.where(no_place | F.col("company").isNull())
+    reason = F.when(no_place, "no_territory").otherwise("no_company")
     return dropped.select("src_ord", "job_id", "country_name", "city_name", reason.alias("reason"))
 
 
@@ -288,4 +302,83 @@ def salary_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     return salary_anomalies(Tables(spark, root).postings)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["MISSING_TOKENS"]
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables that state what the checks return.
+
+
+_R = SQL_DECIMAL.format(c="Exchange_Rate")
+_WEEK = "CAST(date_trunc('week', fetched_at AT TIME ZONE 'UTC') AS DATE)"
+
+RATE_CONFLICTS_SQL = f"""SELECT * FROM (
+  SELECT Country, count(DISTINCT {_R}) AS n_rates, min({_R}) AS min_rate, max({_R}) AS max_rate,
+         coalesce(first({_R} ORDER BY line_no), 1.0) AS used_rate, count(*) AS n_rows
+  FROM cost_rows GROUP BY Country) WHERE n_rates > 1"""
+
+SHARED_RATE_CURRENCIES_SQL = f"""SELECT rate, count(*) AS n_countries, list_sort(list(Country)) AS countries
+FROM (SELECT DISTINCT {_R} AS rate, Country FROM cost_rows) WHERE rate IS NOT NULL AND Country IS NOT NULL
+GROUP BY rate HAVING count(*) >= 2"""
+
+CURRENCY_MISMATCH_SQL = """SELECT p.country_name, count(*) AS n_postings,
+       count(*) FILTER (WHERE p.salary_currency IS NULL OR p.salary_currency <> coalesce(m.currency, 'USD')) AS n_other,
+       n_other / n_postings AS share
+FROM postings p LEFT JOIN country_map m ON p.country_name = m.country_name GROUP BY p.country_name"""
+
+SALARY_ANOMALIES_SQL = """SELECT src_ord, 'min_above_max' AS problem, NULL AS bound, job_id, salary_min, salary_max
+FROM postings WHERE salary_min > salary_max
+UNION ALL SELECT src_ord, 'non_positive', 'salary_min', job_id, salary_min, salary_max FROM postings WHERE salary_min <= 0
+UNION ALL SELECT src_ord, 'non_positive', 'salary_max', job_id, salary_min, salary_max FROM postings WHERE salary_max <= 0
+UNION ALL SELECT src_ord, 'one_bound_only', NULL, job_id, salary_min, salary_max FROM postings
+WHERE (salary_min IS NULL) <> (salary_max IS NULL)"""
+
+DUPLICATE_POSTINGS_SQL = f"""WITH p AS (SELECT * FROM postings WHERE job_id IS NOT NULL),
+ex AS (SELECT job_id, sum(n - 1) AS n_exact FROM (
+         SELECT job_id, count(*) AS n FROM p
+         GROUP BY job_id, country_name, city_name, title, company, salary_min, salary_max, salary_currency, latitude,
+                  longitude, contract_time, category, created_at, url, fetched_at) GROUP BY job_id)
+SELECT p.job_id, count(*) AS n_rows, count(DISTINCT (country_name, city_name)) AS n_locations,
+       count(DISTINCT {_WEEK}) AS n_weeks, any_value(ex.n_exact) AS n_exact,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM p JOIN ex ON p.job_id = ex.job_id GROUP BY p.job_id HAVING count(*) > 1"""
+
+TERRITORY_FANOUT_SQL = f"""WITH {_SQL_TERRITORY},
+multi AS (SELECT Country, City, count(*) AS n_territories FROM dim_territory GROUP BY ALL HAVING count(*) > 1)
+SELECT m.Country, m.City, m.n_territories,
+       (SELECT count(*) FROM costs c WHERE c.Country IS NOT DISTINCT FROM m.Country AND c.City IS NOT DISTINCT FROM m.City)
+         AS n_cost_rows,
+       (SELECT count(*) FROM postings p WHERE p.country_name IS NOT DISTINCT FROM m.Country
+          AND p.city_name IS NOT DISTINCT FROM m.City) AS n_postings
+FROM multi m"""
+
+UNRESOLVED_JOB_FACTS_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_COMPANIES}
+SELECT p.src_ord, p.job_id, p.country_name, p.city_name,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM dim_territory t WHERE p.country_name IS NOT DISTINCT FROM t.Country
+                                AND p.city_name IS NOT DISTINCT FROM t.City) THEN 'no_territory'
+            ELSE 'no_company' END AS reason
+FROM postings p
+WHERE NOT EXISTS (SELECT 1 FROM dim_territory t WHERE p.country_name IS NOT DISTINCT FROM t.Country
+                     AND p.city_name IS NOT DISTINCT FROM t.City)
+   OR p.company IS NULL"""
+
+VALIDATE_COST_ROWS_SQL = """WITH c AS (SELECT * FROM cost_rows),
+bad AS (
+  SELECT line_no, unnest(['Duration_Years', 'Tuition_USD', 'Living_Cost_Index', 'Rent_USD', 'Visa_Fee_USD',
+                          'Insurance_USD', 'Exchange_Rate']) AS col,
+         unnest([Duration_Years, Tuition_USD, Living_Cost_Index, Rent_USD, Visa_Fee_USD, Insurance_USD,
+                 Exchange_Rate]) AS v FROM c),
+txt AS (
+  SELECT line_no, unnest(['Country', 'City', 'University', 'Program', 'Level']) AS col,
+         unnest([Country, City, University, Program, Level]) AS v,
+         unnest([100, 100, 255, 255, 50]) AS w FROM c)
+SELECT line_no, 'unsupported_country' AS problem, NULL AS "column" FROM c
+WHERE Country IS NULL OR Country NOT IN (SELECT country_name FROM country_map)
+UNION ALL SELECT line_no, 'missing_city', 'City' FROM c WHERE City IS NULL OR City = ''
+UNION ALL SELECT line_no, 'bad_number', col FROM bad
+WHERE v IS NOT NULL AND trim(v) NOT IN ('', 'NA', 'NaN', 'n/a')
+  AND NOT regexp_full_match(trim(v), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+UNION ALL SELECT line_no, 'too_long', col FROM txt WHERE length(v) > w
+UNION ALL SELECT line_no, 'duplicate_line', NULL FROM (
+  SELECT line_no, min(line_no) OVER (PARTITION BY Country, City, University, Program, Level, Duration_Years,
+         Tuition_USD, Living_Cost_Index, Rent_USD, Visa_Fee_USD, Insurance_USD, Exchange_Rate) AS first_line FROM c)
+WHERE line_no > first_line"""

@@ -17,7 +17,19 @@ from studypay.functions import iso_date, utc_date, week_monday
 from studypay.operators import dense_rank_within
 from studypay.plans.costs import typed_costs
 from studypay.plans.costs import country_rates
-from studypay.plans.warehouse import WarehouseParts, normalize_salaries, with_usd_salaries
+from studypay.plans.warehouse import WarehouseParts, with_usd_salaries
+from studypay.plans.warehouse import (
+    SQL_DECIMAL,
+    SQL_ISO_DATE,
+    _SQL_ATTRIBUTES,
+    _SQL_COMPANIES,
+    _SQL_COSTS,
+    _SQL_JOB_FACT,
+    _SQL_MAJOR,
+    _SQL_SALARIED,
+    _SQL_TERRITORY,
+    _SQL_CURRENCY,
+)
 from studypay.sources.tables import Tables
 
 #: HLL sketch size (log2 of buckets): relative standard error about 0.4%,
@@ -332,3 +344,74 @@ def frequent_titles(postings: DataFrame, share: float = 0.01) -> DataFrame:
 def frequent_titles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return frequent_titles(Tables(spark, root).postings)
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables that state what the reports return.
+
+
+_SQL_WEEK = "CAST(date_trunc('week', fetched_at AT TIME ZONE 'UTC') AS DATE)"
+
+SALARY_BY_CATEGORY_COUNTRY_SQL = f"""WITH {_SQL_SALARIED}
+SELECT country_name, category, count(*) AS n_postings, count(*) FILTER (WHERE salary_mean_usd > 0) AS n_salaried,
+       avg(salary_mean_usd) FILTER (WHERE salary_mean_usd > 0) AS avg_salary,
+       min(salary_mean_usd) FILTER (WHERE salary_mean_usd > 0) AS min_salary,
+       max(salary_mean_usd) FILTER (WHERE salary_mean_usd > 0) AS max_salary
+FROM usd GROUP BY country_name, category"""
+
+WEEKLY_POSTINGS_BY_COUNTRY_SQL = f"""SELECT country_name, {_SQL_WEEK} AS week, count(*) AS n_rows,
+       count(DISTINCT job_id) AS n_jobs,
+       count(*) FILTER (WHERE salary_min IS NOT NULL OR salary_max IS NOT NULL) AS n_salaried
+FROM postings GROUP BY ALL"""
+
+SALARY_TREND_WEEKLY_SQL = f"""WITH {_SQL_SALARIED},
+w AS (SELECT category, {_SQL_WEEK} AS week, count(*) AS n_salaried, median(salary_mean_usd) AS median_salary
+      FROM usd WHERE salary_mean_usd > 0 GROUP BY ALL)
+SELECT *, median_salary - lag(median_salary) OVER (PARTITION BY category ORDER BY week) AS change FROM w"""
+
+CONTRACT_MIX_BY_COUNTRY_SQL = """SELECT country_name,
+       count(*) FILTER (WHERE contract_time = 'full_time') AS full_time,
+       count(*) FILTER (WHERE contract_time = 'part_time') AS part_time,
+       count(*) FILTER (WHERE contract_time = 'unknown') AS unknown,
+       count(*) FILTER (WHERE contract_time IS NULL) AS no_value,
+       count(*) FILTER (WHERE contract_time NOT IN ('full_time', 'part_time', 'unknown')) AS other
+FROM postings GROUP BY country_name"""
+
+TOP_COMPANIES_BY_CITY_SQL = """SELECT * FROM (
+  SELECT country_name, city_name,
+         CAST(row_number() OVER (PARTITION BY country_name, city_name ORDER BY count(*) DESC, company) AS INTEGER) AS rank,
+         company, count(*) AS n_postings
+  FROM postings WHERE company IS NOT NULL GROUP BY country_name, city_name, company)
+WHERE rank <= 10"""
+
+POSTING_AGE_BY_CITY_SQL = f"""SELECT country_name, city_name, count(*) AS n, avg(age) AS avg_age,
+       CAST(max(age) AS INTEGER) AS max_age, count(*) FILTER (WHERE age > 30) AS n_over_30
+FROM (SELECT country_name, city_name,
+             date_diff('day', {SQL_ISO_DATE.format(c='created_at')}, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) AS age
+      FROM postings) WHERE age IS NOT NULL GROUP BY ALL"""
+
+EDUCATION_COST_ROLLUP_SQL = f"""WITH c AS (
+  SELECT NULLIF(substr(Country, 1, 100), '') AS Country, NULLIF(substr(City, 1, 100), '') AS City,
+         {SQL_DECIMAL.format(c='Tuition_USD')} AS t, {SQL_DECIMAL.format(c='Rent_USD')} AS r FROM cost_rows)
+SELECT CASE grouping(Country, City) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+       Country, City, count(*) AS n_rows, avg(t) AS avg_tuition, avg(r) AS avg_rent, max(t) AS max_tuition
+FROM c GROUP BY ROLLUP (Country, City)"""
+
+PROGRAM_TUITION_RANK_SQL = f"""WITH c AS (SELECT line_no, Country, {SQL_DECIMAL.format(c='Tuition_USD')} AS Tuition_USD
+                                       FROM cost_rows)
+SELECT line_no, Country, Tuition_USD,
+       CAST(dense_rank() OVER (PARTITION BY Country ORDER BY Tuition_USD) AS INTEGER) AS rank_in_country,
+       Tuition_USD / NULLIF(max(Tuition_USD) OVER (PARTITION BY Country), 0) AS share_of_max
+FROM c WHERE Tuition_USD IS NOT NULL AND Country IS NOT NULL"""
+
+CITY_COST_VS_SALARY_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_MAJOR}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
+{_SQL_CURRENCY},
+jobs AS ({_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}),
+edu AS (
+  SELECT t.TeritoryID AS location, c.Tuition_USD, c.Rent_USD FROM costs c
+  JOIN dim_territory t ON c.Country IS NOT DISTINCT FROM t.Country AND c.City IS NOT DISTINCT FROM t.City),
+pay AS (SELECT location, count(*) AS n, avg(salary_mean) FILTER (WHERE salary_mean > 0) AS s FROM jobs GROUP BY location),
+cost AS (SELECT location, avg(Tuition_USD) AS tu, avg(Rent_USD) AS re FROM edu GROUP BY location)
+SELECT t.TeritoryID, t.Country, t.City, coalesce(p.n, 0) AS n_postings, p.s AS avg_salary, c.tu AS avg_tuition,
+       c.re AS avg_rent, c.tu / p.s AS tuition_to_salary
+FROM dim_territory t LEFT JOIN pay p ON t.TeritoryID = p.location LEFT JOIN cost c ON t.TeritoryID = c.location"""

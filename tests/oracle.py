@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -22,8 +23,15 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str) and not hasattr(v, "tzinfo")):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        if isinstance(seq, list):
+            return tuple(_norm(x) for x in seq)
+        v = seq
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -32,15 +40,13 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        return tuple(_norm(x) for x in list(v))
     return v
 
 
 def rows(df: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in df[list(columns)].astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

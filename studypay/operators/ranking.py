@@ -82,12 +82,15 @@ def running_count(
     ``order`` ascending with nulls first, then by ``tiebreak``; the ordering
     must be total for the numbering to be deterministic.
 
-    Each group (the whole table without ``by``) is cut into
+    Groups of at most ``rows_per_bucket`` rows are numbered by one ordinary
+    window, so they cost a single shuffle. A larger (hot) group - or the
+    whole table when there is no ``by`` - is cut into
     ``ceil(rows / rows_per_bucket)`` equal-width ranges of ``order``, at most
-    ``buckets`` (default: the session's shuffle partitions), so a small group
-    costs one window partition and a hot group is spread over many tasks. The
-    range ends come from an aggregate in the same plan, so nothing is
-    collected and the plan is deterministic under recomputation.
+    ``buckets`` (default: the session's shuffle partitions); each range is
+    numbered by its own task and the ranges' running totals are added. Only
+    per-group statistics and per-range totals are joined back, never rows,
+    and the range ends come from an aggregate in the same plan, so the plan
+    is deterministic under recomputation.
     """
     spark = df.sparkSession
     by = list(by)
@@ -97,12 +100,11 @@ def running_count(
     single = not by
     extra = [_numeric_order(df, order).alias(_O), w.alias(_W)]
     if single:
-        # One group: a constant key. Its statistics are exactly one row, so
-        # broadcasting them is safe at any scale.
         extra.append(F.lit(0).alias(_K))
         by = [_K]
     data = df.select("*", *extra)
 
+    # Per-group statistics: one partially aggregated row per group.
     finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
     n = F.count(F.lit(1))
     stats = data.groupBy(*by).agg(
@@ -110,12 +112,17 @@ def running_count(
         F.max(finite).alias(_HI),
         F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))).alias(_NB),
     )
-    stats = stats.select(*[F.col(c).alias(f"__s_{c}") for c in by], _LO, _HI, _NB)
+    hot = stats.where(F.col(_NB) > 1).select(*[F.col(c).alias(f"__s_{c}") for c in by], _LO, _HI, _NB)
     if single:
-        stats = F.broadcast(stats)
-    bucket = _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB)).alias(_B)
+        # At most one row.
+        hot = F.broadcast(hot)
     data_cols = data.columns
-    data = data.join(stats, on=_pairs_on(by, "__s_"), how="inner").select(*data_cols, bucket)
+    bucket = F.when(F.col(_NB).isNotNull(), _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB))).otherwise(
+        F.lit(0).cast("long")
+    ).alias(_B)
+    data = data.join(hot, on=_pairs_on(by, "__s_"), how="left").select(
+        *data_cols, bucket, F.col(_NB).isNotNull().alias("__rank_hot")
+    )
 
     part = [*by, _B]
     ordering = [F.col(_O).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
@@ -126,8 +133,9 @@ def running_count(
         local_rank = F.sum(_W).over(win.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = data.select(*cols, *part, local_rank.alias(_LOCAL))
 
+    # Running totals of the ranges of hot groups only.
     before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = data.groupBy(*part).agg(F.sum(_W).alias(_TOT)).select(
+    offsets = data.where(F.col("__rank_hot")).groupBy(*part).agg(F.sum(_W).alias(_TOT)).select(
         *[F.col(c).alias(f"__o_{c}") for c in part],
         F.coalesce(F.sum(_TOT).over(before), F.lit(0).cast("long")).alias(_OFF),
     )
@@ -135,15 +143,21 @@ def running_count(
         # At most ``buckets`` rows.
         offsets = F.broadcast(offsets)
 
-    joined = local.join(offsets, on=_pairs_on(part, "__o_"), how="inner")
-    return joined.select(*cols, (F.col(_OFF) + F.col(_LOCAL)).alias(out))
+    joined = local.join(offsets, on=_pairs_on(part, "__o_"), how="left")
+    return joined.select(*cols, (F.coalesce(F.col(_OFF), F.lit(0).cast("long")) + F.col(_LOCAL)).alias(out))
 
 
 def assign_keys(
-    df: DataFrame, name: str, order: str, *, tiebreak: Sequence[str] = (), buckets: int | None = None
+    df: DataFrame,
+    name: str,
+    order: str,
+    *,
+    tiebreak: Sequence[str] = (),
+    buckets: int | None = None,
+    rows_per_bucket: int = 200_000,
 ) -> DataFrame:
     """Dense surrogate keys 1..n in ``order`` (then ``tiebreak``) as column ``name``."""
-    return running_count(df, order, tiebreak=tiebreak, out=name, buckets=buckets)
+    return running_count(df, order, tiebreak=tiebreak, out=name, buckets=buckets, rows_per_bucket=rows_per_bucket)
 
 
 def dense_rank_within(

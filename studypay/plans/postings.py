@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from studypay.functions import week_monday
 from studypay.operators import assign_keys, first_non_null_seen, first_per_key, running_count
-from studypay.plans.warehouse import WarehouseParts, dim_companies, fact_job_postings
+from studypay.plans.warehouse import WarehouseParts, dim_attributes, dim_companies, dim_territory, fact_job_postings
 from studypay.sources.landing import table_exists
 from studypay.sources.tables import Tables
 
@@ -239,7 +239,11 @@ def append_weekly_job_facts_job(
 
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
-    dims = {k: v.checkpoint(eager=True) for k, v in parts.dimensions().items() if k in ("DimTerritory", "DimCompanies", "DimAtributes")}
+    dims = {
+        "DimTerritory": dim_territory(parts.costs, parts.postings).checkpoint(eager=True),
+        "DimCompanies": dim_companies(parts.postings).checkpoint(eager=True),
+        "DimAtributes": dim_attributes(parts.postings).checkpoint(eager=True),
+    }
     target = target or fresh_dir(spark, "fact_job_postings")
     weeks = [week] if week is not None else fetch_weeks(t.postings)
     for w in weeks:

@@ -129,7 +129,7 @@ def unresolved_job_facts(parts: WarehouseParts, dims: dict[str, DataFrame]) -> D
 def unresolved_job_facts_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
-    return unresolved_job_facts(parts, parts.dimensions())
+    return unresolved_job_facts(parts, {"DimTerritory": dim_territory(parts.costs, parts.postings)})
 
 
 _FOREIGN_KEYS = (

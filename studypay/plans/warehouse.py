@@ -296,9 +296,11 @@ class WarehouseParts:
         self.rates = country_rates(cost_rows)
         self.salaried = with_usd_salaries(postings, self.rates)
 
-    def dimensions(self) -> dict[str, DataFrame]:
+    def dimensions(self, materialize: bool = False) -> dict[str, DataFrame]:
+        """The six dimensions; with ``materialize`` each is checkpointed once
+        so later joins reuse it instead of recomputing its numbering."""
         o = self.options
-        return {
+        dims = {
             "DimTerritory": dim_territory(self.costs, self.postings, o.coords_by_country),
             "DimMajor": dim_major(self.costs),
             "DimCompanies": dim_companies(self.postings),
@@ -306,6 +308,9 @@ class WarehouseParts:
             "DimDate": dim_date(self.postings),
             "DimCurrency": dim_currency(self.costs, self.salaried),
         }
+        if materialize:
+            dims = {name: df.checkpoint(eager=True) for name, df in dims.items()}
+        return dims
 
     def facts(self, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
         return {
@@ -332,9 +337,7 @@ def build_warehouse(
     are loaded, without recomputing the dimensions from the raw tables.
     """
     parts = WarehouseParts(cost_rows, postings, options)
-    dims = parts.dimensions()
-    if materialize:
-        dims = {name: df.checkpoint(eager=True) for name, df in dims.items()}
+    dims = parts.dimensions(materialize=materialize)
     return {**dims, **parts.facts(dims)}
 
 
@@ -399,14 +402,18 @@ def dim_currency_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_education_cost_job(spark: SparkSession, root: str) -> DataFrame:
     p = _parts(spark, root)
-    dims = p.dimensions()
-    return fact_education_cost(p.costs, dims["DimTerritory"], dims["DimMajor"], dims["DimCurrency"])
+    t = dim_territory(p.costs, p.postings).checkpoint(eager=True)
+    m = dim_major(p.costs).checkpoint(eager=True)
+    c = dim_currency(p.costs, p.salaried).checkpoint(eager=True)
+    return fact_education_cost(p.costs, t, m, c)
 
 
 def fact_job_postings_job(spark: SparkSession, root: str, one_territory: bool = False) -> DataFrame:
     p = _parts(spark, root)
-    dims = p.dimensions()
-    return fact_job_postings(p.salaried, dims["DimTerritory"], dims["DimCompanies"], dims["DimAtributes"], one_territory)
+    t = dim_territory(p.costs, p.postings).checkpoint(eager=True)
+    c = dim_companies(p.postings).checkpoint(eager=True)
+    a = dim_attributes(p.postings).checkpoint(eager=True)
+    return fact_job_postings(p.salaried, t, c, a, one_territory)
 
 
 def fact_job_postings_one_territory_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,9 @@ def rows(spark):
     return spark.createDataFrame(data, "id long, g string, o double, w int")
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_global_numbering_matches_window(spark, rows, buckets):
-    got = assign_keys(rows, "k", "o", tiebreak=["id"], buckets=buckets)
+@pytest.mark.parametrize("buckets,per_bucket", [(1, 200_000), (3, 100), (16, 100)])
+def test_global_numbering_matches_window(spark, rows, buckets, per_bucket):
+    got = assign_keys(rows, "k", "o", tiebreak=["id"], buckets=buckets, rows_per_bucket=per_bucket)
     want = rows.withColumn("k2", F.row_number().over(Window.orderBy(F.col("o").asc_nulls_first(), "id")))
     bad = got.join(want, "id").where(F.col("k") != F.col("k2")).count()
     assert bad == 0 and got.count() == rows.count()

@@ -198,26 +198,41 @@ def ingest_new_pages(
 ) -> DataFrame:
     """Stage the status-200 pages landed since the last run, with running StagingId.
 
-    Batch ``n`` numbers its pages after the largest StagingId of batches
+    Batch ``n`` numbers its pages after the largest StagingId of the batches
     before ``n`` and replaces only its own ``batch_id=n`` partition, so a
     retried or restarted batch writes its rows once and the ids stay 1..n.
+    Each batch also records its last id in a one-row-per-batch offsets table,
+    so finding the next id never rescans the staged documents.
     """
     staging = paths.sink
+    offsets = f"{paths.sink}_offsets"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         offset = 0
-        if table_exists(spark, staging):
-            top = spark.read.parquet(staging).where(F.col(_BATCH) < batch_id).agg(F.max("StagingId")).first()[0]
+        if table_exists(spark, offsets):
+            top = spark.read.parquet(offsets).where(F.col(_BATCH) < batch_id).agg(F.max("last_id")).first()[0]
             offset = int(top or 0)
         docs = raw_documents(batch)
         keyed = assign_keys(docs, "_n", "page_id").select(
             "page_id", (F.col("_n") + F.lit(offset)).alias("StagingId"), "RawJsonData", "SourceFileName", "LoadDate",
             F.lit(int(batch_id)).alias(_BATCH),
         )
+        keyed = keyed.checkpoint(eager=True)
         keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(staging)
+        last = keyed.agg(F.coalesce(F.max("StagingId"), F.lit(offset).cast("long")).alias("last_id"))
+        (
+            last.withColumn(_BATCH, F.lit(int(batch_id)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_BATCH)
+            .parquet(offsets)
+        )
 
     stream = read_stream(spark, folder, pattern, max_files)
     _run(stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
+    if not table_exists(spark, staging):
+        return spark.createDataFrame([], "page_id bigint, StagingId bigint, RawJsonData string, SourceFileName string, "
+                                         "LoadDate timestamp")
     return spark.read.parquet(staging).drop(_BATCH)
 
 

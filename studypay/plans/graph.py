@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypay.sources.tables import Tables
+from studypay.session import materialize
 
 
 def location_overlap_groups(postings: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -19,16 +20,15 @@ def location_overlap_groups(postings: DataFrame, max_rounds: int = 100) -> DataF
     labels are checkpointed, which cuts the lineage.
     Columns: country_name, city_name, group_country, group_city, group_size.
     """
-    edges = (
+    edges = materialize(
         postings.where(F.col("job_id").isNotNull())
         .select("job_id", F.struct("country_name", "city_name").alias("loc"))
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = edges.select("loc").distinct().withColumn("label", F.col("loc")).checkpoint(eager=True)
+    labels = materialize(edges.select("loc").distinct().withColumn("label", F.col("loc")))
     for _ in range(max_rounds):
         by_id = edges.join(labels, "loc").groupBy("job_id").agg(F.min("label").alias("label"))
-        new = edges.join(by_id, "job_id").groupBy("loc").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        new = materialize(edges.join(by_id, "job_id").groupBy("loc").agg(F.min("label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "loc").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from studypay.plans.costs import country_rates
 from studypay.plans.warehouse import with_usd_salaries
 from studypay.sources.tables import Tables
+from studypay.session import materialize
 
 DEFAULT_CUTOFF = dt.datetime(2026, 6, 8, tzinfo=dt.timezone.utc)
 
@@ -63,7 +64,7 @@ def fit_pay_model(train: DataFrame, label: str = "y", min_support: int = 30, acc
         )
         if keys:
             agg = agg.where(F.col("_n") >= min_support)
-        tables.append(agg.drop("_n").checkpoint(eager=True))
+        tables.append(materialize(agg.drop("_n")))
     return tables
 
 

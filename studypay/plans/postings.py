@@ -13,6 +13,7 @@ from studypay.operators import assign_keys, first_non_null_seen, first_per_key,
 from studypay.plans.warehouse import WarehouseParts, dim_attributes, dim_companies, dim_territory, fact_job_postings
 from studypay.sources.landing import table_exists
 from studypay.sources.tables import Tables
+from studypay.session import materialize
 
 POSTING_COLUMNS = (
     "src_ord", "job_id", "country_name", "city_name", "title", "company", "salary_min", "salary_max",
@@ -198,8 +199,8 @@ def new_companies(existing: DataFrame, rows: DataFrame) -> DataFrame:
 def upsert_companies(rows: DataFrame, target: str) -> DataFrame:
     """Append names of ``rows`` that the stored dimension lacks; keys never change."""
     spark = rows.sparkSession
-    existing = spark.read.parquet(target).checkpoint(eager=True)
-    added = new_companies(existing, rows).checkpoint(eager=True)
+    existing = materialize(spark.read.parquet(target))
+    added = materialize(new_companies(existing, rows))
     added.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
@@ -240,9 +241,9 @@ def append_weekly_job_facts_job(
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
     dims = {
-        "DimTerritory": dim_territory(parts.costs, parts.postings).checkpoint(eager=True),
-        "DimCompanies": dim_companies(parts.postings).checkpoint(eager=True),
-        "DimAtributes": dim_attributes(parts.postings).checkpoint(eager=True),
+        "DimTerritory": materialize(dim_territory(parts.costs, parts.postings)),
+        "DimCompanies": materialize(dim_companies(parts.postings)),
+        "DimAtributes": materialize(dim_attributes(parts.postings)),
     }
     target = target or fresh_dir(spark, "fact_job_postings")
     weeks = [week] if week is not None else fetch_weeks(t.postings)

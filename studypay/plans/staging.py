@@ -10,6 +10,7 @@ from studypay.operators import assign_keys
 from studypay.schemas import NUMERIC_COLUMNS, TEXT_WIDTHS
 from studypay.sources.landing import land_documents, table_exists
 from studypay.sources.tables import Tables
+from studypay.session import materialize
 
 STAGED_COST_COLUMNS = ("line_no", *TEXT_WIDTHS, *NUMERIC_COLUMNS)
 
@@ -109,7 +110,7 @@ def stage_raw_documents(docs: DataFrame, target: str) -> DataFrame:
     keyed = assign_keys(docs, "_n", "page_id").select(
         "page_id", (F.col("_n") + F.lit(offset)).alias("StagingId"), "RawJsonData", "SourceFileName", "LoadDate"
     )
-    keyed = keyed.checkpoint(eager=True)
+    keyed = materialize(keyed)
     keyed.write.mode("append").parquet(target)
     return keyed
 

@@ -29,6 +29,7 @@ from studypay.schemas import (
     FACT_JOB_POSTINGS,
 )
 from studypay.sources.tables import Tables
+from studypay.session import materialize
 
 
 @dataclass(frozen=True)
@@ -309,7 +310,7 @@ class WarehouseParts:
             "DimCurrency": dim_currency(self.costs, self.salaried),
         }
         if materialize:
-            dims = {name: df.checkpoint(eager=True) for name, df in dims.items()}
+            dims = {name: materialize(df) for name, df in dims.items()}
         return dims
 
     def facts(self, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -402,17 +403,17 @@ def dim_currency_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_education_cost_job(spark: SparkSession, root: str) -> DataFrame:
     p = _parts(spark, root)
-    t = dim_territory(p.costs, p.postings).checkpoint(eager=True)
-    m = dim_major(p.costs).checkpoint(eager=True)
-    c = dim_currency(p.costs, p.salaried).checkpoint(eager=True)
+    t = materialize(dim_territory(p.costs, p.postings))
+    m = materialize(dim_major(p.costs))
+    c = materialize(dim_currency(p.costs, p.salaried))
     return fact_education_cost(p.costs, t, m, c)
 
 
 def fact_job_postings_job(spark: SparkSession, root: str, one_territory: bool = False) -> DataFrame:
     p = _parts(spark, root)
-    t = dim_territory(p.costs, p.postings).checkpoint(eager=True)
-    c = dim_companies(p.postings).checkpoint(eager=True)
-    a = dim_attributes(p.postings).checkpoint(eager=True)
+    t = materialize(dim_territory(p.costs, p.postings))
+    c = materialize(dim_companies(p.postings))
+    a = materialize(dim_attributes(p.postings))
     return fact_job_postings(p.salaried, t, c, a, one_territory)
 
 

@@ -69,3 +69,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/studypay/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint a DataFrame into the shared checkpoint folder and return it.
+
+    Cuts the lineage, so later stages read the stored rows instead of
+    recomputing them, and a lost executor costs a re-read, not a recompute.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

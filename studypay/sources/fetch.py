@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studypay.functions import search_url
+from studypay.session import materialize
 
 #: ``transport(url, headers, timeout_s) -> (status, body, error)``.
 Transport = Callable[[str, Mapping[str, str], float], "tuple[int, str | None, str | None]"]
@@ -107,6 +108,6 @@ def fetch_pages(
 def fetch_and_store(pages: DataFrame, target: str) -> DataFrame:
     """Run a fetch once, append its pages to ``target`` and return them as stored."""
     spark = pages.sparkSession
-    stored = pages.checkpoint(eager=True)
+    stored = materialize(pages)
     stored.write.mode("append").parquet(target)
     return spark.read.parquet(target)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from studypay.session import materialize
 
 LANDED_SCHEMA = "file_name string, country_code string, city string, fetched_at timestamp, body string"
 
@@ -42,7 +43,7 @@ def land_documents(docs: DataFrame, root: str) -> DataFrame:
     """
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = docs.repartition(parts, "file_name")
-    return spread.mapInPandas(_write_files(root), LANDED_SCHEMA).checkpoint(eager=True)
+    return materialize(spread.mapInPandas(_write_files(root), LANDED_SCHEMA))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from studypay.plans.staging import raw_documents
 from studypay.plans.warehouse import with_usd_salaries
 from studypay.sources.landing import table_exists
 from studypay.sources.tables import Tables
+from studypay.session import materialize
 
 _BATCH = "batch_id"
 
@@ -217,7 +218,7 @@ def ingest_new_pages(
             "page_id", (F.col("_n") + F.lit(offset)).alias("StagingId"), "RawJsonData", "SourceFileName", "LoadDate",
             F.lit(int(batch_id)).alias(_BATCH),
         )
-        keyed = keyed.checkpoint(eager=True)
+        keyed = materialize(keyed)
         keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(staging)
         last = keyed.agg(F.coalesce(F.max("StagingId"), F.lit(offset).cast("long")).alias("last_id"))
         (

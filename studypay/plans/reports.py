@@ -96,7 +96,7 @@ def study_payback_years(major: DataFrame, edu_fact: DataFrame, job_fact: DataFra
 def _warehouse_views(spark: SparkSession, root: str) -> tuple[WarehouseParts, dict[str, DataFrame]]:
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
-    dims = parts.dimensions(materialize=True)
+    dims = parts.dimensions(checkpointed=True)
     return parts, {**dims, **parts.facts(dims)}
 
 

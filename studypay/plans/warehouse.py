@@ -297,8 +297,8 @@ class WarehouseParts:
         self.rates = country_rates(cost_rows)
         self.salaried = with_usd_salaries(postings, self.rates)
 
-    def dimensions(self, materialize: bool = False) -> dict[str, DataFrame]:
-        """The six dimensions; with ``materialize`` each is checkpointed once
+    def dimensions(self, checkpointed: bool = False) -> dict[str, DataFrame]:
+        """The six dimensions; with ``checkpointed`` each is checkpointed once
         so later joins reuse it instead of recomputing its numbering."""
         o = self.options
         dims = {
@@ -309,7 +309,7 @@ class WarehouseParts:
             "DimDate": dim_date(self.postings),
             "DimCurrency": dim_currency(self.costs, self.salaried),
         }
-        if materialize:
+        if checkpointed:
             dims = {name: materialize(df) for name, df in dims.items()}
         return dims
 
@@ -329,16 +329,16 @@ def build_warehouse(
     cost_rows: DataFrame,
     postings: DataFrame,
     options: WarehouseOptions | None = None,
-    materialize: bool = True,
+    checkpointed: bool = True,
 ) -> dict[str, DataFrame]:
     """All eight tables, dimensions first, as lazy DataFrames.
 
-    With ``materialize`` the dimensions are checkpointed (written once to the
+    With ``checkpointed`` the dimensions are checkpointed (written once to the
     session's checkpoint folder) so the facts join against the same keys that
     are loaded, without recomputing the dimensions from the raw tables.
     """
     parts = WarehouseParts(cost_rows, postings, options)
-    dims = parts.dimensions(materialize=materialize)
+    dims = parts.dimensions(checkpointed=checkpointed)
     return {**dims, **parts.facts(dims)}
 
 

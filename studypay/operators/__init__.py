@@ -1,6 +1,6 @@
 """DataFrame -> DataFrame building blocks shared by the table builders."""
 
-from studypay.operators.ranking import assign_keys, dense_rank_within, running_count
+from studypay.operators.ranking import BUCKET, HOT, assign_keys, dense_rank_within, range_buckets, running_count
 from studypay.operators.relational import (
     drop_unresolved,
     ensure_columns,
@@ -15,6 +15,9 @@ from studypay.operators.relational import (
 )
 
 __all__ = [
+    "BUCKET",
+    "HOT",
+    "range_buckets",
     "assign_keys",
     "dense_rank_within",
     "drop_unresolved",

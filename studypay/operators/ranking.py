@@ -64,47 +64,36 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def running_count(
+HOT = "__rank_hot"
+BUCKET = _B
+
+
+def range_buckets(
     df: DataFrame,
     order: str,
     *,
     by: Sequence[str] = (),
-    tiebreak: Sequence[str] = (),
-    weight: Column | None = None,
-    out: str = "rn",
     buckets: int | None = None,
     rows_per_bucket: int = 200_000,
 ) -> DataFrame:
-    """Add ``out``: running sum of ``weight`` (default 1) in ``order`` within ``by``.
+    """Add a range bucket of ``order`` (``BUCKET``) and a hot-group flag (``HOT``).
 
-    With the default weight this is ``row_number()`` over
-    ``partitionBy(by).orderBy(order, *tiebreak)``. Rows are ordered by
-    ``order`` ascending with nulls first, then by ``tiebreak``; the ordering
-    must be total for the numbering to be deterministic.
-
-    Groups of at most ``rows_per_bucket`` rows are numbered by one ordinary
-    window, so they cost a single shuffle. A larger (hot) group - or the
-    whole table when there is no ``by`` - is cut into
+    Groups of ``by`` (the whole table without ``by``, keyed by a constant
+    column) with more than ``rows_per_bucket`` rows are hot: they are cut into
     ``ceil(rows / rows_per_bucket)`` equal-width ranges of ``order``, at most
-    ``buckets`` (default: the session's shuffle partitions); each range is
-    numbered by its own task and the ranges' running totals are added. Only
-    per-group statistics and per-range totals are joined back, never rows,
-    and the range ends come from an aggregate in the same plan, so the plan
-    is deterministic under recomputation.
+    ``buckets`` (default: the session's shuffle partitions). Other groups get
+    bucket 0. Null orders sort first (their own leading bucket), NaN last.
+    Also adds the numeric order column used for sorting inside a bucket.
     """
     spark = df.sparkSession
     by = list(by)
-    cols = df.columns
-    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     max_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     single = not by
-    extra = [_numeric_order(df, order).alias(_O), w.alias(_W)]
+    extra = [_numeric_order(df, order).alias(_O)]
     if single:
         extra.append(F.lit(0).alias(_K))
         by = [_K]
     data = df.select("*", *extra)
-
-    # Per-group statistics: one partially aggregated row per group.
     finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
     n = F.count(F.lit(1))
     stats = data.groupBy(*by).agg(
@@ -120,10 +109,47 @@ def running_count(
     bucket = F.when(F.col(_NB).isNotNull(), _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB))).otherwise(
         F.lit(0).cast("long")
     ).alias(_B)
-    data = data.join(hot, on=_pairs_on(by, "__s_"), how="left").select(
-        *data_cols, bucket, F.col(_NB).isNotNull().alias("__rank_hot")
+    return data.join(hot, on=_pairs_on(by, "__s_"), how="left").select(
+        *data_cols, bucket, F.col(_NB).isNotNull().alias(HOT)
     )
 
+
+def running_count(
+    df: DataFrame,
+    order: str,
+    *,
+    by: Sequence[str] = (),
+    tiebreak: Sequence[str] = (),
+    weight: Column | None = None,
+    out: str = "rn",
+    buckets: int | None = None,
+    rows_per_bucket: int = 200_000,
+) -> DataFrame:
+    """Add ``out``: running sum of ``weight`` (default 1) in ``order`` within ``by``.
+
+    With the default weight this is ``row_number()`` over
+    ``partitionBy(by).orderBy(order, *tiebreak)``. Rows are ordered by
+    ``order`` ascending with nulls first, then by ``tiebreak``; the ordering
+    must be total for the numbering to be deterministic.
+
+    Groups of at most ``rows_per_bucket`` rows are numbered by one ordinary
+    window, so they cost a single shuffle. A larger (hot) group - or the
+    whole table when there is no ``by`` - is cut into
+    ``ceil(rows / rows_per_bucket)`` equal-width ranges of ``order``, at most
+    ``buckets`` (default: the session's shuffle partitions); each range is
+    numbered by its own task and the ranges' running totals are added. Only
+    per-group statistics and per-range totals are joined back, never rows,
+    and the range ends come from an aggregate in the same plan, so the plan
+    is deterministic under recomputation.
+    """
+    by = list(by)
+    cols = df.columns
+    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    single = not by
+    data = range_buckets(df.select("*", w.alias(_W)), order, by=by, buckets=buckets, rows_per_bucket=rows_per_bucket)
+    if single:
+        by = [_K]
+
     part = [*by, _B]
     ordering = [F.col(_O).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
     win = Window.partitionBy(*part).orderBy(*ordering)
@@ -135,7 +161,7 @@ def running_count(
 
     # Running totals of the ranges of hot groups only.
     before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = data.where(F.col("__rank_hot")).groupBy(*part).agg(F.sum(_W).alias(_TOT)).select(
+    offsets = data.where(F.col(HOT)).groupBy(*part).agg(F.sum(_W).alias(_TOT)).select(
         *[F.col(c).alias(f"__o_{c}") for c in part],
         F.coalesce(F.sum(_TOT).over(before), F.lit(0).cast("long")).alias(_OFF),
     )

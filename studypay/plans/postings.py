@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studypay.functions import week_monday
-from studypay.operators import assign_keys, first_non_null_seen, first_per_key, running_count
+from studypay.operators import BUCKET, HOT, assign_keys, first_non_null_seen, first_per_key, range_buckets
 from studypay.plans.warehouse import WarehouseParts, dim_attributes, dim_companies, dim_territory, fact_job_postings
 from studypay.sources.landing import table_exists
 from studypay.sources.tables import Tables
@@ -148,26 +148,54 @@ def latest_posting_state_job(spark: SparkSession, root: str, target: str | None
 HISTORY_ATTRS = ("title", "company", "salary_min", "salary_max", "country_name", "city_name")
 
 
-def posting_history(postings: DataFrame) -> DataFrame:
+def posting_history(postings: DataFrame, rows_per_bucket: int = 200_000, buckets: int | None = None) -> DataFrame:
     """Type-2 versions per posting id: a new version whenever an attribute changes.
 
-    Sightings are numbered per id in (fetched_at, src_ord) order with the
-    bucketed running count, each row is compared with its predecessor by an
-    equi-join on (job_id, number), and versions are a running count of the
-    changes. No step needs all sightings of an id in one task.
+    Sightings of an id are ordered by (fetched_at, src_ord). One window pass
+    over (job_id, range bucket) compares each sighting with its predecessor
+    and counts the changes so far; ids with more than ``rows_per_bucket``
+    sightings are cut into ranges of fetched_at, and only the last sighting
+    and the change count of each range are carried to the next range. The
+    versions are then one grouped aggregate. So the postings are shuffled
+    once for the window and once, partially aggregated, for the grouping.
     """
+    attrs = F.struct(*HISTORY_ATTRS)
     p = postings.where(F.col("job_id").isNotNull()).select("job_id", "src_ord", "fetched_at", *HISTORY_ATTRS)
-    numbered = running_count(p, "fetched_at", by=["job_id"], tiebreak=["src_ord"], out="_rn")
-    prev = numbered.select(
-        F.col("job_id").alias("p_job_id"), (F.col("_rn") + 1).alias("p_next"), *[F.col(a).alias(f"p_{a}") for a in HISTORY_ATTRS]
+    data = range_buckets(p, "fetched_at", by=["job_id"], buckets=buckets, rows_per_bucket=rows_per_bucket)
+    part = ["job_id", BUCKET]
+    ordered = Window.partitionBy(*part).orderBy("fetched_at", "src_ord")
+    x = data.select("job_id", "src_ord", "fetched_at", *HISTORY_ATTRS, BUCKET, HOT, F.lag(attrs).over(ordered).alias("_prev"))
+
+    # The first sighting of a later range of a hot id takes its predecessor
+    # from the last sighting of the nearest earlier non-empty range.
+    last = data.where(F.col(HOT)).groupBy(*part).agg(F.max_by(attrs, F.struct("fetched_at", "src_ord")).alias("_last"))
+    carry = last.select(
+        F.col("job_id").alias("_c_job"),
+        F.col(BUCKET).alias("_c_bucket"),
+        F.lag("_last").over(Window.partitionBy("job_id").orderBy(BUCKET)).alias("_carried"),
     )
-    j = numbered.join(prev, (numbered["job_id"] == prev["p_job_id"]) & (numbered["_rn"] == prev["p_next"]), "left")
-    changed = F.col("p_job_id").isNull()
+    x = x.join(carry, (F.col("job_id") == F.col("_c_job")) & (F.col(BUCKET) == F.col("_c_bucket")), "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carried"))
+    changed = prev.isNull()
     for a in HISTORY_ATTRS:
-        changed = changed | ~F.col(a).eqNullSafe(F.col(f"p_{a}"))
-    flagged = j.select("job_id", "src_ord", "fetched_at", *HISTORY_ATTRS, changed.cast("long").alias("_chg"))
-    versioned = running_count(flagged, "fetched_at", by=["job_id"], tiebreak=["src_ord"], weight=F.col("_chg"), out="version")
-    first = F.min_by(F.struct(*HISTORY_ATTRS), F.struct("fetched_at", "src_ord")).alias("_f")
+        changed = changed | ~F.col(a).eqNullSafe(prev[a])
+    x = x.select("job_id", "src_ord", "fetched_at", *HISTORY_ATTRS, BUCKET, HOT, changed.cast("long").alias("_chg"))
+
+    running = F.sum("_chg").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.withColumn("_local", running)
+    totals = x.where(F.col(HOT)).groupBy(*part).agg(F.sum("_chg").alias("_tot"))
+    offsets = totals.select(
+        F.col("job_id").alias("_o_job"),
+        F.col(BUCKET).alias("_o_bucket"),
+        F.coalesce(
+            F.sum("_tot").over(Window.partitionBy("job_id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0).cast("long"),
+        ).alias("_off"),
+    )
+    x = x.join(offsets, (F.col("job_id") == F.col("_o_job")) & (F.col(BUCKET) == F.col("_o_bucket")), "left")
+    versioned = x.withColumn("version", F.coalesce(F.col("_off"), F.lit(0).cast("long")) + F.col("_local"))
+
+    first = F.min_by(attrs, F.struct("fetched_at", "src_ord")).alias("_f")
     versions = versioned.groupBy("job_id", "version").agg(
         F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("n_rows"), first
     )

@@ -31,8 +31,9 @@ def test_dedupe_keeps_first_sighting(odd_postings):
     assert sorted(got.src_ord) == sorted(want.src_ord)
 
 
-def test_history_matches_brute_force(odd_postings):
-    got = _pd(P.posting_history(odd_postings))
+@pytest.mark.parametrize("per_bucket", [200_000, 2])
+def test_history_matches_brute_force(odd_postings, per_bucket):
+    got = _pd(P.posting_history(odd_postings, rows_per_bucket=per_bucket, buckets=3))
     p = _pd(odd_postings)
     p = p[p.job_id.notna()].sort_values(["job_id", "fetched_at", "src_ord"])
     attrs = list(P.HISTORY_ATTRS)

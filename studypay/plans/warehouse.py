@@ -599,3 +599,13 @@ FACT_JOB_POSTINGS_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_SALARIED}, {_SQL_COMPAN
 FACT_JOB_POSTINGS_ONE_TERRITORY_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
 first_territory AS (SELECT Country, City, min(TeritoryID) AS TeritoryID FROM dim_territory GROUP BY Country, City)
 {_SQL_JOB_FACT.replace('__territory__', 'first_territory')}"""
+
+DIM_TERRITORY_COUNTRY_COORDS_SQL = f"""WITH {_SQL_COSTS},
+terr AS (
+  SELECT row_number() OVER (ORDER BY min(line_no)) AS TeritoryID, Country, City, Living_Cost_Index
+  FROM costs GROUP BY Country, City, Living_Cost_Index),
+coords AS (SELECT country_name, city_name, avg(latitude) AS latitude, avg(longitude) AS longitude
+           FROM postings WHERE city_name IS NOT NULL GROUP BY country_name, city_name)
+SELECT t.TeritoryID, t.Country, t.City, c.longitude AS Longitude, c.latitude AS Latitude,
+       t.Living_Cost_Index AS LivingCostIndex
+FROM terr t LEFT JOIN coords c ON t.Country = c.country_name AND t.City = c.city_name"""

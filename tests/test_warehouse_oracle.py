@@ -7,6 +7,7 @@ CASES = [
     ("normalize_salaries_job", W.NORMALIZE_SALARIES_SQL),
     ("city_coordinates_job", W.CITY_COORDINATES_SQL),
     ("dim_territory_job", W.DIM_TERRITORY_SQL),
+    ("dim_territory_country_coords_job", W.DIM_TERRITORY_COUNTRY_COORDS_SQL),
     ("dim_major_job", W.DIM_MAJOR_SQL),
     ("dim_companies_job", W.DIM_COMPANIES_SQL),
     ("dim_attributes_job", W.DIM_ATTRIBUTES_SQL),
@@ -23,3 +24,10 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(getattr(W, job)(spark, root), root, sql)
+
+
+def test_built_warehouse_has_no_dangling_keys(spark, odd_dir):
+    from studypay.plans.quality import warehouse_key_check_job
+
+    for r in warehouse_key_check_job(spark, odd_dir).collect():
+        assert r["n_missing"] == 0 and r["dup_keys"] == 0, r

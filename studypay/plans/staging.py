@@ -66,13 +66,13 @@ def latest_first_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def land_raw_pages(pages: DataFrame, landing: str) -> DataFrame:
+def land_raw_pages(pages: DataFrame, landing: str, subfolder: str | None = None) -> DataFrame:
     """Land each location's latest first page as ``<code>_<city>_raw.json``.
 
     Bodies are written byte for byte, invalid JSON included; a later week
     overwrites the same name. Returns one row per file.
     """
-    return land_documents(latest_first_pages(pages), landing)
+    return land_documents(latest_first_pages(pages), landing, subfolder)
 
 
 def land_raw_pages_job(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
@@ -135,3 +135,27 @@ __all__ = [
     "stage_raw_documents",
     "stage_raw_documents_job",
 ]
+
+
+def stage_landed_files(spark: SparkSession, landing: str, target: str, load_time=None) -> DataFrame:
+    """Stage every landed document below ``landing`` whole into the raw staging table.
+
+    StagingId continues after the largest id already staged, in file-name
+    order; SourceFileName is the file's name and LoadDate is ``load_time``
+    (default: now). Returns the appended rows.
+    """
+    from studypay.sources.landing import read_landed
+
+    files = read_landed(spark, landing)
+    when = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
+    offset = next_staging_id(spark, target)
+    ordered = files.select("file_name", "body").withColumn("_h", F.xxhash64("file_name"))
+    keyed = assign_keys(ordered, "_n", "_h", tiebreak=["file_name"]).select(
+        (F.col("_n") + F.lit(offset)).alias("StagingId"),
+        F.col("body").alias("RawJsonData"),
+        F.col("file_name").alias("SourceFileName"),
+        when.alias("LoadDate"),
+    )
+    keyed = materialize(keyed)
+    keyed.write.mode("append").parquet(target)
+    return keyed

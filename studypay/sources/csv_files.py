@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypay.functions.parsing import DECIMAL_PATTERN, MISSING_TOKENS
+from studypay.functions.parsing import DECIMAL_PATTERN, MISSING_TOKENS, parse_decimal
 from studypay.operators import assign_keys, ensure_columns
-from studypay.schemas import COST_COLUMNS, FEE_COLUMNS
+from studypay.schemas import COST_COLUMNS, FEE_COLUMNS, NUMERIC_COLUMNS
 
 
-def read_csv_inferred(spark: SparkSession, path: str, fee_columns=FEE_COLUMNS) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, fee_columns=FEE_COLUMNS, numeric_columns=NUMERIC_COLUMNS
+) -> DataFrame:
     """Read one headered CSV with doubled-quote escaping, inferring column types.
 
-    Empty fields and the tokens ``NA``, ``NaN`` and ``n/a`` are null. A column
-    whose remaining values are all decimals becomes double, otherwise text,
-    which is how a spreadsheet-style reader types the file. Fee columns
-    missing from the header are added as 0.0. ``src_ord`` numbers the data
-    lines 1..n in file order. A missing file raises.
+    Empty fields and the tokens ``NA``, ``NaN`` and ``n/a`` are null. The
+    cost file's number columns (``numeric_columns``) are always doubles, a
+    value that is not a decimal (such as a decimal comma) reading as null;
+    any other column whose remaining values are all decimals becomes double,
+    otherwise text. Fee columns missing from the header are added as 0.0.
+    ``src_ord`` numbers the data lines 1..n in file order. A missing file
+    raises.
     """
     raw = (
         spark.read.option("header", True)
@@ -33,12 +37,20 @@ def read_csv_inferred(spark: SparkSession, path: str, fee_columns=FEE_COLUMNS) -
         *[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in data_cols], "_blk", "_mono"
     )
     # Decide each column's type from all its values: one aggregate, twelve flags.
-    flags = cleaned.agg(
-        *[F.coalesce(F.bool_and(F.trim(F.col(c)).rlike(DECIMAL_PATTERN)), F.lit(False)).alias(c) for c in data_cols]
-    ).first()
-    typed = cleaned.select(
-        *[(F.trim(F.col(c)).cast("double") if flags[c] else F.col(c)).alias(c) for c in data_cols], "_blk", "_mono"
+    others = [c for c in data_cols if c not in numeric_columns]
+    flags = (
+        cleaned.agg(
+            *[F.coalesce(F.bool_and(F.trim(F.col(c)).rlike(DECIMAL_PATTERN)), F.lit(False)).alias(c) for c in others]
+        ).first()
+        if others
+        else {}
     )
+    def typed_col(c: str):
+        if c in numeric_columns:
+            return parse_decimal(c).alias(c)
+        return (F.trim(F.col(c)).cast("double") if flags[c] else F.col(c)).alias(c)
+
+    typed = cleaned.select(*[typed_col(c) for c in data_cols], "_blk", "_mono")
     ordered = assign_keys(typed, "src_ord", "_blk", tiebreak=["_mono"]).drop("_blk", "_mono")
     with_fees = ensure_columns(ordered, {c: 0.0 for c in fee_columns})
     front = ["src_ord"] + [c for c in COST_COLUMNS if c in with_fees.columns]

@@ -33,23 +33,36 @@ def _write_files(root: str):
     return write
 
 
-def land_documents(docs: DataFrame, root: str) -> DataFrame:
+def land_documents(docs: DataFrame, root: str, subfolder: str | None = None) -> DataFrame:
     """Write each row's ``body`` byte for byte to ``<root>/<file_name>``.
 
     ``docs`` has one row per file name (columns of ``LANDED_SCHEMA``). Rows
     are spread over tasks by file name, so each file is written by exactly
     one task; an existing file of the same name is overwritten. The returned
     rows are checkpointed, so the files are written once per call.
+
+    With ``subfolder`` (for example the run's week) files land in
+    ``<root>/<subfolder>/``, so a file stream over ``root`` sees each week's
+    documents as new files instead of overwritten ones.
     """
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = docs.repartition(parts, "file_name")
-    return materialize(spread.mapInPandas(_write_files(root), LANDED_SCHEMA))
+    folder = f"{root.rstrip('/')}/{subfolder}" if subfolder else root
+    return materialize(spread.mapInPandas(_write_files(folder), LANDED_SCHEMA))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Each landed file whole, with its name: ``file_name``, ``body``."""
-    files = spark.read.option("wholetext", True).text(root)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    """Each landed file below ``root`` whole, with its name: ``file_name``, ``body``.
+
+    File names come back decoded (the file source reports them URL-encoded).
+    """
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    return files.select(landed_file_name().alias("file_name"), F.col("value").alias("body"))
+
+
+def landed_file_name():
+    """The decoded name of the file a row was read from."""
+    return F.try_url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -239,3 +239,49 @@ def ingest_new_pages(
 
 def ingest_new_pages_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_new_pages(spark, root, StreamPaths.fresh(spark, "raw_staging"))
+
+
+def ingest_landed_files(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
+    """Stage the raw documents landed below ``landing`` since the previous call.
+
+    A text stream reads each new file whole. Batch ``n`` numbers its files
+    after the last id of the batches before it and replaces only its own
+    ``batch_id=n`` partition, as :func:`ingest_new_pages` does. A file stream
+    never rereads a path it has seen, so land each run under a new subfolder
+    (``land_documents(..., subfolder=week)``).
+    """
+    from studypay.sources.landing import landed_file_name
+
+    staging = paths.sink
+    offsets = f"{paths.sink}_offsets"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        offset = 0
+        if table_exists(spark, offsets):
+            top = spark.read.parquet(offsets).where(F.col(_BATCH) < batch_id).agg(F.max("last_id")).first()[0]
+            offset = int(top or 0)
+        docs = batch.withColumn("_h", F.xxhash64("SourceFileName"))
+        keyed = assign_keys(docs, "_n", "_h", tiebreak=["SourceFileName"]).select(
+            (F.col("_n") + F.lit(offset)).alias("StagingId"), "RawJsonData", "SourceFileName", "LoadDate",
+            F.lit(int(batch_id)).alias(_BATCH),
+        )
+        keyed = materialize(keyed)
+        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(staging)
+        last = keyed.agg(F.coalesce(F.max("StagingId"), F.lit(offset).cast("long")).alias("last_id"))
+        (
+            last.withColumn(_BATCH, F.lit(int(batch_id)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_BATCH)
+            .parquet(offsets)
+        )
+
+    reader = spark.readStream.option("wholetext", True).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    stream = reader.text(landing).select(
+        F.col("value").alias("RawJsonData"), landed_file_name().alias("SourceFileName"),
+        F.current_timestamp().alias("LoadDate"),
+    )
+    _run(stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
+    return spark.read.parquet(staging).drop(_BATCH)

@@ -39,7 +39,8 @@ def test_inferred_csv_round_trip(spark):
     rows = got.orderBy("src_ord").collect()
     assert [r["src_ord"] for r in rows] == [1, 2, 3]
     types = dict(got.dtypes)
-    assert types["Visa_Fee_USD"] == "double" and types["Exchange_Rate"] == "string" and types["Rent_USD"] == "double"
+    assert types["Visa_Fee_USD"] == "double" and types["Exchange_Rate"] == "double" and types["Rent_USD"] == "double"
+    assert rows[1]["Exchange_Rate"] is None and rows[0]["Exchange_Rate"] == 0.5
     assert types["Insurance_USD"] == "double" and all(r["Insurance_USD"] == 0.0 for r in rows)
     assert rows[1]["University"] == 'Say "hi", ok' and rows[2]["City"] == "Line\nbreak"
     assert rows[0]["Rent_USD"] is None and rows[0]["City"] == " London "
@@ -107,3 +108,29 @@ def test_fetch_stop_rule(spark):
     got = sorted((r["city"], r["page"], r["status"]) for r in pages)
     assert got == [("A", 1, 200), ("A", 2, 500)] + [("B", p, 200) for p in range(1, 6)]
     assert [r["error"] for r in pages if r["status"] == 500] == ["HTTP 500"]
+
+
+def test_landed_files_stage_whole_with_their_names(spark):
+    from studypay.plans.staging import stage_landed_files
+    from studypay.streaming.jobs import StreamPaths, ingest_landed_files
+
+    pages = spark.createDataFrame([
+        (1, "gb", "UK", " São Paulo ", 1, 200, '{"results": [1, 2]}', None, T),
+        (2, "gb", "UK", "A+B", 1, 200, '{"results": [', None, T),
+    ], PAGE_SCHEMA)
+    landing = fresh_dir(spark, "test_landed")
+    land_raw_pages(pages, landing, subfolder="2026-06-08")
+    target = fresh_dir(spark, "test_landed_staging")
+    rows = stage_landed_files(spark, landing, target).collect()
+    assert sorted((r["SourceFileName"], r["RawJsonData"]) for r in rows) == [
+        ("gb_ São Paulo _raw.json", '{"results": [1, 2]}'), ("gb_A+B_raw.json", '{"results": [')]
+    assert sorted(r["StagingId"] for r in rows) == [1, 2]
+
+    paths = StreamPaths.fresh(spark, "test_landed_stream")
+    first = ingest_landed_files(spark, landing, paths).collect()
+    later = pages.where("page_id = 1").withColumn("fetched_at", F.lit(T + dt.timedelta(days=7)))
+    land_raw_pages(later, landing, subfolder="2026-06-15")
+    both = ingest_landed_files(spark, landing, paths).collect()
+    again = ingest_landed_files(spark, landing, paths).collect()
+    assert len(first) == 2 and len(both) == 3 and len(again) == 3
+    assert sorted(r["StagingId"] for r in both) == [1, 2, 3]

@@ -24,6 +24,8 @@ from studypay.session import materialize
 #: ``transport(url, headers, timeout_s) -> (status, body, error)``.
 Transport = Callable[[str, Mapping[str, str], float], "tuple[int, str | None, str | None]"]
 
+PAGE_COLUMNS = ("country_code", "country_name", "city", "page", "status", "body", "error", "fetched_at")
+
 PAGES_SCHEMA = (
     "country_code string, country_name string, city string, page int, status int, body string, error string, "
     "fetched_at timestamp"
@@ -106,8 +108,22 @@ def fetch_pages(
 
 
 def fetch_and_store(pages: DataFrame, target: str) -> DataFrame:
-    """Run a fetch once, append its pages to ``target`` and return them as stored."""
+    """Run a fetch once and append its pages to the stored-pages table ``target``.
+
+    Each page gets a ``page_id`` in arrival order (fetch time, then location
+    and page number) continuing after the largest id already stored, so the
+    table has the same shape as the stored search pages and feeds the stop
+    rule, flattening and landing directly. Returns this fetch's pages.
+    """
+    from studypay.operators import assign_keys
+    from studypay.sources.landing import table_exists
+
     spark = pages.sparkSession
-    stored = materialize(pages)
+    fetched = materialize(pages)
+    offset = 0
+    if table_exists(spark, target):
+        offset = int(spark.read.parquet(target).agg(F.max("page_id")).first()[0] or 0)
+    keyed = assign_keys(fetched, "_n", "fetched_at", tiebreak=["country_code", "city", "page"])
+    stored = materialize(keyed.select((F.col("_n") + F.lit(offset)).alias("page_id"), *PAGE_COLUMNS))
     stored.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    return stored

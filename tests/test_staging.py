@@ -134,3 +134,21 @@ def test_landed_files_stage_whole_with_their_names(spark):
     again = ingest_landed_files(spark, landing, paths).collect()
     assert len(first) == 2 and len(both) == 3 and len(again) == 3
     assert sorted(r["StagingId"] for r in both) == [1, 2, 3]
+
+
+def test_stored_fetches_get_running_page_ids(spark):
+    from studypay.plans.pages import limit_pages
+    from studypay.sources.fetch import fetch_and_store
+
+    locations = spark.createDataFrame([("gb", "UK", "A"), ("gb", "UK", "B")], "country_code string, country_name string, City string")
+    target = fresh_dir(spark, "test_fetch_store")
+    first = fetch_and_store(fetch_pages(locations, FakeService(), "https://svc.example/api", throttle_s=0.0), target)
+    second = fetch_and_store(fetch_pages(locations, FakeService(), "https://svc.example/api", throttle_s=0.0), target)
+    ids = sorted(r["page_id"] for r in first.collect()) + sorted(r["page_id"] for r in second.collect())
+    assert ids == list(range(1, 15))
+    stored = spark.read.parquet(target)
+    # Both fetches fall in one week, so they form one run per location and a
+    # repeated page number counts once: A keeps page 1, B pages 1 to 5.
+    kept = limit_pages(stored).collect()
+    assert sorted((r["city"], r["page"]) for r in kept) == [("A", 1)] + [("B", p) for p in range(1, 6)]
+    assert all(r["page_id"] <= 7 for r in kept)

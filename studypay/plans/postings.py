@@ -13,7 +13,7 @@ from studypay.operators import BUCKET, HOT, assign_keys, first_non_null_seen, fi
 from studypay.plans.warehouse import WarehouseParts, dim_attributes, dim_companies, dim_territory, fact_job_postings
 from studypay.sources.landing import table_exists
 from studypay.sources.tables import Tables
-from studypay.session import materialize
+from studypay.session import materialize, run_concurrently
 
 POSTING_COLUMNS = (
     "src_ord", "job_id", "country_name", "city_name", "title", "company", "salary_min", "salary_max",
@@ -268,11 +268,12 @@ def append_weekly_job_facts_job(
 
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
-    dims = {
-        "DimTerritory": materialize(dim_territory(parts.costs, parts.postings)),
-        "DimCompanies": materialize(dim_companies(parts.postings)),
-        "DimAtributes": materialize(dim_attributes(parts.postings)),
-    }
+    territory, companies, attributes = run_concurrently([
+        lambda: materialize(dim_territory(parts.costs, parts.postings)),
+        lambda: materialize(dim_companies(parts.postings)),
+        lambda: materialize(dim_attributes(parts.postings)),
+    ])
+    dims = {"DimTerritory": territory, "DimCompanies": companies, "DimAtributes": attributes}
     target = target or fresh_dir(spark, "fact_job_postings")
     weeks = [week] if week is not None else fetch_weeks(t.postings)
     for w in weeks:

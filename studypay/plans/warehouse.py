@@ -29,7 +29,7 @@ from studypay.schemas import (
     FACT_JOB_POSTINGS,
 )
 from studypay.sources.tables import Tables
-from studypay.session import materialize
+from studypay.session import materialize, run_concurrently
 
 
 @dataclass(frozen=True)
@@ -310,7 +310,9 @@ class WarehouseParts:
             "DimCurrency": dim_currency(self.costs, self.salaried),
         }
         if checkpointed:
-            dims = {name: materialize(df) for name, df in dims.items()}
+            names = list(dims)
+            done = run_concurrently([lambda d=dims[n]: materialize(d) for n in names])
+            dims = dict(zip(names, done))
         return dims
 
     def facts(self, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -403,17 +405,21 @@ def dim_currency_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_education_cost_job(spark: SparkSession, root: str) -> DataFrame:
     p = _parts(spark, root)
-    t = materialize(dim_territory(p.costs, p.postings))
-    m = materialize(dim_major(p.costs))
-    c = materialize(dim_currency(p.costs, p.salaried))
+    t, m, c = run_concurrently([
+        lambda: materialize(dim_territory(p.costs, p.postings)),
+        lambda: materialize(dim_major(p.costs)),
+        lambda: materialize(dim_currency(p.costs, p.salaried)),
+    ])
     return fact_education_cost(p.costs, t, m, c)
 
 
 def fact_job_postings_job(spark: SparkSession, root: str, one_territory: bool = False) -> DataFrame:
     p = _parts(spark, root)
-    t = materialize(dim_territory(p.costs, p.postings))
-    c = materialize(dim_companies(p.postings))
-    a = materialize(dim_attributes(p.postings))
+    t, c, a = run_concurrently([
+        lambda: materialize(dim_territory(p.costs, p.postings)),
+        lambda: materialize(dim_companies(p.postings)),
+        lambda: materialize(dim_attributes(p.postings)),
+    ])
     return fact_job_postings(p.salaried, t, c, a, one_territory)
 
 
@@ -439,7 +445,12 @@ def load_warehouse(
     from studypay.sources.sinks import write_tables
 
     ordered = {n: tables[n].select(*_COLUMNS[n]) for n in WAREHOUSE_TABLES}
-    return write_tables(ordered, WAREHOUSE_TABLES, target, mode=mode, jdbc=jdbc)
+    dims = [n for n in WAREHOUSE_TABLES if not n.startswith("fact_")]
+    facts = [n for n in WAREHOUSE_TABLES if n.startswith("fact_")]
+    # Every dimension is written before any fact; within each group the
+    # writes are independent and run side by side.
+    written = write_tables(ordered, dims, target, mode=mode, jdbc=jdbc, concurrent=True)
+    return written + write_tables(ordered, facts, target, mode=mode, jdbc=jdbc, concurrent=True)
 
 
 def build_and_load(

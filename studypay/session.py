@@ -79,3 +79,19 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks, max_workers: int = 8):
+    """Run independent Spark actions from several threads and return their results in order.
+
+    Small jobs (checkpointing dimensions, writing small tables) then share the
+    cluster instead of waiting for one another. Exceptions propagate.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -45,13 +45,19 @@ def write_tables(
     *,
     mode: str = "append",
     jdbc: Mapping[str, str] | None = None,
+    concurrent: bool = False,
 ) -> list[tuple[str, int]]:
-    """Write tables one after another in ``order``; returns (name, rows) pairs.
+    """Write tables in ``order`` (or side by side with ``concurrent``); returns (name, rows) pairs.
 
     Loads are not atomic across tables: a failure part-way leaves the earlier
-    tables written. Dimensions go first so facts never point at missing keys.
+    tables written. Callers write dimensions before facts so facts never
+    point at missing keys.
     """
-    return [(name, write_table(tables[name], name, target, mode=mode, jdbc=jdbc)) for name in order]
+    from studypay.session import run_concurrently
+
+    tasks = [lambda n=name: write_table(tables[n], n, target, mode=mode, jdbc=jdbc) for name in order]
+    counts = run_concurrently(tasks) if concurrent else [t() for t in tasks]
+    return list(zip(order, counts))
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple[str, int]]) -> DataFrame:

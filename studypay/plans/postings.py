@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studypay.functions import week_monday
 from studypay.operators import BUCKET, HOT, assign_keys, first_non_null_seen, first_per_key, range_buckets
 from studypay.plans.warehouse import WarehouseParts, dim_attributes, dim_companies, dim_territory, fact_job_postings
-from studypay.sources.landing import table_exists
+from studypay.sources.landing import list_committed, table_exists
 from studypay.sources.tables import Tables
 from studypay.session import materialize, run_concurrently
 
@@ -101,35 +101,41 @@ def merge_state(state: DataFrame, rows: DataFrame) -> DataFrame:
     ).select(*STATE_COLUMNS)
 
 
+def _snapshots(spark: SparkSession, target: str) -> list[tuple[int, dt.date, str]]:
+    """Committed snapshots ``v=<seq>_week=<monday>`` as (seq, week, folder), oldest first."""
+    out = []
+    for name in list_committed(spark, target, "v="):
+        seq, week = name[2:].split("_week=")
+        out.append((int(seq), dt.date.fromisoformat(week), f"{target}/{name}"))
+    return sorted(out)
+
+
 def merge_week_into(postings: DataFrame, target: str, week: dt.date) -> bool:
     """Merge one fetch week into the current-postings table at ``target``.
 
-    The table is a series of snapshots ``<target>/snapshot=<n>`` plus a log
-    ``<target>/_weeks`` of merged weeks. A week already in the log is
-    skipped, so merging it again changes nothing. Returns True when merged.
+    The table is a series of committed snapshots ``v=<seq>_week=<monday>``,
+    each the state after merging that week into the previous one. A week
+    that already has a snapshot is skipped, so merging it again changes
+    nothing; a write cut short leaves no ``_SUCCESS`` marker and is redone.
+    Finding the snapshots lists folders and runs no Spark job. Returns True
+    when the week was merged.
     """
     spark = postings.sparkSession
-    log_path = f"{target}/_weeks"
-    merged = []
-    if table_exists(spark, log_path):
-        merged = [r["week"] for r in spark.read.parquet(log_path).collect()]
-    if week in merged:
+    done = _snapshots(spark, target)
+    if any(w == week for _, w, _ in done):
         return False
     rows = postings.where(in_week("fetched_at", week))
-    n = len(merged)
-    if n == 0:
-        snapshot = _week_state(rows)
+    if not done:
+        snapshot, seq = _week_state(rows), 0
     else:
-        snapshot = merge_state(spark.read.parquet(f"{target}/snapshot={n - 1}"), rows)
-    snapshot.write.mode("overwrite").parquet(f"{target}/snapshot={n}")
-    spark.createDataFrame([(week,)], "week date").write.mode("append").parquet(log_path)
+        snapshot, seq = merge_state(spark.read.parquet(done[-1][2]), rows), done[-1][0] + 1
+    snapshot.write.mode("overwrite").parquet(f"{target}/v={seq:06d}_week={week.isoformat()}")
     return True
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame:
     """The latest snapshot of a current-postings table."""
-    n = spark.read.parquet(f"{target}/_weeks").count()
-    return spark.read.parquet(f"{target}/snapshot={n - 1}")
+    return spark.read.parquet(_snapshots(spark, target)[-1][2])
 
 
 def latest_posting_state_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -74,3 +74,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["LANDED_SCHEMA", "land_documents", "read_landed", "table_exists"]
+
+
+def list_committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the subfolders of ``folder`` starting with ``prefix`` that hold
+    a completed Spark write (a ``_SUCCESS`` marker). Lists files only; runs
+    no Spark job."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                names.append(name)
+    return sorted(names)

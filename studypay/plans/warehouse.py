@@ -168,7 +168,13 @@ def dim_currency(costs: DataFrame, salaried: DataFrame) -> DataFrame:
     """
     members = first_seen(costs, ["Exchange_Rate"], "line_no")
     keyed = assign_keys(members, "CurrencyID", "first_ord")
-    labels = first_per_key(salaried.select("rate", "salary_currency", "src_ord"), ["rate"], "src_ord", ["salary_currency"])
+    # The first posting per rate in two hash steps instead of a sort-based
+    # min_by: the lowest src_ord per rate (one long per rate), then that row's
+    # currency. There is one rate per country, so the first table is bounded
+    # by the number of countries and is broadcast.
+    firsts = salaried.groupBy(F.col("rate").alias("_r")).agg(F.min("src_ord").alias("_first"))
+    on = (F.col("rate") == F.col("_r")) & (F.col("src_ord") == F.col("_first"))
+    labels = salaried.join(F.broadcast(firsts), on, "left_semi").select("rate", "salary_currency")
     joined = keyed.join(labels, keyed["Exchange_Rate"] == labels["rate"], "left")
     return joined.select(
         "CurrencyID",

@@ -9,14 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job in this package assumes: AQE re-plans joins at run time
-#: (broadcast only after measuring a side, skew splitting for hot keys), and
-#: timestamps render in UTC.
+#: (broadcast only after measuring a side, skew splitting for hot keys),
+#: timestamps render in UTC, and streaming state lives in RocksDB (on local
+#: disk, checkpointed to the shared folder) instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

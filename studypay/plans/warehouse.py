@@ -97,11 +97,18 @@ def city_coordinates(postings: DataFrame, by_country: bool = False) -> DataFrame
     )
 
 
-def dim_territory(costs: DataFrame, postings: DataFrame, coords_by_country: bool = False) -> DataFrame:
-    """One row per (Country, City, cost index) of the typed cost rows."""
+def dim_territory(
+    costs: DataFrame, postings: DataFrame, coords_by_country: bool = False, coords: DataFrame | None = None
+) -> DataFrame:
+    """One row per (Country, City, cost index) of the typed cost rows.
+
+    ``coords`` may carry precomputed city coordinates (see
+    :func:`posting_members`); otherwise they are computed from ``postings``.
+    """
     members = first_seen(costs, ["Country", "City", "Living_Cost_Index"], "line_no")
     keyed = assign_keys(members, "TeritoryID", "first_ord")
-    coords = city_coordinates(postings, by_country=coords_by_country)
+    if coords is None:
+        coords = city_coordinates(postings, by_country=coords_by_country)
     if coords_by_country:
         pairs = [("Country", "country_name"), ("City", "city_name")]
     else:
@@ -137,14 +144,20 @@ def dim_major(costs: DataFrame) -> DataFrame:
 
 def dim_companies(postings: DataFrame) -> DataFrame:
     """One row per non-null employer name, compared exactly."""
-    members = first_non_null_seen(postings, "company", "src_ord")
+    return _companies_from(first_non_null_seen(postings, "company", "src_ord"))
+
+
+def _companies_from(members: DataFrame) -> DataFrame:
     keyed = assign_keys(members, "CompaniesID", "first_ord")
     return keyed.select(F.col("company").alias("CompanyName"), "CompaniesID")
 
 
 def dim_attributes(postings: DataFrame) -> DataFrame:
     """One row per (contract_time, category) pair, nulls included."""
-    members = first_seen(postings, ["contract_time", "category"], "src_ord")
+    return _attributes_from(first_seen(postings, ["contract_time", "category"], "src_ord"))
+
+
+def _attributes_from(members: DataFrame) -> DataFrame:
     keyed = assign_keys(members, "ContractTypeID", "first_ord")
     return keyed.select(
         "ContractTypeID",
@@ -156,8 +169,11 @@ def dim_attributes(postings: DataFrame) -> DataFrame:
 
 def dim_date(postings: DataFrame) -> DataFrame:
     """Observed posting creation dates only (not a calendar)."""
-    d = postings.select(iso_date("created_at").alias("d")).where(F.col("d").isNotNull()).distinct()
-    return d.select(F.date_format("d", "yyyy-MM-dd").alias("Date"), date_key("d").alias("DateID"))
+    return _dates_from(postings.select(iso_date("created_at").alias("d")).where(F.col("d").isNotNull()).distinct())
+
+
+def _dates_from(dates: DataFrame) -> DataFrame:
+    return dates.select(F.date_format("d", "yyyy-MM-dd").alias("Date"), date_key("d").alias("DateID"))
 
 
 def dim_currency(costs: DataFrame, salaried: DataFrame) -> DataFrame:
@@ -183,6 +199,51 @@ def dim_currency(costs: DataFrame, salaried: DataFrame) -> DataFrame:
     )
 
 
+# Grouping ids of the sets in :func:`posting_members` (bit set = column not grouped),
+# for the column order company, contract_time, category, d, city_name.
+_G_COMPANY, _G_ATTRIBUTES, _G_DATE, _G_CITY = 15, 19, 29, 30
+
+
+def posting_members(postings: DataFrame) -> DataFrame:
+    """First-seen members of the postings-based dimensions in one scan.
+
+    One grouping-sets aggregate yields the distinct companies, (contract time,
+    category) pairs and creation dates with their lowest src_ord, and the
+    mean coordinates per city name. Partial aggregation runs map-side for all
+    sets at once, so postings are read and shuffled once instead of four
+    times; the result is small (one row per member).
+    """
+    p = postings.select(
+        "src_ord", "company", "contract_time", "category", iso_date("created_at").alias("d"), "city_name",
+        "latitude", "longitude",
+    )
+    sets = [["company"], ["contract_time", "category"], ["d"], ["city_name"]]
+    return p.groupingSets(sets, "company", "contract_time", "category", "d", "city_name").agg(
+        F.grouping_id().alias("gid"),
+        F.min("src_ord").alias("first_ord"),
+        F.avg("latitude").alias("latitude"),
+        F.avg("longitude").alias("longitude"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def dimensions_from_members(members: DataFrame) -> dict[str, DataFrame]:
+    """Company, attribute and date dimensions and city coordinates from :func:`posting_members`."""
+    m = F.col("gid")
+    companies = members.where((m == _G_COMPANY) & F.col("company").isNotNull()).select("company", "first_ord")
+    attributes = members.where(m == _G_ATTRIBUTES).select("contract_time", "category", "first_ord")
+    dates = members.where((m == _G_DATE) & F.col("d").isNotNull()).select("d")
+    coords = members.where((m == _G_CITY) & F.col("city_name").isNotNull()).select(
+        "city_name", "latitude", "longitude", "n_rows"
+    )
+    return {
+        "DimCompanies": _companies_from(companies),
+        "DimAtributes": _attributes_from(attributes),
+        "DimDate": _dates_from(dates),
+        "coords": coords,
+    }
+
+
 # ------------------------------------------------------------------- facts
 
 
@@ -307,12 +368,17 @@ class WarehouseParts:
         """The six dimensions; with ``checkpointed`` each is checkpointed once
         so later joins reuse it instead of recomputing its numbering."""
         o = self.options
+        members = posting_members(self.postings)
+        if checkpointed:
+            members = materialize(members)
+        from_members = dimensions_from_members(members)
+        coords = None if o.coords_by_country else from_members["coords"]
         dims = {
-            "DimTerritory": dim_territory(self.costs, self.postings, o.coords_by_country),
+            "DimTerritory": dim_territory(self.costs, self.postings, o.coords_by_country, coords=coords),
             "DimMajor": dim_major(self.costs),
-            "DimCompanies": dim_companies(self.postings),
-            "DimAtributes": dim_attributes(self.postings),
-            "DimDate": dim_date(self.postings),
+            "DimCompanies": from_members["DimCompanies"],
+            "DimAtributes": from_members["DimAtributes"],
+            "DimDate": from_members["DimDate"],
             "DimCurrency": dim_currency(self.costs, self.salaried),
         }
         if checkpointed:

@@ -31,3 +31,23 @@ def test_built_warehouse_has_no_dangling_keys(spark, odd_dir):
 
     for r in warehouse_key_check_job(spark, odd_dir).collect():
         assert r["n_missing"] == 0 and r["dup_keys"] == 0, r
+
+
+BUILD_SQL = {
+    "DimTerritory": W.DIM_TERRITORY_SQL,
+    "DimMajor": W.DIM_MAJOR_SQL,
+    "DimCompanies": W.DIM_COMPANIES_SQL,
+    "DimAtributes": W.DIM_ATTRIBUTES_SQL,
+    "DimDate": W.DIM_DATE_SQL,
+    "DimCurrency": W.DIM_CURRENCY_SQL,
+    "fact_education_cost": W.FACT_EDUCATION_COST_SQL,
+    "fact_job_postings": W.FACT_JOB_POSTINGS_SQL,
+}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_full_build_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    tables = W.warehouse_tables_job(spark, root)
+    for name, sql in BUILD_SQL.items():
+        assert_same(tables[name], root, sql)

@@ -106,7 +106,7 @@ def salary_model_job(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAU
 
 
 def country_median_baseline(postings: DataFrame, cost_rows: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The reference predictor: training median of the row's country, else overall."""
+    """The baseline predictor: training median of the row's country, else overall."""
     lab = labelled_pay(postings, cost_rows)
     train = lab.where(F.col("fetched_at") < F.lit(cutoff))
     model = [t for t in fit_pay_model(train, min_support=1)]

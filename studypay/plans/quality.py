@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypay.functions import MISSING_TOKENS, bad_number, missing_token, parse_decimal, week_monday
+from studypay.functions import bad_number, missing_token, parse_decimal, week_monday
 from studypay.operators import null_safe_join
 from studypay.plans.warehouse import (
     SQL_DECIMAL,
@@ -304,7 +304,7 @@ def salary_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ results as SQL
 # DuckDB statements over the stored tables that state what the checks return.
 
 

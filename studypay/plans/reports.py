@@ -23,7 +23,6 @@ from studypay.plans.warehouse import (
     SQL_ISO_DATE,
     _SQL_ATTRIBUTES,
     _SQL_COMPANIES,
-    _SQL_COSTS,
     _SQL_JOB_FACT,
     _SQL_MAJOR,
     _SQL_SALARIED,
@@ -346,7 +345,7 @@ def frequent_titles_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ results as SQL
 # DuckDB statements over the stored tables that state what the reports return.
 
 

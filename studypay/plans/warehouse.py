@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypay.functions import date_key, iso_date, salary_midpoint, to_usd
-from studypay.operators import assign_keys, first_non_null_seen, first_per_key, first_seen, null_safe_join
+from studypay.operators import assign_keys, first_non_null_seen, first_seen, null_safe_join
 from studypay.plans.costs import country_rates, typed_costs
 from studypay.schemas import (
     CONTRACT_TYPE_NAME,
@@ -562,7 +562,7 @@ def build_warehouse_job(spark: SparkSession, root: str, target: str | None = Non
     return build_and_load(t.cost_rows, t.postings, target)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ results as SQL
 # DuckDB statements over the stored tables (registered as views under their
 # names) that state what the builders above return. Tests compare them.
 

@@ -94,7 +94,7 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str], values: list
 def postings_per_city_week(stream: DataFrame) -> DataFrame:
     """Running sightings and salaried sightings per location and fetch week.
 
-    No watermark: the contract is that every row counts however late it
+    No watermark: every row must count however late it
     arrives, so state holds one row per (location, week), not per posting.
     """
     salaried = F.col("salary_min").isNotNull() | F.col("salary_max").isNotNull()

@@ -13,7 +13,8 @@ from studypay.schemas import COST_COLUMNS, FEE_COLUMNS, NUMERIC_COLUMNS
 def read_csv_inferred(
     spark: SparkSession, path: str, fee_columns=FEE_COLUMNS, numeric_columns=NUMERIC_COLUMNS
 ) -> DataFrame:
-    """Read one headered CSV with doubled-quote escaping, inferring column types.
+    """Read one headered CSV file (or a folder holding one) with doubled-quote
+    escaping, inferring column types.
 
     Empty fields and the tokens ``NA``, ``NaN`` and ``n/a`` are null. The
     cost file's number columns (``numeric_columns``) are always doubles, a
@@ -62,10 +63,13 @@ def read_csv_declared(spark: SparkSession, root: str, columns=COST_COLUMNS) -> D
 
     Quotes are ``"`` with backslash escapes, folders are searched recursively
     and folder names are not partition columns. Columns are bound by header
-    name; empty text comes back null.
+    name; empty text comes back null. Every file's header is checked against
+    the first one, so a file with other columns fails loudly instead of being
+    read by position.
     """
     raw = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", "\\")

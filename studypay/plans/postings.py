@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from studypay.functions import week_monday
 from studypay.operators import BUCKET, HOT, assign_keys, first_non_null_seen, first_per_key, range_buckets
-from studypay.plans.warehouse import WarehouseParts, dim_attributes, dim_companies, dim_territory, fact_job_postings
+from studypay.plans.warehouse import WarehouseParts, dim_companies, fact_job_postings, job_fact_dimensions
 from studypay.sources.landing import list_committed, table_exists
 from studypay.sources.tables import Tables
-from studypay.session import materialize, run_concurrently
+from studypay.session import materialize
 
 POSTING_COLUMNS = (
     "src_ord", "job_id", "country_name", "city_name", "title", "company", "salary_min", "salary_max",
@@ -274,11 +274,7 @@ def append_weekly_job_facts_job(
 
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
-    territory, companies, attributes = run_concurrently([
-        lambda: materialize(dim_territory(parts.costs, parts.postings)),
-        lambda: materialize(dim_companies(parts.postings)),
-        lambda: materialize(dim_attributes(parts.postings)),
-    ])
+    territory, companies, attributes = job_fact_dimensions(parts)
     dims = {"DimTerritory": territory, "DimCompanies": companies, "DimAtributes": attributes}
     target = target or fresh_dir(spark, "fact_job_postings")
     weeks = [week] if week is not None else fetch_weeks(t.postings)

@@ -487,14 +487,20 @@ def fact_education_cost_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_job_postings_job(spark: SparkSession, root: str, one_territory: bool = False) -> DataFrame:
     p = _parts(spark, root)
-    t, c, a = run_concurrently([
-        lambda: materialize(dim_territory(p.costs, p.postings)),
-        lambda: materialize(dim_companies(p.postings)),
-        lambda: materialize(dim_attributes(p.postings)),
-    ])
+    t, c, a = job_fact_dimensions(p)
     return fact_job_postings(p.salaried, t, c, a, one_territory)
 
 
+def job_fact_dimensions(p: WarehouseParts) -> list[DataFrame]:
+    """Territory, company and attribute dimensions, checkpointed, from one postings scan."""
+    members = dimensions_from_members(materialize(posting_members(p.postings)))
+    return run_concurrently([
+        lambda: materialize(dim_territory(p.costs, p.postings, coords=members["coords"])),
+        lambda: materialize(members["DimCompanies"]),
+        lambda: materialize(members["DimAtributes"]),
+    ])
+
+
 def fact_job_postings_one_territory_job(spark: SparkSession, root: str) -> DataFrame:
     return fact_job_postings_job(spark, root, one_territory=True)
 

@@ -92,6 +92,30 @@ def study_payback_years(major: DataFrame, edu_fact: DataFrame, job_fact: DataFra
     )
 
 
+def study_roi_by_country(territory: DataFrame, paybacks: DataFrame) -> DataFrame:
+    """Per country: study offers, median total cost, median payback years and
+    the share of offers whose location has known pay.
+
+    ``paybacks`` is the result of :func:`study_payback_years`. Medians are
+    exact (``percentile``) and skip nulls; a country whose offers all lack
+    pay gets a null median payback.
+    """
+    t = territory.select(F.col("TeritoryID").alias("_loc"), "Country")
+    j = paybacks.join(t, paybacks["location"] == t["_loc"], "left")
+    return j.groupBy("Country").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.percentile("total_cost", 0.5).alias("median_total_cost"),
+        F.percentile("payback_years", 0.5).alias("median_payback_years"),
+        (F.count("median_salary") / F.count(F.lit(1))).alias("share_with_pay"),
+    )
+
+
+def study_roi_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    _, w = _warehouse_views(spark, root)
+    paybacks = study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
+    return study_roi_by_country(w["DimTerritory"], paybacks)
+
+
 def _warehouse_views(spark: SparkSession, root: str) -> tuple[WarehouseParts, dict[str, DataFrame]]:
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
@@ -414,3 +438,22 @@ cost AS (SELECT location, avg(Tuition_USD) AS tu, avg(Rent_USD) AS re FROM edu G
 SELECT t.TeritoryID, t.Country, t.City, coalesce(p.n, 0) AS n_postings, p.s AS avg_salary, c.tu AS avg_tuition,
        c.re AS avg_rent, c.tu / p.s AS tuition_to_salary
 FROM dim_territory t LEFT JOIN pay p ON t.TeritoryID = p.location LEFT JOIN cost c ON t.TeritoryID = c.location"""
+
+STUDY_ROI_BY_COUNTRY_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_MAJOR}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
+jobs AS ({_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}),
+edu AS (
+  SELECT c.*, t.TeritoryID AS location, m.Duration_Years AS d FROM costs c
+  JOIN dim_territory t ON c.Country IS NOT DISTINCT FROM t.Country AND c.City IS NOT DISTINCT FROM t.City
+  LEFT JOIN dim_major m ON c.University IS NOT DISTINCT FROM m.UniversityName AND c.Program IS NOT DISTINCT FROM m.Program
+       AND c.Level IS NOT DISTINCT FROM m.Degree AND c.Duration_Years IS NOT DISTINCT FROM m.Duration_Years),
+med AS (SELECT location, quantile_cont(salary_mean, 0.5) AS median_salary FROM jobs WHERE salary_mean > 0 GROUP BY location),
+pay AS (
+  SELECT e.location,
+         e.d * (coalesce(e.Tuition_USD, 0) + 12 * coalesce(e.Rent_USD, 0) + coalesce(e.Insurance_USD, 0))
+           + coalesce(e.Visa_Fee_USD, 0) AS total_cost,
+         m.median_salary
+  FROM edu e LEFT JOIN med m ON e.location = m.location)
+SELECT t.Country, count(*) AS n_offers, quantile_cont(p.total_cost, 0.5) AS median_total_cost,
+       quantile_cont(p.total_cost / p.median_salary, 0.5) AS median_payback_years,
+       count(p.median_salary) / count(*) AS share_with_pay
+FROM pay p LEFT JOIN dim_territory t ON p.location = t.TeritoryID GROUP BY t.Country"""

@@ -66,6 +66,7 @@ def first_rate_per_country(cost_rows: DataFrame) -> DataFrame:
 
 
 def first_rate_per_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: per Country text: first line, its rate text, the rate used and distinct rates."""
     return first_rate_per_country(Tables(spark, root).cost_rows)
 
 

@@ -88,4 +88,5 @@ def posting_geo_clusters(
 
 
 def posting_geo_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: grid clusters of posting coordinates per searched location."""
     return posting_geo_clusters(Tables(spark, root).postings)

@@ -45,4 +45,5 @@ def location_overlap_groups(postings: DataFrame, max_rounds: int = 100) -> DataF
 
 
 def location_overlap_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: group locations that share any posting id, following links transitively."""
     return location_overlap_groups(Tables(spark, root).postings)

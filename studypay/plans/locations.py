@@ -31,6 +31,7 @@ def search_locations(cost_rows: DataFrame, country_map: DataFrame) -> DataFrame:
 
 
 def search_locations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: distinct (Country, City) of supported countries in first-seen order."""
     t = Tables(spark, root)
     return search_locations(t.cost_rows, t.country_map)
 
@@ -47,6 +48,7 @@ def shuffle_locations(locations: DataFrame, seed: int) -> DataFrame:
 
 
 def shuffle_locations_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Over the tables in ``root``: search locations in a seeded random order, numbered 1..n as ``shuffle_rank``."""
     return shuffle_locations(search_locations_job(spark, root), seed)
 
 
@@ -62,6 +64,7 @@ def ingestion_targets(cost_rows: DataFrame, country_map: DataFrame) -> DataFrame
 
 
 def ingestion_targets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: distinct (City, CountryCode) for known cities of supported countries."""
     t = Tables(spark, root)
     return ingestion_targets(t.cost_rows, t.country_map)
 
@@ -77,10 +80,12 @@ def search_requests(targets: DataFrame, base: str = DEFAULT_SEARCH_BASE) -> Data
 
 
 def search_requests_job(spark: SparkSession, root: str, base: str = DEFAULT_SEARCH_BASE) -> DataFrame:
+    """Over the tables in ``root``: first-page request address and landing file name per ingestion target."""
     return search_requests(ingestion_targets_job(spark, root), base)
 
 
 def country_currency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: the country lookup with USD where no currency is known."""
     return country_currency(Tables(spark, root).country_map)
 
 

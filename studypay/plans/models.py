@@ -101,6 +101,7 @@ def salary_model(postings: DataFrame, cost_rows: DataFrame, cutoff: dt.datetime
 
 
 def salary_model_job(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Over the tables in ``root``: train on labelled rows before ``cutoff``; predict rows at or after it."""
     t = Tables(spark, root)
     return salary_model(t.postings, t.cost_rows, cutoff)
 
@@ -153,4 +154,5 @@ def category_from_title(postings: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOF
 
 
 def category_from_title_job(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Over the tables in ``root``: train on labelled rows before ``cutoff``; predict the category of later ones."""
     return category_from_title(Tables(spark, root).postings, cutoff)

@@ -57,6 +57,7 @@ def dedupe_postings(postings: DataFrame) -> DataFrame:
 
 
 def dedupe_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: keep each posting id's first sighting (lowest src_ord); null ids all stay."""
     return dedupe_postings(Tables(spark, root).postings)
 
 
@@ -213,6 +214,7 @@ def posting_history(postings: DataFrame, rows_per_bucket: int = 200_000, buckets
 
 
 def posting_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: type-2 versions per posting id: a new version whenever an attribute changes."""
     return posting_history(Tables(spark, root).postings)
 
 
@@ -332,4 +334,5 @@ def weekly_new_and_gone(postings: DataFrame) -> DataFrame:
 
 
 def weekly_new_and_gone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: per location and week: ids seen, ids new since the week before, ids gone."""
     return weekly_new_and_gone(Tables(spark, root).postings)

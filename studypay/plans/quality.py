@@ -55,6 +55,7 @@ def validate_cost_rows(cost_rows: DataFrame, country_map: DataFrame) -> DataFram
 
 
 def validate_cost_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: one row per (cost row, problem, column) found before staging."""
     t = Tables(spark, root)
     return validate_cost_rows(t.cost_rows, t.country_map)
 
@@ -105,6 +106,7 @@ def cost_rows_profile(cost_rows: DataFrame) -> DataFrame:
 
 
 def cost_rows_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: per cost column: nulls, empties, missing tokens, bad numbers, distinct values, longest value."""
     return cost_rows_profile(Tables(spark, root).cost_rows)
 
 
@@ -127,6 +129,7 @@ def unresolved_job_facts(parts: WarehouseParts, dims: dict[str, DataFrame]) -> D
 
 
 def unresolved_job_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: postings the job fact drops, one row each, with ``no_territory`` or ``no_company``."""
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
     return unresolved_job_facts(parts, {"DimTerritory": dim_territory(parts.costs, parts.postings)})
@@ -173,6 +176,7 @@ def warehouse_key_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def warehouse_key_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: per foreign key: fact rows, zero date keys, unresolved keys and repeated dimension keys."""
     from studypay.plans.warehouse import build_warehouse
 
     t = Tables(spark, root)
@@ -199,6 +203,7 @@ def territory_fanout(parts: WarehouseParts) -> DataFrame:
 
 
 def territory_fanout_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: (Country, City) pairs with several territories, with cost rows and postings affected."""
     t = Tables(spark, root)
     return territory_fanout(WarehouseParts(t.cost_rows, t.postings))
 
@@ -217,6 +222,7 @@ def rate_conflicts(cost_rows: DataFrame) -> DataFrame:
 
 
 def rate_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: countries with more than one distinct parsed rate, and the rate conversion uses."""
     return rate_conflicts(Tables(spark, root).cost_rows)
 
 
@@ -232,6 +238,7 @@ def shared_rate_currencies(cost_rows: DataFrame) -> DataFrame:
 
 
 def shared_rate_currencies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: parsed rates used by two or more country texts, with the sorted country list."""
     return shared_rate_currencies(Tables(spark, root).cost_rows)
 
 
@@ -246,6 +253,7 @@ def currency_mismatch(postings: DataFrame, country_map: DataFrame) -> DataFrame:
 
 
 def currency_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: per country: postings whose stated currency differs from the country's."""
     t = Tables(spark, root)
     return currency_mismatch(t.postings, t.country_map)
 
@@ -281,6 +289,7 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
 
 
 def duplicate_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: posting ids sighted more than once, with locations, weeks and exact repeats."""
     return duplicate_postings(Tables(spark, root).postings)
 
 
@@ -299,6 +308,7 @@ def salary_anomalies(postings: DataFrame) -> DataFrame:
 
 
 def salary_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: one row per (posting, problem): min above max, non-positive bound, one bound only."""
     return salary_anomalies(Tables(spark, root).postings)
 
 

@@ -111,6 +111,7 @@ def study_roi_by_country(territory: DataFrame, paybacks: DataFrame) -> DataFrame
 
 
 def study_roi_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: per country: study offers, median total cost, median payback years and."""
     _, w = _warehouse_views(spark, root)
     paybacks = study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
     return study_roi_by_country(w["DimTerritory"], paybacks)
@@ -124,11 +125,13 @@ def _warehouse_views(spark: SparkSession, root: str) -> tuple[WarehouseParts, di
 
 
 def city_cost_vs_salary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: per territory: postings, mean known USD pay, mean tuition and rent, and their ratio."""
     _, w = _warehouse_views(spark, root)
     return city_cost_vs_salary(w["DimTerritory"], w["fact_education_cost"], w["fact_job_postings"])
 
 
 def study_payback_years_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: years of the location's median known pay needed to repay each study offer."""
     _, w = _warehouse_views(spark, root)
     return study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
 
@@ -149,6 +152,7 @@ def salary_by_category_country(salaried: DataFrame) -> DataFrame:
 
 
 def salary_by_category_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: uSD pay statistics per (country_name, category); only known pay is averaged."""
     return salary_by_category_country(_salaried(Tables(spark, root)))
 
 
@@ -168,6 +172,7 @@ def salary_quantiles_by_city(salaried: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def salary_quantiles_by_city_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: approximate quartiles and 90th percentile of known USD pay per location."""
     return salary_quantiles_by_city(_salaried(Tables(spark, root)))
 
 
@@ -186,6 +191,7 @@ def salary_trend_weekly(salaried: DataFrame) -> DataFrame:
 
 
 def salary_trend_weekly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: weekly median known USD pay per category and its change from the previous week with data."""
     return salary_trend_weekly(_salaried(Tables(spark, root)))
 
 
@@ -206,6 +212,7 @@ def weekly_postings_by_country(postings: DataFrame) -> DataFrame:
 
 
 def weekly_postings_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: sightings, distinct posting ids and salaried sightings per country and fetch week."""
     return weekly_postings_by_country(Tables(spark, root).postings)
 
 
@@ -218,6 +225,7 @@ def distinct_companies_by_country(postings: DataFrame, lg_k: int = HLL_LG_K) ->
 
 
 def distinct_companies_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: rows and approximate distinct employer names per country."""
     return distinct_companies_by_country(Tables(spark, root).postings)
 
 
@@ -231,6 +239,7 @@ def distinct_jobs_weekly_approx(postings: DataFrame, lg_k: int = HLL_LG_K) -> Da
 
 
 def distinct_jobs_weekly_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: rows and approximate distinct posting ids per country and fetch week."""
     return distinct_jobs_weekly_approx(Tables(spark, root).postings)
 
 
@@ -251,6 +260,7 @@ def top_companies_by_city(postings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_companies_by_city_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: the ``k`` employers with most postings per location; ties by name."""
     return top_companies_by_city(Tables(spark, root).postings)
 
 
@@ -267,6 +277,7 @@ def contract_mix_by_country(postings: DataFrame) -> DataFrame:
 
 
 def contract_mix_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: postings per contract time value and country, as a pivot."""
     return contract_mix_by_country(Tables(spark, root).postings)
 
 
@@ -283,6 +294,7 @@ def posting_age_by_city(postings: DataFrame) -> DataFrame:
 
 
 def posting_age_by_city_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: days from a posting's creation date to its UTC fetch date, per location."""
     return posting_age_by_city(Tables(spark, root).postings)
 
 
@@ -304,6 +316,7 @@ def education_cost_rollup(cost_rows: DataFrame) -> DataFrame:
 
 
 def education_cost_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: cost totals per city, per country and overall, in one grouping-sets pass."""
     return education_cost_rollup(Tables(spark, root).cost_rows)
 
 
@@ -323,6 +336,7 @@ def program_tuition_rank(cost_rows: DataFrame) -> DataFrame:
 
 
 def program_tuition_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: dense rank of tuition within each country and its share of the country's maximum."""
     return program_tuition_rank(Tables(spark, root).cost_rows)
 
 
@@ -342,6 +356,7 @@ def sample_postings_by_country(postings: DataFrame, fraction: float = 0.01, seed
 
 
 def sample_postings_by_country_job(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Over the tables in ``root``: each row kept independently with probability ``fraction``, seeded."""
     return sample_postings_by_country(Tables(spark, root).postings, fraction, seed)
 
 
@@ -365,6 +380,7 @@ def frequent_titles(postings: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def frequent_titles_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: titles making up at least ``share`` of all sightings, with their counts."""
     return frequent_titles(Tables(spark, root).postings)
 
 

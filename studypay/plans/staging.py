@@ -44,6 +44,7 @@ def stage_education_costs(cost_rows: DataFrame, target: str) -> DataFrame:
 
 
 def stage_education_costs_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Over the tables in ``root``: append typed rows to ``<target>/stg_education_costs`` and rejects to."""
     from studypay.session import fresh_dir
 
     target = target or fresh_dir(spark, "staging")
@@ -76,6 +77,7 @@ def land_raw_pages(pages: DataFrame, landing: str, subfolder: str | None = None)
 
 
 def land_raw_pages_job(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Over the tables in ``root``: land each location's latest first page as ``<code>_<city>_raw.json``."""
     from studypay.session import fresh_dir
 
     return land_raw_pages(Tables(spark, root).search_pages, landing or fresh_dir(spark, "landing"))
@@ -116,6 +118,7 @@ def stage_raw_documents(docs: DataFrame, target: str) -> DataFrame:
 
 
 def stage_raw_documents_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Over the tables in ``root``: append documents to the raw staging table with running StagingId values."""
     from studypay.session import fresh_dir
 
     target = target or fresh_dir(spark, "raw_staging")

@@ -436,46 +436,56 @@ def _parts(spark: SparkSession, root: str, options: WarehouseOptions | None = No
 
 
 def normalize_salaries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: uSD salary bounds and midpoint for every posting row."""
     t = Tables(spark, root)
     return normalize_salaries(t.postings, t.cost_rows)
 
 
 def city_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: mean latitude and longitude per city name (or per country and city)."""
     return city_coordinates(Tables(spark, root).postings)
 
 
 def dim_territory_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: one row per (Country, City, cost index) of the typed cost rows."""
     p = _parts(spark, root)
     return dim_territory(p.costs, p.postings)
 
 
 def dim_territory_country_coords_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: territory dimension with coordinates averaged per country and city."""
     p = _parts(spark, root)
     return dim_territory(p.costs, p.postings, coords_by_country=True)
 
 
 def dim_major_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: one row per (University, Program, Level, Duration_Years)."""
     return dim_major(_parts(spark, root).costs)
 
 
 def dim_companies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: one row per non-null employer name, compared exactly."""
     return dim_companies(Tables(spark, root).postings)
 
 
 def dim_attributes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: one row per (contract_time, category) pair, nulls included."""
     return dim_attributes(Tables(spark, root).postings)
 
 
 def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: observed posting creation dates only (not a calendar)."""
     return dim_date(Tables(spark, root).postings)
 
 
 def dim_currency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: one row per distinct parsed rate, labelled by the first posting converted at it."""
     p = _parts(spark, root)
     return dim_currency(p.costs, p.salaried)
 
 
 def fact_education_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: every cost row with its programme, territory and currency keys."""
     p = _parts(spark, root)
     t, m, c = run_concurrently([
         lambda: materialize(dim_territory(p.costs, p.postings)),
@@ -486,6 +496,7 @@ def fact_education_cost_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_job_postings_job(spark: SparkSession, root: str, one_territory: bool = False) -> DataFrame:
+    """Over the tables in ``root``: postings with territory, attribute, company and date keys and USD pay."""
     p = _parts(spark, root)
     t, c, a = job_fact_dimensions(p)
     return fact_job_postings(p.salaried, t, c, a, one_territory)
@@ -502,6 +513,7 @@ def job_fact_dimensions(p: WarehouseParts) -> list[DataFrame]:
 
 
 def fact_job_postings_one_territory_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: the job fact with each city resolved to its first territory only."""
     return fact_job_postings_job(spark, root, one_territory=True)
 
 

@@ -111,6 +111,7 @@ def stream_postings_per_city_week(
 
 
 def stream_postings_per_city_week_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: sightings per location and fetch week, as a stream."""
     return stream_postings_per_city_week(spark, root, StreamPaths.fresh(spark, "postings_per_city_week"))
 
 
@@ -128,6 +129,7 @@ def stream_new_companies(
 
 
 def stream_new_companies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: each employer name once, when first seen, as a stream."""
     return stream_new_companies(spark, root, StreamPaths.fresh(spark, "new_companies"))
 
 
@@ -146,6 +148,7 @@ def stream_usd_salaries(
 
 
 def stream_usd_salaries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: USD pay of each arriving posting, as a stream."""
     cost_rows = Tables(spark, root).cost_rows
     return stream_usd_salaries(spark, root, cost_rows, StreamPaths.fresh(spark, "usd_salaries"))
 
@@ -176,6 +179,7 @@ def stream_page_status_daily(
 
 
 def stream_page_status_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: pages and distinct cities per (country_code, status, day)."""
     return stream_page_status_daily(spark, root, StreamPaths.fresh(spark, "page_status_daily"))
 
 
@@ -190,6 +194,7 @@ def stream_landed_postings(
 
 
 def stream_landed_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: posting rows parsed from every arriving status-200 page (no stop rule)."""
     country_map = Tables(spark, root).country_map
     return stream_landed_postings(spark, root, country_map, StreamPaths.fresh(spark, "landed_postings"))
 
@@ -238,6 +243,7 @@ def ingest_new_pages(
 
 
 def ingest_new_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables in ``root``: stage the status-200 pages landed since the last run, with running StagingId."""
     return ingest_new_pages(spark, root, StreamPaths.fresh(spark, "raw_staging"))
 
 

@@ -275,16 +275,15 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
     exact = p.groupBy(*_POSTING_FIELDS).agg(F.count(F.lit(1)).alias("_n")).groupBy("job_id").agg(
         F.sum(F.col("_n") - 1).alias("n_exact")
     )
-    locs = p.select("job_id", "country_name", "city_name").distinct().groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("n_locations")
-    )
+    # A (country, city) struct is never null, so a null city still counts as a location.
     main = p.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct("country_name", "city_name")).alias("n_locations"),
         F.count_distinct(week_monday("fetched_at")).alias("n_weeks"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     ).where(F.col("n_rows") > 1)
-    out = main.join(locs, "job_id").join(exact, "job_id")
+    out = main.join(exact, "job_id")
     return out.select("job_id", "n_rows", "n_locations", "n_weeks", F.col("n_exact").cast("long"), "first_seen", "last_seen")
 
 

@@ -473,3 +473,22 @@ SELECT t.Country, count(*) AS n_offers, quantile_cont(p.total_cost, 0.5) AS medi
        quantile_cont(p.total_cost / p.median_salary, 0.5) AS median_payback_years,
        count(p.median_salary) / count(*) AS share_with_pay
 FROM pay p LEFT JOIN dim_territory t ON p.location = t.TeritoryID GROUP BY t.Country"""
+
+STUDY_PAYBACK_YEARS_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_MAJOR}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
+{_SQL_CURRENCY},
+jobs AS ({_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}),
+edu AS (
+  SELECT row_number() OVER (ORDER BY c.line_no, t.TeritoryID) AS EducationID, t.TeritoryID AS location,
+         m.Duration_Years AS d, c.Tuition_USD, c.Rent_USD, c.Insurance_USD, c.Visa_Fee_USD
+  FROM costs c
+  LEFT JOIN dim_territory t ON c.Country IS NOT DISTINCT FROM t.Country AND c.City IS NOT DISTINCT FROM t.City
+  LEFT JOIN dim_major m ON c.University IS NOT DISTINCT FROM m.UniversityName AND c.Program IS NOT DISTINCT FROM m.Program
+       AND c.Level IS NOT DISTINCT FROM m.Degree AND c.Duration_Years IS NOT DISTINCT FROM m.Duration_Years),
+med AS (SELECT location, quantile_cont(salary_mean, 0.5) AS median_salary FROM jobs WHERE salary_mean > 0 GROUP BY location)
+SELECT e.EducationID, e.location,
+       e.d * (coalesce(e.Tuition_USD, 0) + 12 * coalesce(e.Rent_USD, 0) + coalesce(e.Insurance_USD, 0))
+         + coalesce(e.Visa_Fee_USD, 0) AS total_cost,
+       m.median_salary,
+       (e.d * (coalesce(e.Tuition_USD, 0) + 12 * coalesce(e.Rent_USD, 0) + coalesce(e.Insurance_USD, 0))
+         + coalesce(e.Visa_Fee_USD, 0)) / m.median_salary AS payback_years
+FROM edu e LEFT JOIN med m ON e.location = m.location"""

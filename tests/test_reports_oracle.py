@@ -14,6 +14,7 @@ CASES = [
     (reports.program_tuition_rank_job, reports.PROGRAM_TUITION_RANK_SQL),
     (reports.city_cost_vs_salary_job, reports.CITY_COST_VS_SALARY_SQL),
     (reports.study_roi_by_country_job, reports.STUDY_ROI_BY_COUNTRY_SQL),
+    (reports.study_payback_years_job, reports.STUDY_PAYBACK_YEARS_SQL),
     (quality.rate_conflicts_job, quality.RATE_CONFLICTS_SQL),
     (quality.shared_rate_currencies_job, quality.SHARED_RATE_CURRENCIES_SQL),
     (quality.currency_mismatch_job, quality.CURRENCY_MISMATCH_SQL),

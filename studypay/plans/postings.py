@@ -336,3 +336,19 @@ def weekly_new_and_gone(postings: DataFrame) -> DataFrame:
 def weekly_new_and_gone_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: per location and week: ids seen, ids new since the week before, ids gone."""
     return weekly_new_and_gone(Tables(spark, root).postings)
+
+
+#: DuckDB statements stating what the posting jobs return.
+DEDUPE_POSTINGS_SQL = """SELECT * FROM postings
+WHERE job_id IS NULL OR src_ord = (SELECT min(p2.src_ord) FROM postings p2 WHERE p2.job_id = postings.job_id)"""
+
+LATEST_POSTING_STATE_SQL = """SELECT job_id,
+  first(src_ord ORDER BY fetched_at DESC, src_ord DESC) AS src_ord,
+  first(country_name ORDER BY fetched_at DESC, src_ord DESC) AS country_name,
+  first(city_name ORDER BY fetched_at DESC, src_ord DESC) AS city_name,
+  first(title ORDER BY fetched_at DESC, src_ord DESC) AS title,
+  first(company ORDER BY fetched_at DESC, src_ord DESC) AS company,
+  first(salary_min ORDER BY fetched_at DESC, src_ord DESC) AS salary_min,
+  first(salary_max ORDER BY fetched_at DESC, src_ord DESC) AS salary_max,
+  max(fetched_at) AS fetched_at, min(fetched_at) AS first_seen, count(*) AS n_sightings
+FROM postings WHERE job_id IS NOT NULL GROUP BY job_id"""

@@ -162,3 +162,22 @@ def stage_landed_files(spark: SparkSession, landing: str, target: str, load_time
     keyed = materialize(keyed)
     keyed.write.mode("append").parquet(target)
     return keyed
+
+
+_SQL_DEC = (
+    "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim({c}) AS DOUBLE) END"
+)
+_SQL_BAD = (
+    "({c} IS NOT NULL AND trim({c}) NOT IN ('', 'NA', 'NaN', 'n/a') "
+    "AND NOT regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))"
+)
+
+#: DuckDB statement stating the rows :func:`stage_costs` stages.
+STAGE_EDUCATION_COSTS_SQL = f"""SELECT line_no,
+  NULLIF(substr(Country, 1, 100), '') AS Country, NULLIF(substr(City, 1, 100), '') AS City,
+  NULLIF(substr(University, 1, 255), '') AS University, NULLIF(substr(Program, 1, 255), '') AS Program,
+  NULLIF(substr(Level, 1, 50), '') AS Level,
+  {', '.join(_SQL_DEC.format(c=c) + ' AS ' + c for c in NUMERIC_COLUMNS)}
+FROM cost_rows
+WHERE NOT ({' OR '.join(_SQL_BAD.format(c=c) for c in NUMERIC_COLUMNS)})"""

@@ -1,6 +1,6 @@
 import pytest
 
-from studypay.plans import costs, locations, quality, reports
+from studypay.plans import costs, locations, postings, quality, reports, staging
 from tests.oracle import assert_same
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
     (locations.search_locations_job, locations.SEARCH_LOCATIONS_SQL),
     (locations.ingestion_targets_job, locations.INGESTION_TARGETS_SQL),
     (locations.country_currency_job, locations.COUNTRY_CURRENCY_SQL),
+    (staging.stage_education_costs_job, staging.STAGE_EDUCATION_COSTS_SQL),
+    (postings.dedupe_postings_job, postings.DEDUPE_POSTINGS_SQL),
+    (postings.latest_posting_state_job, postings.LATEST_POSTING_STATE_SQL),
 ]
 
 

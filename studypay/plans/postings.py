@@ -352,3 +352,25 @@ LATEST_POSTING_STATE_SQL = """SELECT job_id,
   first(salary_max ORDER BY fetched_at DESC, src_ord DESC) AS salary_max,
   max(fetched_at) AS fetched_at, min(fetched_at) AS first_seen, count(*) AS n_sightings
 FROM postings WHERE job_id IS NOT NULL GROUP BY job_id"""
+
+POSTING_HISTORY_SQL = """WITH p AS (
+  SELECT *, lag((title, company, salary_min, salary_max, country_name, city_name))
+              OVER (PARTITION BY job_id ORDER BY fetched_at, src_ord) AS prev
+  FROM postings WHERE job_id IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN prev IS NULL
+                   OR (title, company, salary_min, salary_max, country_name, city_name) IS DISTINCT FROM prev
+                 THEN 1 ELSE 0 END AS chg FROM p),
+v AS (SELECT *, sum(chg) OVER (PARTITION BY job_id ORDER BY fetched_at, src_ord) AS version FROM f),
+g AS (
+  SELECT job_id, version, min(fetched_at) AS valid_from, count(*) AS n_rows,
+         first(title ORDER BY fetched_at, src_ord) AS title, first(company ORDER BY fetched_at, src_ord) AS company,
+         first(salary_min ORDER BY fetched_at, src_ord) AS salary_min,
+         first(salary_max ORDER BY fetched_at, src_ord) AS salary_max,
+         first(country_name ORDER BY fetched_at, src_ord) AS country_name,
+         first(city_name ORDER BY fetched_at, src_ord) AS city_name
+  FROM v GROUP BY job_id, version)
+SELECT job_id, CAST(version AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER (PARTITION BY job_id ORDER BY version) AS valid_to, n_rows,
+       title, company, salary_min, salary_max, country_name, city_name
+FROM g"""

@@ -30,6 +30,7 @@ CASES = [
     (staging.stage_education_costs_job, staging.STAGE_EDUCATION_COSTS_SQL),
     (postings.dedupe_postings_job, postings.DEDUPE_POSTINGS_SQL),
     (postings.latest_posting_state_job, postings.LATEST_POSTING_STATE_SQL),
+    (postings.posting_history_job, postings.POSTING_HISTORY_SQL),
 ]
 
 

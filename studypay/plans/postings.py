@@ -374,3 +374,27 @@ SELECT job_id, CAST(version AS INTEGER) AS version, valid_from,
        lead(valid_from) OVER (PARTITION BY job_id ORDER BY version) AS valid_to, n_rows,
        title, company, salary_min, salary_max, country_name, city_name
 FROM g"""
+
+WEEKLY_NEW_AND_GONE_SQL = """WITH s AS (
+  SELECT DISTINCT country_name, city_name, CAST(date_trunc('week', fetched_at AT TIME ZONE 'UTC') AS DATE) AS week, job_id
+  FROM postings WHERE job_id IS NOT NULL),
+span AS (SELECT max(CAST(date_trunc('week', fetched_at AT TIME ZONE 'UTC') AS DATE)) AS last_week FROM postings),
+keys AS (
+  SELECT DISTINCT country_name, city_name, week FROM s
+  UNION SELECT DISTINCT country_name, city_name, CAST(week + INTERVAL 7 DAY AS DATE) FROM s),
+counts AS (
+  SELECT k.country_name, k.city_name, k.week,
+         (SELECT count(*) FROM s WHERE s.country_name IS NOT DISTINCT FROM k.country_name
+            AND s.city_name IS NOT DISTINCT FROM k.city_name AND s.week = k.week) AS n_seen,
+         (SELECT count(*) FROM s WHERE s.country_name IS NOT DISTINCT FROM k.country_name
+            AND s.city_name IS NOT DISTINCT FROM k.city_name AND s.week = k.week
+            AND NOT EXISTS (SELECT 1 FROM s p WHERE p.country_name IS NOT DISTINCT FROM s.country_name
+                              AND p.city_name IS NOT DISTINCT FROM s.city_name
+                              AND p.week = CAST(s.week - INTERVAL 7 DAY AS DATE) AND p.job_id = s.job_id)) AS n_new,
+         (SELECT count(*) FROM s p WHERE p.country_name IS NOT DISTINCT FROM k.country_name
+            AND p.city_name IS NOT DISTINCT FROM k.city_name AND p.week = CAST(k.week - INTERVAL 7 DAY AS DATE)
+            AND NOT EXISTS (SELECT 1 FROM s c WHERE c.country_name IS NOT DISTINCT FROM p.country_name
+                              AND c.city_name IS NOT DISTINCT FROM p.city_name AND c.week = k.week
+                              AND c.job_id = p.job_id)) AS n_gone
+  FROM keys k, span WHERE k.week <= span.last_week)
+SELECT * FROM counts WHERE n_seen > 0 OR n_gone > 0"""

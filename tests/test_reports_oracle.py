@@ -31,6 +31,7 @@ CASES = [
     (postings.dedupe_postings_job, postings.DEDUPE_POSTINGS_SQL),
     (postings.latest_posting_state_job, postings.LATEST_POSTING_STATE_SQL),
     (postings.posting_history_job, postings.POSTING_HISTORY_SQL),
+    (postings.weekly_new_and_gone_job, postings.WEEKLY_NEW_AND_GONE_SQL),
 ]
 
 

@@ -96,16 +96,17 @@ def range_buckets(
     data = df.select("*", *extra)
     finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
     n = F.count(F.lit(1))
-    stats = data.groupBy(*by).agg(
-        F.min(finite).alias(_LO),
-        F.max(finite).alias(_HI),
-        F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))).alias(_NB),
-    )
-    hot = stats.where(F.col(_NB) > 1).select(*[F.col(c).alias(f"__s_{c}") for c in by], _LO, _HI, _NB)
-    if single:
-        # At most one row.
-        hot = F.broadcast(hot)
+    nb_expr = F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket))))
     data_cols = data.columns
+    if single:
+        # One group: its statistics are scalar subqueries, evaluated once.
+        stats = data.agg(F.min(finite).alias(_LO), F.max(finite).alias(_HI), nb_expr.alias(_NB))
+        lo, hi, nb = (stats.select(c).scalar() for c in (_LO, _HI, _NB))
+        hot_flag = nb > 1
+        bucket = F.when(hot_flag, _bucket_expr(lo, hi, nb)).otherwise(F.lit(0).cast("long")).alias(_B)
+        return data.select(*data_cols, bucket, hot_flag.alias(HOT))
+    stats = data.groupBy(*by).agg(F.min(finite).alias(_LO), F.max(finite).alias(_HI), nb_expr.alias(_NB))
+    hot = stats.where(F.col(_NB) > 1).select(*[F.col(c).alias(f"__s_{c}") for c in by], _LO, _HI, _NB)
     bucket = F.when(F.col(_NB).isNotNull(), _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB))).otherwise(
         F.lit(0).cast("long")
     ).alias(_B)

@@ -80,8 +80,8 @@ def predict_pay(model: Sequence[DataFrame], rows: DataFrame, out: str = "predict
                 cond = c if cond is None else cond & c
             x = x.join(renamed, cond, "left").drop(*[f"_k{level}_{k}" for k in keys])
         else:
-            # The overall median is exactly one row.
-            x = x.withColumn("_k", F.lit(0)).join(F.broadcast(table.withColumn("_k", F.lit(0))), "_k").drop("_k")
+            # The overall median: one value, as a scalar subquery.
+            x = x.withColumn(f"_m{level}", table.select(f"_m{level}").scalar())
     pred = F.coalesce(*[F.col(f"_m{level}") for level in range(len(PAY_GROUPS))])
     return x.withColumn(out, pred).drop("_w0", "_w1", *[f"_m{level}" for level in range(len(PAY_GROUPS))])
 
@@ -114,7 +114,7 @@ def country_median_baseline(postings: DataFrame, cost_rows: DataFrame, cutoff: d
     only_country = [model[4], model[5]]
     test = lab.where(F.col("fetched_at") >= F.lit(cutoff))
     x = test.join(only_country[0].withColumnRenamed("country_name", "_c"), F.col("country_name") == F.col("_c"), "left")
-    x = x.withColumn("_k", F.lit(0)).join(F.broadcast(only_country[1].withColumn("_k", F.lit(0))), "_k")
+    x = x.withColumn("_m5", only_country[1].select("_m5").scalar())
     return x.select("src_ord", "y", F.coalesce("_m4", "_m5").alias("baseline_usd"))
 
 

@@ -301,7 +301,7 @@ def weekly_new_and_gone(postings: DataFrame) -> DataFrame:
     """
     loc = ["country_name", "city_name"]
     seen = postings.where(F.col("job_id").isNotNull()).select(*loc, week_monday("fetched_at").alias("week"), "job_id").distinct()
-    last_week = postings.agg(F.max(week_monday("fetched_at")).alias("_last")).withColumn("_k", F.lit(0))
+    last_week = postings.agg(F.max(week_monday("fetched_at"))).scalar()
     shifted = seen.select(
         *[F.col(c).alias(f"n_{c}") for c in loc], F.date_add("week", 7).alias("n_week"), F.col("job_id").alias("n_job")
     )
@@ -315,9 +315,7 @@ def weekly_new_and_gone(postings: DataFrame) -> DataFrame:
     counts = seen.groupBy(*loc, "week").agg(F.count(F.lit(1)).alias("n_seen"))
     prev = counts.select(*[F.col(c) for c in loc], F.date_add("week", 7).alias("week"), F.col("n_seen").alias("n_prev"))
     keys = counts.select(*loc, "week").unionByName(prev.select(*loc, "week")).distinct()
-    # The last fetch week is one row; broadcasting it is always safe.
-    keys = keys.withColumn("_k", F.lit(0)).join(F.broadcast(last_week), "_k").where(F.col("week") <= F.col("_last"))
-    keys = keys.drop("_k", "_last")
+    keys = keys.where(F.col("week") <= last_week)
 
     def attach(left: DataFrame, right: DataFrame, value: str) -> DataFrame:
         r = right.select(*[F.col(c).alias(f"r_{c}") for c in loc], F.col("week").alias("r_week"), value)

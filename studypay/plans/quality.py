@@ -153,7 +153,7 @@ def warehouse_key_check(tables: dict[str, DataFrame]) -> DataFrame:
         f = tables[fact].select(F.col(col).alias("fk"))
         d = tables[dim]
         keys = d.select(F.col(key).alias("dk")).distinct()
-        dup = d.groupBy(key).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("dup_keys"))
+        dup = d.groupBy(key).count().where(F.col("count") > 1).agg(F.count(F.lit(1))).scalar()
         is_zero = (F.col("fk") == 0) if col == "created_at" else F.lit(False)
         j = f.join(keys, f["fk"] == keys["dk"], "left")
         stats = j.agg(
@@ -161,10 +161,8 @@ def warehouse_key_check(tables: dict[str, DataFrame]) -> DataFrame:
             F.count_if(is_zero).alias("n_zero"),
             F.count_if(~is_zero & F.col("dk").isNull()).alias("n_missing"),
         )
-        # Both sides are single-row aggregates.
-        row = stats.withColumn("_k", F.lit(0)).join(F.broadcast(dup.withColumn("_k", F.lit(0))), "_k").drop("_k")
         parts.append(
-            row.select(
+            stats.withColumn("dup_keys", dup).select(
                 F.lit(fact).alias("fact"), F.lit(col).alias("fact_column"), F.lit(dim).alias("dimension"),
                 "n_rows", "n_zero", "n_missing", "dup_keys",
             )

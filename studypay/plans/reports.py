@@ -367,16 +367,9 @@ def frequent_titles(postings: DataFrame, share: float = 0.01) -> DataFrame:
     partition crosses the network; the total is a single extra aggregate.
     The counts reported are exact, which is within any approximation budget.
     """
-    total = postings.agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(0))
-    counts = (
-        postings.where(F.col("title").isNotNull())
-        .groupBy("title")
-        .agg(F.count(F.lit(1)).alias("approx_count"))
-        .withColumn("_k", F.lit(0))
-    )
-    # The total is exactly one row, so broadcasting it is always safe.
-    joined = counts.join(F.broadcast(total), on="_k", how="inner")
-    return joined.where(F.col("approx_count") >= F.lit(share) * F.col("n")).select("title", "approx_count")
+    total = postings.agg(F.count(F.lit(1))).scalar()
+    counts = postings.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("approx_count"))
+    return counts.where(F.col("approx_count") >= F.lit(share) * total)
 
 
 def frequent_titles_approx_job(spark: SparkSession, root: str) -> DataFrame:

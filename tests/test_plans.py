@@ -49,3 +49,21 @@ def test_week_filter_reaches_the_scan(spark, sf001):
     p = Tables(spark, sf001).postings.where(postings.in_week("fetched_at", dt.date(2026, 3, 2)))
     text = plan_text(p.select(F.count(F.lit(1))))
     assert "PushedFilters" in text and "fetched_at" in text.split("PushedFilters")[1]
+
+
+CROSS_JOIN_JOBS = JOBS + [
+    warehouse.fact_education_cost_job,
+    warehouse.dim_territory_job,
+    warehouse.dim_currency_job,
+    reports.frequent_titles_approx_job,
+    reports.program_tuition_rank_job,
+    quality.warehouse_key_check_job,
+    quality.territory_fanout_job,
+    pages.validate_search_pages_job,
+]
+
+
+@pytest.mark.parametrize("job", CROSS_JOIN_JOBS, ids=[j.__name__ for j in CROSS_JOIN_JOBS])
+def test_no_cross_joins(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

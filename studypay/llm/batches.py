@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Characters of text turned into Python strings at a time (one text may be longer).
 SLICE_CHARS = 8_000_000
@@ -56,7 +57,19 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-DOCUMENT = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
+def text_column(make: Callable[[], Callable[[list[str]], list]], kind: str) -> Callable:
+    """A column function of a text column, for operators that keep a table's rows and columns.
+
+    ``make`` runs once per task; null texts are read as empty.
+    """
+
+    @F.pandas_udf(kind)
+    def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compute = make()
+        for texts in batches:
+            yield pd.Series(compute([t or "" for t in texts]))
+
+    return column
 
 
 def read_table(spark, root: str, name: str) -> DataFrame:

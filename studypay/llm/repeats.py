@@ -184,15 +184,18 @@ def answers(kind: int, places: int):
         same = seed[1:] == seed[:-1]
         lonely[1:] &= ~same
         lonely[:-1] &= ~same
+        found = {kind: [(docs, keys) for _, docs, keys in unpacked(table, (kind,))], PARTLY: []}
         for _, docs, keys in batches:
             at = np.searchsorted(known, keys)
             later = first[at] < docs
-            rows += packed(kind, place_of(docs[later], places), docs[later], keys[later])
+            found[kind].append((docs[later], keys[later]))
             if kind == EARLIER:
                 partly = ~later & ~lonely[at]
-                rows += packed(PARTLY, place_of(docs[partly], places), docs[partly], keys[partly])
-        for _, docs, keys in unpacked(table, (kind,)):
-            rows += packed(kind, place_of(docs, places), docs, keys)
+                found[PARTLY].append((docs[partly], keys[partly]))
+        for state, parts in found.items():
+            if parts:
+                docs, keys = (np.concatenate(p) for p in zip(*parts))
+                rows += packed(state, place_of(docs, places), docs, keys)
         return to_table(rows)
 
     return run
@@ -268,13 +271,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = materialize(runs.groupBy("place").applyInArrow(answers(EARLIER, places), PACKED))
 
     def store(batches):
+        codec = pa.Codec("zstd", compression_level=6)
         for whole in batches:
             ids = whole.column("order").to_numpy()
             raw = [(t or "").encode() for t in whole.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "place": pa.array(place_of(ids, places), pa.int32()), "id": whole.column("id"), "order": whole.column("order"),
                 "size": pa.array(list(map(len, raw)), pa.int64()),
-                "data": pa.array([pa.compress(r, codec="zstd", asbytes=True) if r else b"" for r in raw], pa.binary()),
+                "data": pa.array([codec.compress(r, asbytes=True) if r else b"" for r in raw], pa.binary()),
             })
 
     stored = docs.select("id", order.alias("order"), "text").mapInArrow(

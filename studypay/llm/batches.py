@@ -72,6 +72,28 @@ def text_column(make: Callable[[], Callable[[list[str]], list]], kind: str) -> C
     return column
 
 
+def packed_texts(docs: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
+    """Ids with their texts as compressed UTF-8 (``data``) and its plain ``size``, for texts that must be shuffled."""
+    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+
+    def run(batches):
+        codec = pa.Codec("zstd", compression_level=6)
+        for batch in batches:
+            for part in slices(batch):
+                raw = [t.encode() for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_pydict({
+                    "id": part.column("id"), "size": pa.array(list(map(len, raw)), pa.int64()),
+                    "data": pa.array([codec.compress(r, asbytes=True) if r else b"" for r in raw], pa.binary()),
+                })
+
+    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, size long, data binary")
+
+
+def unpack_text(data: bytes, size: int) -> bytes:
+    """The UTF-8 bytes of one packed text."""
+    return pa.decompress(data, size, codec="zstd", asbytes=True) if size else b""
+
+
 def read_table(spark, root: str, name: str) -> DataFrame:
     """One of the corpus tables stored below ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

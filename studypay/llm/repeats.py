@@ -24,11 +24,12 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypay.llm.batches import read_table
+from studypay.llm.batches import packed_texts, read_table, unpack_text
 from studypay.llm.shingles import mix, powers, text_bytes
 from studypay.session import materialize
 
@@ -208,7 +209,7 @@ def batches_of(table: pa.Table):
     while start < table.num_rows:
         stop = start + max(1, int(np.searchsorted(np.cumsum(sizes[start:]), SLICE, side="right")))
         part = table.slice(start, stop - start)
-        raw = [pa.decompress(d, n, codec="zstd", asbytes=True) if n else b"" for d, n in zip(part["data"].to_pylist(), sizes[start:stop].tolist())]
+        raw = list(map(unpack_text, part["data"].to_pylist(), sizes[start:stop].tolist()))
         yield part, np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum(sizes[start:stop])])
         start = stop
 
@@ -270,20 +271,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = docs.select(order.alias("order"), "text").mapInArrow(first_pass, PACKED)
     known = materialize(runs.groupBy("place").applyInArrow(answers(EARLIER, places), PACKED))
 
-    def store(batches):
-        codec = pa.Codec("zstd", compression_level=6)
-        for whole in batches:
-            ids = whole.column("order").to_numpy()
-            raw = [(t or "").encode() for t in whole.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({
-                "place": pa.array(place_of(ids, places), pa.int32()), "id": whole.column("id"), "order": whole.column("order"),
-                "size": pa.array(list(map(len, raw)), pa.int64()),
-                "data": pa.array([codec.compress(r, asbytes=True) if r else b"" for r in raw], pa.binary()),
-            })
-
-    stored = docs.select("id", order.alias("order"), "text").mapInArrow(
-        store, f"place int, id {id_type}, order long, size long, data binary"
-    )
+    stored = packed_texts(docs).withColumn("order", order)
+    slot = F.pandas_udf(lambda ids: pd.Series(place_of(ids.to_numpy(), places)), "int")
+    stored = stored.withColumn("place", slot("order"))
 
     def single_strings(texts: pa.Table, found: pa.Table) -> pa.Table:
         rows, asked = [], by_document(found, (PARTLY,))

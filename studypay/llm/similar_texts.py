@@ -29,13 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypay.llm.batches import read_table
+from studypay.llm.batches import packed_texts, read_table, unpack_text
 from studypay.llm.shingles import mix, shingle_sets
 from studypay.operators.components import connected_components
 from studypay.session import materialize
 
 #: Shingles per partition for the largest set of a band.
-FILL = 2.5
+FILL = 2.0
 #: A signature of more sets than this is common.
 COMMON = 16
 #: Rows of a batch whose arrays are built together.
@@ -72,36 +72,45 @@ def signatures(shingles: np.ndarray):
         yield SINGLES, mix(shingles[: size - (3 * size + 3) // 4 + 1] + np.uint64(SINGLES))
 
 
-def set_rows(docs: DataFrame, buckets: int) -> DataFrame:
-    """Two kinds of rows: a document with its node, and a bucket's share of a batch's signatures.
+def set_nodes(docs: DataFrame) -> DataFrame:
+    """Every row's id with the size and the node of its shingle set (null where it has none)."""
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                found = [(len(s), set_node(s) if len(s) else None) for s in shingle_sets(part.column("text"))]
+                sizes, nodes = zip(*found)
+                yield pa.RecordBatch.from_pydict(
+                    {"id": part.column("id"), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64())}
+                )
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, size long, node long")
+
+
+def packed_signatures(docs: DataFrame, buckets: int) -> DataFrame:
+    """Each bucket's share of the signatures of a batch of documents.
 
     Signatures travel as packed arrays: 4 bytes each beside the bucket, since a
     rare false agreement only costs a comparison. A set met again in the same
     task is not packed again.
     """
-    id_type = docs.schema["id"].dataType.simpleString()
 
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                sizes, nodes, hashes, members = [], [], [], []
+                hashes, members = [], []
                 for shingles in shingle_sets(part.column("text")):
-                    sizes.append(len(shingles))
-                    nodes.append(set_node(shingles) if len(shingles) else None)
-                    if len(shingles) and nodes[-1] not in seen:
-                        seen.add(nodes[-1])
+                    node = set_node(shingles) if len(shingles) else None
+                    if node is not None and node not in seen:
+                        seen.add(node)
                         for band, found in signatures(shingles):
-                            members.append((nodes[-1] % 2**64, len(shingles), len(found), band, 0))
+                            members.append((node % 2**64, len(shingles), len(found), band, 0))
                             hashes.append(found)
                 if len(seen) > 2_000_000:
                     seen.clear()
-                yield pa.RecordBatch.from_pydict({
-                    "id": part.column("id"), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "bucket": pa.nulls(len(sizes), pa.int32()), "members": pa.nulls(len(sizes), pa.binary()),
-                    "hashes": pa.nulls(len(sizes), pa.binary()),
-                })
                 if not members:
                     continue
                 table = np.array(members, MEMBERS)
@@ -119,12 +128,10 @@ def set_rows(docs: DataFrame, buckets: int) -> DataFrame:
                     packed.append((int(bucket[a]), rows.tobytes(), every[a:b].tobytes()))
                 numbers, held, parts = zip(*packed)
                 yield pa.RecordBatch.from_pydict({
-                    "id": pa.nulls(len(packed), part.column("id").type), "size": pa.nulls(len(packed), pa.int64()),
-                    "node": pa.nulls(len(packed), pa.int64()), "bucket": pa.array(numbers, pa.int32()),
-                    "members": pa.array(held, pa.binary()), "hashes": pa.array(parts, pa.binary()),
+                    "bucket": pa.array(numbers, pa.int32()), "members": pa.array(held, pa.binary()), "hashes": pa.array(parts, pa.binary()),
                 })
 
-    return docs.mapInArrow(run, f"id {id_type}, size long, node long, bucket int, members binary, hashes binary")
+    return docs.select("text").mapInArrow(run, "bucket int, members binary, hashes binary")
 
 
 AGREED = "signature long, band int, a long, b long, size_a int, size_b int, parts_a int, parts_b int, agreed int"
@@ -178,18 +185,17 @@ def needed(sizes, parts):
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets are similar; ``texts`` has one text for each node.
+    """The pairs (``a``, ``b``) whose shingle sets are similar; ``texts`` has one packed text for each node.
 
     A set with many partners is copied to several tasks, each with some of them.
     """
     pairs = pairs.distinct()
     chunks = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     pairs = materialize(pairs.join(chunks, "a").withColumn("chunk", F.pmod(F.xxhash64("b"), "chunks")))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = materialize(texts.join(wanted, "node", "left_semi"))
     own = pairs.select("a", "chunk").distinct().join(texts.withColumnRenamed("node", "a"), "a")
     others = pairs.select("a", "chunk", "b").join(texts.withColumnRenamed("node", "b"), "b")
-    rows = own.select("a", "chunk", F.lit(None).cast("long").alias("b"), "text").union(others.select("a", "chunk", "b", "text"))
+    rows = own.select("a", "chunk", F.lit(None).cast("long").alias("b"), "size", "data")
+    rows = rows.union(others.select("a", "chunk", "b", "size", "data"))
 
     def compare(batches):
         last, own = None, None
@@ -198,7 +204,9 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 part = batch.slice(start, ROWS)
                 found = []
                 keys = zip(*(part.column(c).to_pylist() for c in ("a", "chunk", "b")))
-                for (a, chunk, b), shingles in zip(keys, shingle_sets(part.column("text")), strict=True):
+                texts = map(unpack_text, part.column("data").to_pylist(), part.column("size").to_pylist())
+                texts = pa.array(list(texts), pa.large_binary()).cast(pa.large_string())
+                for (a, chunk, b), shingles in zip(keys, shingle_sets(texts), strict=True):
                     if b is None:
                         last, own = (a, chunk), shingles
                     elif last == (a, chunk):
@@ -217,12 +225,12 @@ def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     label = F.coalesce("component", "a")
     members = members.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", label)
     least = F.min(needed(F.col("size_a") * 7 / 3, F.col("parts_a"))).alias("least")
-    seen = members.groupBy("signature", "band", "component").agg(least)
+    seen = members.groupBy("signature", "band", "component").agg(least, F.max("sure").alias("sure"))
     several = seen.groupBy("signature", "band").count().where("count > 1").drop("count")
     seen = materialize(seen.join(several, ["signature", "band"]))
     one, two = seen.alias("x"), seen.alias("y")
     same = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.band") == F.col("y.band"))
-    met = one.join(two, same & (F.col("x.component") < F.col("y.component")))
+    met = one.join(two, same & (F.col("x.component") < F.col("y.component")) & (F.col("x.sure") | F.col("y.sure")))
     met = met.groupBy("x.band", F.col("x.component").alias("c"), F.col("y.component").alias("d")).agg(
         F.count("*").alias("agreed"), F.greatest(F.min("x.least"), F.min("y.least")).alias("least")
     )
@@ -238,9 +246,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Every row's id, ``n_shingles`` and ``component_id``: the smallest id reachable over links, its own included."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = materialize(set_rows(docs, buckets))
-    nodes = rows.where("bucket is null").select("id", "size", "node")
-    packed = rows.where("bucket is not null").select("bucket", "members", "hashes")
+    nodes = materialize(set_nodes(docs))
+    packed = packed_signatures(docs, buckets)
     met = materialize(packed.groupBy("bucket").applyInArrow(agreements, AGREED))
 
     common = met.where("signature >= 0").select("signature", "band", "a", "size_a", "parts_a")
@@ -255,16 +262,25 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     enough = F.col("agreed") + allowed >= needed(F.col("size_a") + F.col("size_b"), F.greatest("parts_a", "parts_b"))
     pairs = pairs.where(enough | (F.col("band") == SINGLES)).select("a", "b")
 
-    # Sets that could agree on common signatures alone, linked through the first set of each signature.
-    hidden = counts.where((F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3)) | (F.col("band") == SINGLES))
-    hidden = materialize(common.join(hidden.select("a", "band"), ["a", "band"], "left_semi"))
-    hubs = hidden.groupBy("signature", "band").agg(F.min("a").alias("hub"))
-    stars = hidden.join(hubs, ["signature", "band"]).where("a != hub").select(F.col("hub").alias("a"), F.col("a").alias("b"))
+    # A link that rests on common signatures alone needs a larger set with so many of them (``sure``) and a smaller
+    # one with nearly as many. Such sets are linked through the first set of each signature.
+    single = F.col("band") == SINGLES
+    many = counts.select(
+        "a", "band", (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3))).alias("some"),
+        (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") * 2 / 7))).alias("sure"),
+    )
+    hidden = common.join(many.where("some").drop("some"), ["a", "band"])
+    hubs = hidden.groupBy("signature", "band").agg(F.min("a").alias("hub"), F.max("sure").alias("any")).where("any").drop("any")
+    hidden = materialize(hidden.join(hubs, ["signature", "band"]))
+    stars = hidden.where("a != hub").select(F.col("hub").alias("a"), F.col("a").alias("b"))
+    pairs = materialize(pairs.union(stars).distinct())
 
     named = nodes.where("node is not null and id is not null")
-    chosen = named.groupBy("node").agg(F.min("id").alias("id"))
-    texts = docs.join(chosen, "id").select("node", "text").dropDuplicates(["node"])
-    links = verified(pairs.union(stars), texts)
+    chosen = materialize(named.groupBy("node").agg(F.min("id").alias("id")))
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(hidden.select("a")).distinct()
+    texts = packed_texts(docs).join(chosen.join(wanted, "node"), "id").select("node", "size", "data")
+    texts = materialize(texts.dropDuplicates(["node"]))
+    links = verified(pairs, texts)
     groups = materialize(connected_components(links))
     rest = materialize(apart(hidden, groups))
     if rest.take(1):

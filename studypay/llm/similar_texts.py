@@ -9,8 +9,9 @@ is the filter for candidates. A set near the edge of its band also gets the
 signatures of the next band.
 
 Signatures that many sets share (common passages, large groups of near copies)
-are put aside, and the filter allows for them. Only sets of which nearly all
-signatures are common could be missed that way; they are linked through one
+are put aside, and the filter allows for them. Only sets with few other
+signatures could be missed that way (those with many agree on one of them unless
+chance fails as rarely as for a hash); they are linked through one
 member of each common signature first, and what is still apart afterwards is
 compared pair by pair where enough signatures agree. So no cap drops a link.
 
@@ -38,6 +39,8 @@ from studypay.session import materialize
 FILL = 2.0
 #: A signature of more sets than this is common.
 COMMON = 16
+#: Similar sets disagree on this many signatures that are not common with a chance below 2**-40.
+RARE = 40
 #: Rows of a batch whose arrays are built together.
 ROWS = 500
 #: Bands above this hold single shingles instead of partitions.
@@ -224,17 +227,20 @@ def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets with common signatures that are still in different components and agree often enough."""
     label = F.coalesce("component", "a")
     members = members.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", label)
-    least = F.min(needed(F.col("size_a") * 7 / 3, F.col("parts_a"))).alias("least")
-    seen = members.groupBy("signature", "band", "component").agg(least, F.max("sure").alias("sure"))
+    seen = members.groupBy("signature", "band", "component").agg(
+        F.min("parts_a").alias("parts"), F.max("sure").alias("sure"), F.min("size_a").alias("small"), F.max("size_a").alias("large")
+    )
     several = seen.groupBy("signature", "band").count().where("count > 1").drop("count")
     seen = materialize(seen.join(several, ["signature", "band"]))
     one, two = seen.alias("x"), seen.alias("y")
     same = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.band") == F.col("y.band"))
-    met = one.join(two, same & (F.col("x.component") < F.col("y.component")) & (F.col("x.sure") | F.col("y.sure")))
+    met = one.join(two, same & (F.col("x.component") < F.col("y.component")) & (F.col("x.sure") | F.col("y.sure"))
+                   & (4 * F.col("x.large") >= 3 * F.col("y.small")) & (4 * F.col("y.large") >= 3 * F.col("x.small")))
     met = met.groupBy("x.band", F.col("x.component").alias("c"), F.col("y.component").alias("d")).agg(
-        F.count("*").alias("agreed"), F.greatest(F.min("x.least"), F.min("y.least")).alias("least")
+        F.count("*").alias("agreed"),
+        needed(F.max("x.large") + F.max("y.large"), F.greatest(F.min("x.parts"), F.min("y.parts"))).alias("least"),
     )
-    met = materialize(met.where(F.col("agreed") >= F.col("least")).select("band", "c", "d"))
+    met = materialize(met.where((F.col("agreed") >= F.col("least")) | (F.col("band") == SINGLES)).select("band", "c", "d"))
     left = members.join(met.withColumnRenamed("c", "component"), ["band", "component"]).alias("x")
     right = members.alias("y")
     same = same & (F.col("x.d") == F.col("y.component"))
@@ -264,9 +270,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # A link that rests on common signatures alone needs a larger set with so many of them (``sure``) and a smaller
     # one with nearly as many. Such sets are linked through the first set of each signature.
-    single = F.col("band") == SINGLES
+    single, few = F.col("band") == SINGLES, F.col("parts") - F.col("common") < RARE
     many = counts.select(
-        "a", "band", (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3))).alias("some"),
+        "a", "band", (single | (few & (F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3)))).alias("some"),
         (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") * 2 / 7))).alias("sure"),
     )
     hidden = common.join(many.where("some").drop("some"), ["a", "band"])

@@ -32,6 +32,8 @@ GAPS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 TABLE = 1 << 18
 #: Similarities below this are read as no match; the others are cubed.
 WEAKEST = 0.45
+#: Below UNSURE a match may hide an inserted character; a reading above EXACT is the landmark itself.
+UNSURE, EXACT = 0.9, 0.98
 REMEMBERED = 800_000
 SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 JUNK = re.compile(r"[\W_]+")
@@ -87,7 +89,23 @@ class Landmarks:
         self.most = self.table.max(axis=1, initial=0.0)
 
     def matches(self, words: list[str]) -> dict[str, np.ndarray]:
-        """Similarity to every landmark, for the words that match any."""
+        """Similarity to every landmark, for the words that match any.
+
+        A word that comes near a landmark is also read with each character left
+        out, in case that one was inserted; such a reading counts a little less.
+        """
+        found = self.plain_matches(words)
+        unsure = [w for w, near in found.items() if 3 < len(w) < 40 and near.max() < UNSURE]
+        shorter = {w: {w[:i] + w[i + 1 :] for i in range(len(w))} for w in unsure}
+        near = self.plain_matches(list(set().union(*shorter.values())))
+        for w, readings in shorter.items():
+            for r in readings & near.keys():
+                exact = np.where(near[r] > EXACT, near[r] * 0.9, 0.0)
+                found[w] = np.maximum(found[w], exact)
+        return found
+
+    def plain_matches(self, words: list[str]) -> dict[str, np.ndarray]:
+        """Similarity to every landmark of the words as they stand."""
         found = {}
         for block in by_length(words):
             hashed, weights = triples(block)

@@ -12,7 +12,7 @@ from studypay.functions.parsing import (
     utc_date,
     week_monday,
 )
-from studypay.functions.money import coerce_rate, fill_default, salary_midpoint, to_usd
+from studypay.functions.money import coerce_rate, salary_midpoint, to_usd
 from studypay.functions.urls import encode_uri_component, raw_file_name, search_url
 
 __all__ = [
@@ -21,7 +21,6 @@ __all__ = [
     "coerce_rate",
     "date_key",
     "encode_uri_component",
-    "fill_default",
     "is_iso_datetime_text",
     "iso_date",
     "missing_token",

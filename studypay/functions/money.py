@@ -37,8 +37,3 @@ def salary_midpoint(lo: Column | str, hi: Column | str) -> Column:
         .otherwise(F.coalesce(F.try_add(lo, hi), F.lit(0).cast("long")).cast("long") / F.lit(2))
         .cast("long")
     )
-
-
-def fill_default(c: Column | str, value) -> Column:
-    """Replace any null with a constant."""
-    return F.coalesce(_col(c), F.lit(value))

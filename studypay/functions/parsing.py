@@ -15,13 +15,13 @@ MISSING_TOKENS = ("NA", "NaN", "n/a")
 #: A plain decimal: optional sign, digits with an optional point (or a leading
 #: point), optional exponent. Decimal commas, ``inf`` and type suffixes such
 #: as ``1.5d`` are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: ISO-8601 calendar date, or date-time with seconds, an optional fraction
 #: and an optional ``Z`` or ``+hh:mm`` offset.
 ISO_DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$"
+    r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
 
 

@@ -2,16 +2,12 @@
 
 from studypay.operators.ranking import BUCKET, HOT, assign_keys, dense_rank_within, range_buckets, running_count
 from studypay.operators.relational import (
-    drop_unresolved,
     ensure_columns,
     first_non_null_seen,
     first_per_key,
     first_seen,
     null_safe_join,
-    project_rename,
     shuffle_order,
-    union_batches,
-    with_constants,
 )
 
 __all__ = [
@@ -20,15 +16,11 @@ __all__ = [
     "range_buckets",
     "assign_keys",
     "dense_rank_within",
-    "drop_unresolved",
     "ensure_columns",
     "first_non_null_seen",
     "first_per_key",
     "first_seen",
     "null_safe_join",
-    "project_rename",
     "running_count",
     "shuffle_order",
-    "union_batches",
-    "with_constants",
 ]

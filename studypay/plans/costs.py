@@ -13,18 +13,16 @@ from studypay.sources.tables import Tables
 TEXT_COLUMNS = tuple(TEXT_WIDTHS)
 
 
-def typed_costs(cost_rows: DataFrame, order: str = "line_no", cut_text: bool = False) -> DataFrame:
+def typed_costs(cost_rows: DataFrame, order: str = "line_no") -> DataFrame:
     """Cost rows with empty text as null and the seven numbers parsed.
 
-    Text keeps its case, padding and accents; with ``cut_text`` it is also cut
-    to its staging width. Numbers are trimmed text read as decimals, and any
+    Text keeps its case, padding, accents and length. Numbers are trimmed text read as decimals, and any
     other text (``NA``, ``NaN``, ``n/a``, decimal commas) is null. The raw
     rate text is kept as ``rate_text``.
     """
     cols = [F.col(order)]
     for c in TEXT_COLUMNS:
-        v = F.substring(F.col(c), 1, TEXT_WIDTHS[c]) if cut_text else F.col(c)
-        cols.append(null_if_empty(v).alias(c))
+        cols.append(null_if_empty(c).alias(c))
     for c in NUMERIC_COLUMNS:
         src = F.col(c)
         cols.append((src if _is_double(cost_rows, c) else parse_decimal(src)).alias(c))

@@ -5,34 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studypay.operators.components import connected_components
 from studypay.sources.tables import Tables
 from studypay.session import materialize
 
 
-def location_overlap_groups(postings: DataFrame, max_rounds: int = 100) -> DataFrame:
+def location_overlap_groups(postings: DataFrame) -> DataFrame:
     """Group locations that share any posting id, following links transitively.
 
-    The graph is kept bipartite (posting id - location) instead of listing
-    every pair of locations of an id. Each round gives every id the smallest
-    label among its locations and every location the smallest label among its
-    ids, until no label changes. Labels are the (country_name, city_name)
-    structs, which order in binary text order with null first. Every round's
-    labels are checkpointed, which cuts the lineage.
+    Each posting id links its locations to the smallest of them, so the number
+    of links grows with the sightings and not with pairs of locations. Chains of
+    any length end up in one group. Locations are (country_name, city_name)
+    structs, which order in binary text order with null first.
     Columns: country_name, city_name, group_country, group_city, group_size.
     """
-    edges = materialize(
-        postings.where(F.col("job_id").isNotNull())
-        .select("job_id", F.struct("country_name", "city_name").alias("loc"))
-        .distinct()
-    )
-    labels = materialize(edges.select("loc").distinct().withColumn("label", F.col("loc")))
-    for _ in range(max_rounds):
-        by_id = edges.join(labels, "loc").groupBy("job_id").agg(F.min("label").alias("label"))
-        new = materialize(edges.join(by_id, "job_id").groupBy("loc").agg(F.min("label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "loc").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    seen = materialize(postings.select("job_id", F.struct("country_name", "city_name").alias("loc")).distinct())
+    known = seen.where(F.col("job_id").isNotNull())
+    hubs = known.groupBy("job_id").agg(F.min("loc").alias("hub"))
+    groups = connected_components(known.join(hubs, "job_id"), "hub", "loc")
+    labels = known.select("loc").distinct().join(groups, F.col("loc") == F.col("node"), "left")
+    labels = materialize(labels.select("loc", F.coalesce("component", "loc").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     out = labels.join(sizes, "label")
     return out.select(

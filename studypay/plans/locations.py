@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from studypay.functions import null_if_empty, raw_file_name, search_url
 from studypay.lookups import country_currency
 from studypay.operators import assign_keys, first_seen, shuffle_order
-from studypay.schemas import TEXT_WIDTHS
 from studypay.sources.tables import Tables
 
 #: Service root used when a job is not given one.
@@ -53,13 +52,9 @@ def shuffle_locations_job(spark: SparkSession, root: str, seed: int = 42) -> Dat
 
 
 def ingestion_targets(cost_rows: DataFrame, country_map: DataFrame) -> DataFrame:
-    """Distinct (City, CountryCode) for known cities of supported countries.
-
-    The city is taken as staged (cut to its width), padding included.
-    """
+    """Distinct (City, CountryCode) for known cities of supported countries; the city is kept as written."""
     cm = country_map.select(F.col("country_name").alias("_name"), F.col("country_code").alias("CountryCode"))
-    city = F.substring(F.col("City"), 1, TEXT_WIDTHS["City"])
-    rows = cost_rows.select("Country", city.alias("City")).where(F.col("City").isNotNull() & (F.col("City") != ""))
+    rows = cost_rows.select("Country", "City").where(F.col("City").isNotNull() & (F.col("City") != ""))
     return rows.join(cm, rows["Country"] == cm["_name"], "inner").select("City", "CountryCode").distinct()
 
 
@@ -95,9 +90,9 @@ SEARCH_LOCATIONS_SQL = """SELECT row_number() OVER (ORDER BY min(c.line_no)) AS
 FROM cost_rows c JOIN country_map m ON c.Country = m.country_name
 GROUP BY c.Country, NULLIF(c.City, ''), m.country_code"""
 
-INGESTION_TARGETS_SQL = """SELECT DISTINCT substr(c.City, 1, 100) AS City, m.country_code AS CountryCode
+INGESTION_TARGETS_SQL = """SELECT DISTINCT c.City, m.country_code AS CountryCode
 FROM cost_rows c JOIN country_map m ON c.Country = m.country_name
-WHERE c.City IS NOT NULL AND substr(c.City, 1, 100) <> ''"""
+WHERE c.City IS NOT NULL AND c.City <> ''"""
 
 COUNTRY_CURRENCY_SQL = """SELECT country_code, country_name, coalesce(currency, 'USD') AS currency,
        currency IS NOT NULL AS has_own_currency FROM country_map"""

@@ -4,6 +4,7 @@ history, company-dimension upserts, weekly fact appends, new and gone ids."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,26 +112,46 @@ def _snapshots(spark: SparkSession, target: str) -> list[tuple[int, dt.date, str
     return sorted(out)
 
 
+def _week_parts(spark: SparkSession, target: str) -> dict[dt.date, str]:
+    """The latest stored sightings summary of each merged week, ``w=<monday>_n=<seq>``."""
+    return {dt.date.fromisoformat(name[2:12]): f"{target}/{name}" for name in list_committed(spark, target, "w=")}
+
+
+def _content(state: DataFrame) -> tuple:
+    """Values that tell two summaries apart: row count, sightings and a hash of all rows."""
+    row = state.agg(F.count("*"), F.sum("n_sightings"), F.bit_xor(F.xxhash64(*STATE_COLUMNS))).first()
+    return tuple(row)
+
+
 def merge_week_into(postings: DataFrame, target: str, week: dt.date) -> bool:
     """Merge one fetch week into the current-postings table at ``target``.
 
-    The table is a series of committed snapshots ``v=<seq>_week=<monday>``,
-    each the state after merging that week into the previous one. A week
-    that already has a snapshot is skipped, so merging it again changes
-    nothing; a write cut short leaves no ``_SUCCESS`` marker and is redone.
-    Finding the snapshots lists folders and runs no Spark job. Returns True
-    when the week was merged.
+    Each week's sightings are stored as one row per id (``w=...``), and the table
+    is a series of committed snapshots ``v=<seq>_week=<monday>``. A new week is
+    merged into the last snapshot. A week that was merged before is compared
+    with what was stored for it: without a change nothing is written, and with
+    late rows its summary is replaced and the table rebuilt from all summaries.
+    A write cut short leaves no ``_SUCCESS`` marker and is redone. Returns True
+    when the table changed.
     """
     spark = postings.sparkSession
-    done = _snapshots(spark, target)
-    if any(w == week for _, w, _ in done):
-        return False
     rows = postings.where(in_week("fetched_at", week))
-    if not done:
-        snapshot, seq = _week_state(rows), 0
+    done, parts = _snapshots(spark, target), _week_parts(spark, target)
+    merged = any(w == week for _, w, _ in done)
+    if merged and week in parts and _content(_week_state(rows)) == _content(spark.read.parquet(parts[week])):
+        return False
+    number = int(parts[week].rpartition("_n=")[2]) + 1 if week in parts else 0
+    _week_state(rows).write.mode("overwrite").parquet(f"{target}/w={week.isoformat()}_n={number:06d}")
+    seq = done[-1][0] + 1 if done else 0
+    if done and not merged:
+        snapshot = merge_state(spark.read.parquet(done[-1][2]), rows)
     else:
-        snapshot, seq = merge_state(spark.read.parquet(done[-1][2]), rows), done[-1][0] + 1
-    snapshot.write.mode("overwrite").parquet(f"{target}/v={seq:06d}_week={week.isoformat()}")
+        stored = reduce(DataFrame.union, map(spark.read.parquet, _week_parts(spark, target).values()))
+        latest = F.max_by(F.struct(*_STATE_VALUES), F.struct("fetched_at", "src_ord")).alias("_l")
+        snapshot = stored.groupBy("job_id").agg(
+            latest, F.min("first_seen").alias("first_seen"), F.sum("n_sightings").alias("n_sightings")
+        ).select("job_id", *[F.col(f"_l.{c}").alias(c) for c in _STATE_VALUES], "first_seen", "n_sightings")
+    snapshot.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{target}/v={seq:06d}_week={week.isoformat()}")
     return True
 
 

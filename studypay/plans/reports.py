@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studypay.functions import iso_date, utc_date, week_monday
+from studypay.functions.parsing import parse_decimal
 from studypay.operators import dense_rank_within
 from studypay.plans.costs import typed_costs
 from studypay.plans.costs import country_rates
@@ -217,10 +218,13 @@ def weekly_postings_by_country_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_companies_by_country(postings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Rows and approximate distinct employer names per country."""
+    """Rows and approximate distinct employer names per country.
+
+    The sketch skips empty text, so every name gets a leading character.
+    """
     return postings.groupBy("country_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("company", lg_k)).alias("approx_companies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "company"), lg_k)).alias("approx_companies"),
     )
 
 
@@ -234,7 +238,7 @@ def distinct_jobs_weekly_approx(postings: DataFrame, lg_k: int = HLL_LG_K) -> Da
     p = postings.select("country_name", week_monday("fetched_at").alias("week"), "job_id")
     return p.groupBy("country_name", "week").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)).alias("approx_jobs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "job_id"), lg_k)).alias("approx_jobs"),
     )
 
 
@@ -303,7 +307,7 @@ def posting_age_by_city_job(spark: SparkSession, root: str) -> DataFrame:
 
 def education_cost_rollup(cost_rows: DataFrame) -> DataFrame:
     """Cost totals per city, per country and overall, in one grouping-sets pass."""
-    c = typed_costs(cost_rows, cut_text=True)
+    c = typed_costs(cost_rows)
     agg = c.rollup("Country", "City").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -326,7 +330,7 @@ def program_tuition_rank(cost_rows: DataFrame) -> DataFrame:
     Only distinct (country, tuition) pairs are ranked, spread over range
     buckets, so a country holding most rows is still ranked by many tasks.
     """
-    c = typed_costs(cost_rows).select("line_no", "Country", "Tuition_USD")
+    c = cost_rows.select("line_no", "Country", parse_decimal("Tuition_USD").alias("Tuition_USD"))
     c = c.where(F.col("Tuition_USD").isNotNull() & F.col("Country").isNotNull())
     ranked = dense_rank_within(c, ["Country"], "Tuition_USD", "rank_in_country")
     top = c.groupBy(F.col("Country").alias("_c")).agg(F.max("Tuition_USD").alias("_max"))
@@ -423,7 +427,7 @@ FROM (SELECT country_name, city_name,
       FROM postings) WHERE age IS NOT NULL GROUP BY ALL"""
 
 EDUCATION_COST_ROLLUP_SQL = f"""WITH c AS (
-  SELECT NULLIF(substr(Country, 1, 100), '') AS Country, NULLIF(substr(City, 1, 100), '') AS City,
+  SELECT NULLIF(Country, '') AS Country, NULLIF(City, '') AS City,
          {SQL_DECIMAL.format(c='Tuition_USD')} AS t, {SQL_DECIMAL.format(c='Rent_USD')} AS r FROM cost_rows)
 SELECT CASE grouping(Country, City) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END AS level,
        Country, City, count(*) AS n_rows, avg(t) AS avg_tuition, avg(r) AS avg_rent, max(t) AS max_tuition

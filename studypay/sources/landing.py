@@ -17,7 +17,7 @@ def _write_files(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        fs, base = (pafs.LocalFileSystem(), root[7:]) if root.startswith("file://") else pafs.FileSystem.from_uri(root)
         fs.create_dir(base, recursive=True)
         for batch in batches:
             for name, body in zip(batch["file_name"], batch["body"]):
@@ -26,19 +26,28 @@ def _write_files(root: str):
                 # retried task replaces the file whole, never half-written.
                 tmp = f"{base.rstrip('/')}/.{uuid.uuid4().hex}.tmp"
                 with fs.open_output_stream(tmp) as out:
-                    out.write(body.encode("utf-8"))
+                    out.write((body or "").encode("utf-8"))
                 fs.move(tmp, final)
             yield batch
 
     return write
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark itself would use for it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    full = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
 def land_documents(docs: DataFrame, root: str, subfolder: str | None = None) -> DataFrame:
     """Write each row's ``body`` byte for byte to ``<root>/<file_name>``.
 
     ``docs`` has one row per file name (columns of ``LANDED_SCHEMA``). Rows
     are spread over tasks by file name, so each file is written by exactly
-    one task; an existing file of the same name is overwritten. The returned
+    one task; an existing file of the same name is overwritten. A null body
+    gives an empty file. ``root`` is read as Spark reads paths. The returned
     rows are checkpointed, so the files are written once per call.
 
     With ``subfolder`` (for example the run's week) files land in
@@ -48,7 +57,7 @@ def land_documents(docs: DataFrame, root: str, subfolder: str | None = None) ->
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = docs.repartition(parts, "file_name")
     folder = f"{root.rstrip('/')}/{subfolder}" if subfolder else root
-    return materialize(spread.mapInPandas(_write_files(folder), LANDED_SCHEMA))
+    return materialize(spread.mapInPandas(_write_files(qualified(docs.sparkSession, folder)), LANDED_SCHEMA))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -65,12 +74,24 @@ def landed_file_name():
     return F.try_url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table folder exists and holds data."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path is an existing folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a folder holds committed Parquet files; one left by a write that was cut short does not count."""
+    if not is_folder(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().toString()
+        if name.endswith(".parquet") and "/_temporary/" not in name and "/.spark-staging" not in name:
+            return True
+    return False
 
 
 __all__ = ["LANDED_SCHEMA", "land_documents", "read_landed", "table_exists"]

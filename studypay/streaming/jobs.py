@@ -13,7 +13,7 @@ from studypay.plans.costs import country_rates
 from studypay.plans.pages import flatten_results
 from studypay.plans.staging import raw_documents
 from studypay.plans.warehouse import with_usd_salaries
-from studypay.sources.landing import table_exists
+from studypay.sources.landing import is_folder, table_exists
 from studypay.sources.tables import Tables
 from studypay.session import materialize
 
@@ -43,8 +43,11 @@ def read_stream(
     Subfolders are searched too (landing zones are usually nested by date),
     and folder names are not read as partition columns. The schema is taken
     from the files already there; files that land later are picked up by the
-    next trigger.
+    next trigger. Where ``pattern`` names a table stored as a folder of part
+    files, its parts are streamed.
     """
+    if "*" not in pattern and is_folder(spark, f"{folder}/{pattern}"):
+        folder, pattern = f"{folder}/{pattern}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
     if max_files_per_trigger:
@@ -290,4 +293,6 @@ def ingest_landed_files(spark: SparkSession, landing: str, paths: StreamPaths, m
         F.current_timestamp().alias("LoadDate"),
     )
     _run(stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
+    if not table_exists(spark, staging):
+        return spark.createDataFrame([], "StagingId bigint, RawJsonData string, SourceFileName string, LoadDate timestamp")
     return spark.read.parquet(staging).drop(_BATCH)

@@ -2,8 +2,8 @@
 
 A plain ``row_number()`` over an unpartitioned window moves every row to one
 partition, and a window partitioned by a hot key moves that key's rows to one
-task. Here the ordered values of each group are cut into equal-width range
-buckets: rows are numbered inside their bucket (a window over
+task. Here the ordered values are cut into ranges (of equal row counts for a
+whole table, of equal width inside a hot group): rows are numbered inside their bucket (a window over
 ``group + bucket``), bucket totals are summed in order (a window over at most
 a few thousand bucket rows per group), and the two are added. The result is
 exactly what the single ordered window would give.
@@ -11,8 +11,11 @@ exactly what the single ordered window would give.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,31 +83,36 @@ def range_buckets(
 
     Groups of ``by`` (the whole table without ``by``, keyed by a constant
     column) with more than ``rows_per_bucket`` rows are hot: they are cut into
-    ``ceil(rows / rows_per_bucket)`` equal-width ranges of ``order``, at most
-    ``buckets`` (default: the session's shuffle partitions). Other groups get
-    bucket 0. Null orders sort first (their own leading bucket), NaN last.
+    ``ceil(rows / rows_per_bucket)`` ranges of ``order``, at most ``buckets``
+    where that is given. A whole table's range ends are its quantiles, read once
+    and then fixed, so clustered orders still give even ranges; a hot group's
+    ranges have equal width. Other groups get bucket 0. Null orders sort first (their own leading bucket), NaN last.
     Also adds the numeric order column used for sorting inside a bucket.
     """
-    spark = df.sparkSession
     by = list(by)
-    max_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     single = not by
     extra = [_numeric_order(df, order).alias(_O)]
     if single:
         extra.append(F.lit(0).alias(_K))
         by = [_K]
     data = df.select("*", *extra)
-    finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
-    n = F.count(F.lit(1))
-    nb_expr = F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket))))
     data_cols = data.columns
     if single:
-        # One group: its statistics are scalar subqueries, evaluated once.
-        stats = data.agg(F.min(finite).alias(_LO), F.max(finite).alias(_HI), nb_expr.alias(_NB))
-        lo, hi, nb = (stats.select(c).scalar() for c in (_LO, _HI, _NB))
-        hot_flag = nb > 1
-        bucket = F.when(hot_flag, _bucket_expr(lo, hi, nb)).otherwise(F.lit(0).cast("long")).alias(_B)
-        return data.select(*data_cols, bucket, hot_flag.alias(HOT))
+        ranges = min(-(-data.count() // rows_per_bucket), buckets or sys.maxsize)
+        if ranges <= 1:
+            return data.select(*data_cols, F.lit(0).cast("long").alias(_B), F.lit(False).alias(HOT))
+        shares = [i / ranges for i in range(1, ranges)]
+        ends = sorted({e for e in data.approxQuantile(_O, shares, 0.1 / ranges) if math.isfinite(e)})
+        splits = [-math.inf, *ends, math.inf]
+        cut = Bucketizer(splits=splits, inputCol=_O, outputCol=_B, handleInvalid="keep").transform(data)
+        # Nulls sort first, so they get their own leading bucket; NaN sorts last and has the last one.
+        bucket = F.when(F.col(_O).isNull(), F.lit(-1)).otherwise(F.col(_B)).cast("long")
+        return cut.select(*data_cols, bucket.alias(_B), F.lit(True).alias(HOT))
+    finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
+    n = F.count(F.lit(1))
+    nb_expr = F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))
+    if buckets:
+        nb_expr = F.least(F.lit(buckets), nb_expr)
     stats = data.groupBy(*by).agg(F.min(finite).alias(_LO), F.max(finite).alias(_HI), nb_expr.alias(_NB))
     hot = stats.where(F.col(_NB) > 1).select(*[F.col(c).alias(f"__s_{c}") for c in by], _LO, _HI, _NB)
     bucket = F.when(F.col(_NB).isNotNull(), _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB))).otherwise(
@@ -136,12 +144,10 @@ def running_count(
     Groups of at most ``rows_per_bucket`` rows are numbered by one ordinary
     window, so they cost a single shuffle. A larger (hot) group - or the
     whole table when there is no ``by`` - is cut into
-    ``ceil(rows / rows_per_bucket)`` equal-width ranges of ``order``, at most
-    ``buckets`` (default: the session's shuffle partitions); each range is
-    numbered by its own task and the ranges' running totals are added. Only
-    per-group statistics and per-range totals are joined back, never rows,
-    and the range ends come from an aggregate in the same plan, so the plan
-    is deterministic under recomputation.
+    ranges of ``order`` (see :func:`range_buckets`); each range is numbered by
+    its own task and the ranges' running totals are added. Only per-group
+    statistics and per-range totals are joined back, never rows, and every part
+    of the plan uses the same range ends, also when it is computed again.
     """
     by = list(by)
     cols = df.columns
@@ -167,7 +173,7 @@ def running_count(
         F.coalesce(F.sum(_TOT).over(before), F.lit(0).cast("long")).alias(_OFF),
     )
     if single:
-        # At most ``buckets`` rows.
+        # One row per ``rows_per_bucket`` rows of the table at most.
         offsets = F.broadcast(offsets)
 
     joined = local.join(offsets, on=_pairs_on(part, "__o_"), how="left")

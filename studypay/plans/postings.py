@@ -309,47 +309,26 @@ def append_weekly_job_facts_job(
 # -------------------------------------------------------------- new and gone
 
 
-def _zero(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
-
 def weekly_new_and_gone(postings: DataFrame) -> DataFrame:
     """Per location and week: ids seen, ids new since the week before, ids gone.
 
-    Works on distinct (location, week, id) triples. Ids kept from one week to
-    the next are found with an equi-join on (location, week, id), which
-    spreads a hot location over many tasks.
+    Every sighting counts for its own week and, as one of the week before, for
+    the next. Grouping by (location, week, id) first spreads a hot location over
+    many tasks, so postings are read once (and once more for the last week).
     """
     loc = ["country_name", "city_name"]
-    seen = postings.where(F.col("job_id").isNotNull()).select(*loc, week_monday("fetched_at").alias("week"), "job_id").distinct()
-    last_week = postings.agg(F.max(week_monday("fetched_at"))).scalar()
-    shifted = seen.select(
-        *[F.col(c).alias(f"n_{c}") for c in loc], F.date_add("week", 7).alias("n_week"), F.col("job_id").alias("n_job")
+    week = week_monday("fetched_at")
+    last_week = postings.agg(F.max(week)).scalar()
+    own = F.struct(week.alias("week"), F.lit(1).alias("now"), F.lit(0).alias("before"))
+    following = F.struct(F.date_add(week, 7).alias("week"), F.lit(0).alias("now"), F.lit(1).alias("before"))
+    seen = postings.where(F.col("job_id").isNotNull()).select(*loc, "job_id", F.inline(F.array(own, following)))
+    ids = seen.groupBy(*loc, "week", "job_id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    counts = ids.groupBy(*loc, "week").agg(
+        F.sum("now").alias("n_seen"),
+        F.sum(F.greatest(F.col("now") - F.col("before"), F.lit(0))).alias("n_new"),
+        F.sum(F.greatest(F.col("before") - F.col("now"), F.lit(0))).alias("n_gone"),
     )
-    cond = (
-        F.col("country_name").eqNullSafe(F.col("n_country_name"))
-        & F.col("city_name").eqNullSafe(F.col("n_city_name"))
-        & (F.col("week") == F.col("n_week"))
-        & (F.col("job_id") == F.col("n_job"))
-    )
-    kept = seen.join(shifted, cond, "left_semi").groupBy(*loc, "week").agg(F.count(F.lit(1)).alias("n_kept"))
-    counts = seen.groupBy(*loc, "week").agg(F.count(F.lit(1)).alias("n_seen"))
-    prev = counts.select(*[F.col(c) for c in loc], F.date_add("week", 7).alias("week"), F.col("n_seen").alias("n_prev"))
-    keys = counts.select(*loc, "week").unionByName(prev.select(*loc, "week")).distinct()
-    keys = keys.where(F.col("week") <= last_week)
-
-    def attach(left: DataFrame, right: DataFrame, value: str) -> DataFrame:
-        r = right.select(*[F.col(c).alias(f"r_{c}") for c in loc], F.col("week").alias("r_week"), value)
-        on = F.col("country_name").eqNullSafe(F.col("r_country_name")) & F.col("city_name").eqNullSafe(F.col("r_city_name")) & (
-            F.col("week") == F.col("r_week")
-        )
-        return left.join(r, on, "left").drop("r_country_name", "r_city_name", "r_week")
-
-    out = attach(attach(attach(keys, counts, "n_seen"), prev, "n_prev"), kept, "n_kept")
-    z = _zero
-    return out.select(
-        *loc, "week", z("n_seen").alias("n_seen"), (z("n_seen") - z("n_kept")).alias("n_new"), (z("n_prev") - z("n_kept")).alias("n_gone")
-    ).where((F.col("n_seen") > 0) | (F.col("n_gone") > 0))
+    return counts.where((F.col("week") <= last_week) & ((F.col("n_seen") > 0) | (F.col("n_gone") > 0)))
 
 
 def weekly_new_and_gone_job(spark: SparkSession, root: str) -> DataFrame:

@@ -97,6 +97,17 @@ def city_coordinates(postings: DataFrame, by_country: bool = False) -> DataFrame
     )
 
 
+def territory_keys(costs: DataFrame) -> DataFrame:
+    """Key of each (Country, City, cost index) of the typed cost rows."""
+    return assign_keys(first_seen(costs, ["Country", "City", "Living_Cost_Index"], "line_no"), "TeritoryID", "first_ord")
+
+
+def currency_keys(costs: DataFrame) -> DataFrame:
+    """Key of each distinct parsed rate (``Money``) of the typed cost rows."""
+    keyed = assign_keys(first_seen(costs, ["Exchange_Rate"], "line_no"), "CurrencyID", "first_ord")
+    return keyed.select("CurrencyID", F.col("Exchange_Rate").alias("Money"))
+
+
 def dim_territory(
     costs: DataFrame, postings: DataFrame, coords_by_country: bool = False, coords: DataFrame | None = None
 ) -> DataFrame:
@@ -105,8 +116,7 @@ def dim_territory(
     ``coords`` may carry precomputed city coordinates (see
     :func:`posting_members`); otherwise they are computed from ``postings``.
     """
-    members = first_seen(costs, ["Country", "City", "Living_Cost_Index"], "line_no")
-    keyed = assign_keys(members, "TeritoryID", "first_ord")
+    keyed = territory_keys(costs)
     if coords is None:
         coords = city_coordinates(postings, by_country=coords_by_country)
     if coords_by_country:
@@ -182,21 +192,13 @@ def dim_currency(costs: DataFrame, salaried: DataFrame) -> DataFrame:
     ``salaried`` is postings with ``rate`` (see :func:`with_usd_salaries`).
     A rate no posting used, and the null rate, are labelled USD.
     """
-    members = first_seen(costs, ["Exchange_Rate"], "line_no")
-    keyed = assign_keys(members, "CurrencyID", "first_ord")
-    # The first posting per rate in two hash steps instead of a sort-based
-    # min_by: the lowest src_ord per rate (one long per rate), then that row's
-    # currency. There is one rate per country, so the first table is bounded
-    # by the number of countries and is broadcast.
-    firsts = salaried.groupBy(F.col("rate").alias("_r")).agg(F.min("src_ord").alias("_first"))
-    on = (F.col("rate") == F.col("_r")) & (F.col("src_ord") == F.col("_first"))
-    labels = salaried.join(F.broadcast(firsts), on, "left_semi").select("rate", "salary_currency")
-    joined = keyed.join(labels, keyed["Exchange_Rate"] == labels["rate"], "left")
-    return joined.select(
-        "CurrencyID",
-        F.col("Exchange_Rate").alias("Money"),
-        F.coalesce(F.col("salary_currency"), F.lit("USD")).alias("CurrencyCode"),
-    )
+    # One read of the postings: the first posting per (rate, currency), then the first of these per rate.
+    firsts = salaried.groupBy("rate", "salary_currency").agg(F.min("src_ord").alias("_first"))
+    earliest = F.min_by("salary_currency", F.struct("_first", "salary_currency"))
+    labels = firsts.where("_first is not null").groupBy("rate").agg(earliest.alias("CurrencyCode"))
+    keyed = currency_keys(costs)
+    joined = keyed.join(labels, keyed["Money"] == labels["rate"], "left")
+    return joined.select("CurrencyID", "Money", F.coalesce("CurrencyCode", F.lit("USD")).alias("CurrencyCode"))
 
 
 # Grouping ids of the sets in :func:`posting_members` (bit set = column not grouped),
@@ -486,13 +488,14 @@ def dim_currency_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_education_cost_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: every cost row with its programme, territory and currency keys."""
-    p = _parts(spark, root)
+    # The fact needs only the keys of its dimensions, and those come from cost rows alone.
+    costs = typed_costs(Tables(spark, root).cost_rows)
     t, m, c = run_concurrently([
-        lambda: materialize(dim_territory(p.costs, p.postings)),
-        lambda: materialize(dim_major(p.costs)),
-        lambda: materialize(dim_currency(p.costs, p.salaried)),
+        lambda: materialize(territory_keys(costs)),
+        lambda: materialize(dim_major(costs)),
+        lambda: materialize(currency_keys(costs)),
     ])
-    return fact_education_cost(p.costs, t, m, c)
+    return fact_education_cost(costs, t, m, c)
 
 
 def fact_job_postings_job(spark: SparkSession, root: str, one_territory: bool = False) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +34,11 @@ def read_csv_inferred(
         .option("escape", '"')
         .option("inferSchema", False)
         .csv(path)
-        .select("*", F.col("_metadata.file_block_start").alias("_blk"), F.monotonically_increasing_id().alias("_mono"))
+        .select("*", F.monotonically_increasing_id().alias("_mono"))
     )
-    data_cols = [c for c in raw.columns if c not in ("_blk", "_mono")]
+    data_cols = [c for c in raw.columns if c != "_mono"]
     cleaned = raw.select(
-        *[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in data_cols], "_blk", "_mono"
+        *[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in data_cols], "_mono"
     )
     # Decide each column's type from all its values: one aggregate, twelve flags.
     others = [c for c in data_cols if c not in numeric_columns]
@@ -51,8 +54,9 @@ def read_csv_inferred(
             return parse_decimal(c).alias(c)
         return (F.trim(F.col(c)).cast("double") if flags[c] else F.col(c)).alias(c)
 
-    typed = cleaned.select(*[typed_col(c) for c in data_cols], "_blk", "_mono")
-    ordered = assign_keys(typed, "src_ord", "_blk", tiebreak=["_mono"]).drop("_blk", "_mono")
+    typed = cleaned.select(*[typed_col(c) for c in data_cols], "_mono")
+    # Read positions are evenly spread, so lines are numbered in even ranges.
+    ordered = assign_keys(typed, "src_ord", "_mono").drop("_mono")
     with_fees = ensure_columns(ordered, {c: 0.0 for c in fee_columns})
     front = ["src_ord"] + [c for c in COST_COLUMNS if c in with_fees.columns]
     return with_fees.select(*front, *[c for c in with_fees.columns if c not in front])
@@ -63,18 +67,29 @@ def read_csv_declared(spark: SparkSession, root: str, columns=COST_COLUMNS) -> D
 
     Quotes are ``"`` with backslash escapes, folders are searched recursively
     and folder names are not partition columns. Columns are bound by header
-    name; empty text comes back null. Every file's header is checked against
-    the first one, so a file with other columns fails loudly instead of being
-    read by position.
+    name, in whatever order a file has them; files with the same header are
+    read together. Empty text comes back null, empty files give no rows, and a
+    file without one of the columns raises.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", "\\")
-        .option("recursiveFileLookup", True)
-        .option("inferSchema", False)
-        .csv(root)
+    lines = spark.read.option("recursiveFileLookup", True).text(root).select(
+        F.col("_metadata.file_path").alias("path"), "value",
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
     )
-    return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
+    headers = lines.where(F.trim("value") != "").groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect()
+
+    def read(paths: list[str]) -> DataFrame:
+        raw = (
+            spark.read.option("header", True)
+            .option("enforceSchema", False)
+            .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", "\\")
+            .option("inferSchema", False)
+            .csv([unquote(path) for path in paths])
+        )
+        return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
+
+    if not groups:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+    return reduce(DataFrame.union, [read(g["paths"]) for g in groups])

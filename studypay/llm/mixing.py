@@ -28,6 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 BINS = 1 << 12
 STEPS_PER_JOB, MAX_JOBS, TOLERANCE = 4, 25, 1e-7
+#: Tables with one row per source are sent to all tasks up to this many sources, so that documents stay where they are.
+FEW_SOURCES = 100_000
 
 
 def number_in_order(df: DataFrame, order, name: str) -> DataFrame:
@@ -111,11 +113,12 @@ def tilts(cells: DataFrame, sources: DataFrame, most_copies: int) -> DataFrame:
     return state.select("sid", F.round("tilt", 9).alias("tilt"))
 
 
-def thresholds(rated: DataFrame) -> DataFrame:
+def thresholds(rated: DataFrame, near=lambda table: table) -> DataFrame:
     """Per source, the place in hash order up to which documents get one more copy.
 
     Two histograms of at most ``BINS`` bins each find the place: the bin where
-    the running total passes the target, then the bins inside it.
+    the running total passes the target, then the bins inside it. ``near`` is
+    applied to the per-source table that documents are joined with.
     """
     running = Window.partitionBy("sid").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
 
@@ -133,7 +136,7 @@ def thresholds(rated: DataFrame) -> DataFrame:
             (F.coalesce(F.col("bin"), F.lit(-1)) + 1).alias("coarse"),
         )
     )
-    inside = rated.join(first, "sid").where(F.shiftright("place", 12) == F.col("coarse"))
+    inside = rated.join(near(first), "sid").where(F.shiftright("place", 12) == F.col("coarse"))
     fine = inside.groupBy("sid", F.col("place").alias("bin")).agg(F.sum("size").alias("words"), F.first("left").alias("left"))
     # Half a document past the target is as near as half a document short of it.
     fine = fine.withColumn("left", F.col("left") + F.col("words") / 2)
@@ -167,7 +170,9 @@ def plan_copies(
     numbered = materialize(cells.alias("a").join(sources.alias("b"), same).select("sid", "size", "n", x.alias("x")))
     solved = materialize(sources.join(tilts(numbered, sources, most_copies), "sid", "left"))
 
-    known = sized.alias("a").join(solved.alias("b"), same).drop(F.col("b.source"))
+    # A source may hold any share of the documents; beyond the bound, adaptive execution splits such a join.
+    near = F.broadcast if solved.count() <= FEW_SOURCES else lambda table: table
+    known = sized.alias("a").join(near(solved).alias("b"), same).drop(F.col("b.source"))
     rate = F.when(F.col("tilt").isNotNull(), most_copies / (1 + F.exp(-F.col("tilt") * x)))
     rate = F.coalesce(rate, F.when(F.col("target") > 0, F.lit(float(most_copies))).otherwise(F.lit(1.0)))
     span = BINS * BINS // 2
@@ -181,7 +186,7 @@ def plan_copies(
     )
     more = (F.col("place") < F.col("threshold")).cast("long")
     copies = F.least(F.col("whole") + more, F.lit(most_copies)).cast("int")
-    return rated.join(thresholds(rated), "sid").select(
+    return rated.join(near(thresholds(rated, near)), "sid").select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies")
     )
 

@@ -51,20 +51,24 @@ PAY_GROUPS: tuple[tuple[str, ...], ...] = (
 def fit_pay_model(train: DataFrame, label: str = "y", min_support: int = 30, accuracy: int = 10_000) -> list[DataFrame]:
     """Median label per feature group, for groups with at least ``min_support`` rows.
 
-    One aggregate per group level; medians come from the mergeable
-    ``percentile_approx`` sketch, so a hot group costs no more memory than a
-    small one. Returns one table per level of :data:`PAY_GROUPS`.
+    One grouping-sets aggregate reads the rows once for all levels; medians come
+    from the mergeable ``percentile_approx`` sketch, so a hot group costs no more
+    memory than a small one. Returns one table per level of :data:`PAY_GROUPS`.
     """
-    t = pay_features(train)
-    tables = []
-    for level, keys in enumerate(PAY_GROUPS):
-        agg = t.groupBy(*keys).agg(
-            F.percentile_approx(label, 0.5, accuracy).cast("double").alias(f"_m{level}"),
+    columns = PAY_GROUPS[0]
+    found = materialize(
+        pay_features(train).groupingSets([list(keys) for keys in PAY_GROUPS], *columns).agg(
+            F.grouping_id().alias("_level"),
+            F.percentile_approx(label, 0.5, accuracy).cast("double").alias("_m"),
             F.count(F.lit(1)).alias("_n"),
         )
-        if keys:
-            agg = agg.where(F.col("_n") >= min_support)
-        tables.append(materialize(agg.drop("_n")))
+    )
+    tables = []
+    for level, keys in enumerate(PAY_GROUPS):
+        # The grouping id has a bit for each column that a level leaves out, the first column's highest.
+        left_out = sum(1 << i for i, c in enumerate(reversed(columns)) if c not in keys)
+        enough = F.col("_n") >= min_support if keys else F.lit(True)
+        tables.append(found.where((F.col("_level") == left_out) & enough).select(*keys, F.col("_m").alias(f"_m{level}")))
     return tables
 
 

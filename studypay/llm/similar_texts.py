@@ -12,8 +12,11 @@ Signatures that many sets share (common passages, large groups of near copies)
 are put aside, and the filter allows for them. Only sets with few other
 signatures could be missed that way (those with many agree on one of them unless
 chance fails as rarely as for a hash); they are linked through one
-member of each common signature first, and what is still apart afterwards is
-compared pair by pair where enough signatures agree. So no cap drops a link.
+member of each common signature first. What is still apart afterwards is compared
+where enough signatures agree and parity sketches allow it: a sketch tells for each
+part of the hash domain whether a set holds an odd number of its shingles, so two
+sets differ in at least as many shingles as their sketches in bits. So no cap drops
+a link.
 
 Sets are known by a 64-bit hash of their content, so equal sets are one node
 from the start and exact copies are never compared. Every candidate is verified
@@ -45,6 +48,8 @@ RARE = 40
 ROWS = 500
 #: Bands above this hold single shingles instead of partitions.
 SINGLES = 64
+#: 64-bit words of a parity sketch.
+SKETCH = 8
 #: Partners that one task compares with one set.
 CHUNK = 256
 
@@ -57,6 +62,12 @@ def set_node(shingles: np.ndarray) -> int:
     return int(mix(np.array([both]))[0].astype(np.int64))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set, as signed 64-bit integers."""
+    odd = np.bincount((shingles % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2
+    return np.packbits(odd.astype(bool)).view("<i8")
+
+
 def signatures(shingles: np.ndarray):
     """(band, hashes) for each band that a set takes part in.
 
@@ -76,19 +87,23 @@ def signatures(shingles: np.ndarray):
 
 
 def set_nodes(docs: DataFrame) -> DataFrame:
-    """Every row's id with the size and the node of its shingle set (null where it has none)."""
+    """Every row's id with the size, the node and the parity sketch (``p0`` and on) of its shingle set.
+
+    The node is null where the set is empty.
+    """
+    sketch = [f"p{i}" for i in range(SKETCH)]
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                found = [(len(s), set_node(s) if len(s) else None) for s in shingle_sets(part.column("text"))]
-                sizes, nodes = zip(*found)
-                yield pa.RecordBatch.from_pydict(
-                    {"id": part.column("id"), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64())}
-                )
+                found = [(len(s), set_node(s) if len(s) else None, parities(s)) for s in shingle_sets(part.column("text"))]
+                sizes, nodes, odd = zip(*found)
+                columns = {"id": part.column("id"), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64())}
+                yield pa.RecordBatch.from_pydict(columns | dict(zip(sketch, map(pa.array, np.stack(odd, axis=1)), strict=True)))
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, size long, node long")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {kind}, size long, node long, " + ", ".join(f"{p} long" for p in sketch))
 
 
 def packed_signatures(docs: DataFrame, buckets: int) -> DataFrame:
@@ -224,18 +239,27 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets with common signatures that are still in different components and agree often enough."""
+    """Pairs of sets with common signatures that are still in different components and agree often enough.
+
+    Components meet first. For them, the sketches' bits that all members of one
+    have and all members of the other lack count as differences.
+    """
+    words = range(SKETCH)
+    surely = " + ".join(f"bit_count((x.all{i} & ~y.any{i}) | (y.all{i} & ~x.any{i}))" for i in words)
+    differ = " + ".join(f"bit_count(x.p{i} ^ y.p{i})" for i in words)
     label = F.coalesce("component", "a")
     members = members.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", label)
     seen = members.groupBy("signature", "band", "component").agg(
-        F.min("parts_a").alias("parts"), F.max("sure").alias("sure"), F.min("size_a").alias("small"), F.max("size_a").alias("large")
+        F.min("parts_a").alias("parts"), F.max("sure").alias("sure"), F.min("size_a").alias("small"), F.max("size_a").alias("large"),
+        *[F.bit_and(f"p{i}").alias(f"all{i}") for i in words], *[F.bit_or(f"p{i}").alias(f"any{i}") for i in words],
     )
     several = seen.groupBy("signature", "band").count().where("count > 1").drop("count")
     seen = materialize(seen.join(several, ["signature", "band"]))
     one, two = seen.alias("x"), seen.alias("y")
     same = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.band") == F.col("y.band"))
     met = one.join(two, same & (F.col("x.component") < F.col("y.component")) & (F.col("x.sure") | F.col("y.sure"))
-                   & (4 * F.col("x.large") >= 3 * F.col("y.small")) & (4 * F.col("y.large") >= 3 * F.col("x.small")))
+                   & (4 * F.col("x.large") >= 3 * F.col("y.small")) & (4 * F.col("y.large") >= 3 * F.col("x.small"))
+                   & F.expr(f"7 * ({surely}) <= x.large + y.large"))
     met = met.groupBy("x.band", F.col("x.component").alias("c"), F.col("y.component").alias("d")).agg(
         F.count("*").alias("agreed"),
         needed(F.max("x.large") + F.max("y.large"), F.greatest(F.min("x.parts"), F.min("y.parts"))).alias("least"),
@@ -244,7 +268,8 @@ def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     left = members.join(met.withColumnRenamed("c", "component"), ["band", "component"]).alias("x")
     right = members.alias("y")
     same = same & (F.col("x.d") == F.col("y.component"))
-    pairs = left.join(right, same & (4 * F.least("x.size_a", "y.size_a") >= 3 * F.greatest("x.size_a", "y.size_a")))
+    near = 4 * F.least("x.size_a", "y.size_a") >= 3 * F.greatest("x.size_a", "y.size_a")
+    pairs = left.join(right, same & near & F.expr(f"7 * ({differ}) <= x.size_a + y.size_a"))
     return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
@@ -288,7 +313,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = materialize(texts.dropDuplicates(["node"]))
     links = verified(pairs, texts)
     groups = materialize(connected_components(links))
-    rest = materialize(apart(hidden, groups))
+    sketches = nodes.join(hidden.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+    sketches = sketches.groupBy(F.col("node").alias("a")).agg(*[F.max(f"p{i}").alias(f"p{i}") for i in range(SKETCH)])
+    rest = materialize(apart(hidden.join(sketches, "a"), groups))
     if rest.take(1):
         groups = materialize(connected_components(links.union(verified(rest, texts))))
 

@@ -36,15 +36,26 @@ def corpus(seed=1):
     return list(zip(ids, texts)) + [(ids[0], texts[0]), (None, texts[1])]
 
 
+def versions():
+    """Versions of one text, each with some of the same few edits: hardly a shingle is rare, and many pairs are just not similar."""
+    rng = random.Random(3)
+    base, edits = [f"w{i}" for i in range(90)], range(2, 90, 6)
+    rows = []
+    for doc_id in range(120):
+        made = set(rng.sample(edits, rng.randint(3, 8)))
+        rows.append((doc_id, " ".join("new" if i in made else w for i, w in enumerate(base))))
+    return rows
+
+
 def shingles(text):
     found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-@pytest.mark.parametrize("common", [16, 3])
-def test_similar_groups_match_brute_force(documents, monkeypatch, common):
+@pytest.mark.parametrize(("make", "common"), [(corpus, 16), (corpus, 3), (versions, 16)])
+def test_similar_groups_match_brute_force(documents, monkeypatch, make, common):
     monkeypatch.setattr(similar_texts, "COMMON", common)
-    rows = corpus()
+    rows = make()
     known = [(i, shingles(t)) for i, t in rows if i is not None]
     group = {i: i for i, _ in known}
     changed = True

@@ -242,7 +242,8 @@ def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets with common signatures that are still in different components and agree often enough.
 
     Components meet first. For them, the sketches' bits that all members of one
-    have and all members of the other lack count as differences.
+    have and all members of the other lack count as differences. Then the sets of
+    the component with fewer members meet those of the other.
     """
     words = range(SKETCH)
     surely = " + ".join(f"bit_count((x.all{i} & ~y.any{i}) | (y.all{i} & ~x.any{i}))" for i in words)
@@ -250,7 +251,7 @@ def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     label = F.coalesce("component", "a")
     members = members.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", label)
     seen = members.groupBy("signature", "band", "component").agg(
-        F.min("parts_a").alias("parts"), F.max("sure").alias("sure"), F.min("size_a").alias("small"), F.max("size_a").alias("large"),
+        F.min("parts_a").alias("parts"), F.max("sure").alias("sure"), F.min("size_a").alias("small"), F.max("size_a").alias("large"), F.count("*").alias("held"),
         *[F.bit_and(f"p{i}").alias(f"all{i}") for i in words], *[F.bit_or(f"p{i}").alias(f"any{i}") for i in words],
     )
     several = seen.groupBy("signature", "band").count().where("count > 1").drop("count")
@@ -263,11 +264,16 @@ def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     met = met.groupBy("x.band", F.col("x.component").alias("c"), F.col("y.component").alias("d")).agg(
         F.count("*").alias("agreed"),
         needed(F.max("x.large") + F.max("y.large"), F.greatest(F.min("x.parts"), F.min("y.parts"))).alias("least"),
-    )
-    met = materialize(met.where((F.col("agreed") >= F.col("least")) | (F.col("band") == SINGLES)).select("band", "c", "d"))
-    left = members.join(met.withColumnRenamed("c", "component"), ["band", "component"]).alias("x")
-    right = members.alias("y")
-    same = same & (F.col("x.d") == F.col("y.component"))
+        (F.max("x.held") <= F.max("y.held")).alias("fewer"),
+    ).where((F.col("agreed") >= F.col("least")) | (F.col("band") == SINGLES))
+    met = materialize(met.select(
+        "band", F.when(F.col("fewer"), F.col("c")).otherwise(F.col("d")).alias("component"),
+        F.when(F.col("fewer"), F.col("d")).otherwise(F.col("c")).alias("other"),
+    ))
+    sets = members.groupBy("band", "component", "a").agg(*[F.max(c).alias(c) for c in ("size_a", *[f"p{i}" for i in words])])
+    sets = materialize(sets.join(met.select("band", "component").union(met.select("band", "other")).distinct(), ["band", "component"]))
+    left, right = sets.join(met, ["band", "component"]).alias("x"), sets.alias("y")
+    same = (F.col("x.band") == F.col("y.band")) & (F.col("x.other") == F.col("y.component"))
     near = 4 * F.least("x.size_a", "y.size_a") >= 3 * F.greatest("x.size_a", "y.size_a")
     pairs = left.join(right, same & near & F.expr(f"7 * ({differ}) <= x.size_a + y.size_a"))
     return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()

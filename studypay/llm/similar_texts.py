@@ -9,10 +9,10 @@ is the filter for candidates. A set near the edge of its band also gets the
 signatures of the next band.
 
 Signatures that many sets share (common passages, large groups of near copies)
-are put aside, and the filter allows for them. Only sets with few other
-signatures could be missed that way (those with many agree on one of them unless
-chance fails as rarely as for a hash); they are linked through one
-member of each common signature first. What is still apart afterwards is compared
+are put aside, and the filter allows for them. Sets may also be similar through
+common signatures alone, since all others may hold words of their own. Sets with
+enough common signatures for that are linked through one member of each of
+these signatures first. What is still apart afterwards is compared
 where enough signatures agree and parity sketches allow it: a sketch tells for each
 part of the hash domain whether a set holds an odd number of its shingles, so two
 sets differ in at least as many shingles as their sketches in bits. So no cap drops
@@ -42,8 +42,6 @@ from studypay.session import materialize
 FILL = 2.0
 #: A signature of more sets than this is common.
 COMMON = 16
-#: Similar sets disagree on this many signatures that are not common with a chance below 2**-40.
-RARE = 40
 #: Rows of a batch whose arrays are built together.
 ROWS = 500
 #: Bands above this hold single shingles instead of partitions.
@@ -301,9 +299,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # A link that rests on common signatures alone needs a larger set with so many of them (``sure``) and a smaller
     # one with nearly as many. Such sets are linked through the first set of each signature.
-    single, few = F.col("band") == SINGLES, F.col("parts") - F.col("common") < RARE
+    single = F.col("band") == SINGLES
     many = counts.select(
-        "a", "band", (single | (few & (F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3)))).alias("some"),
+        "a", "band", (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3))).alias("some"),
         (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") * 2 / 7))).alias("sure"),
     )
     hidden = common.join(many.where("some").drop("some"), ["a", "band"])

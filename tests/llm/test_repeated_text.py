@@ -47,12 +47,18 @@ def versions():
     return rows
 
 
+def long_passage():
+    """Texts that share one long passage and each add many words of their own."""
+    passage = [f"w{i}" for i in range(900)]
+    return [(doc_id, " ".join(passage + [f"own{doc_id}x{i}" for i in range(100)])) for doc_id in range(60)]
+
+
 def shingles(text):
     found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-@pytest.mark.parametrize(("make", "common"), [(corpus, 16), (corpus, 3), (versions, 16)])
+@pytest.mark.parametrize(("make", "common"), [(corpus, 16), (corpus, 3), (versions, 16), (long_passage, 16)])
 def test_similar_groups_match_brute_force(documents, monkeypatch, make, common):
     monkeypatch.setattr(similar_texts, "COMMON", common)
     rows = make()

@@ -81,6 +81,22 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(table.where("vec_id >= 5000"), F.col("id") == 0).collect() == []
 
 
+def test_neighbours_in_a_large_group_of_equal_vectors(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 17))
+    vectors[rng.permutation(3000)[:1000]] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, F.col("id") % 20 == 0, k=10, least=300).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    equal = np.flatnonzero((vectors == vectors[0]).all(axis=1)).tolist()
+    asked = [q for q in equal if q % 20 == 0]
+    better = (vectors @ vectors[0] > vectors[0] @ vectors[0] + 1e-9).sum()
+    assert len(asked) > 10 and better < 5
+    for q in asked:
+        assert [i for i in found[q] if i in equal] == [i for i in equal if i != q][: 10 - better]
+
+
 def test_toxicity_tolerates_spelling(spark):
     # Invented words; "gromble" and "fzattik" stand for insults.
     rng = random.Random(6)

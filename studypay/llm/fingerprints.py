@@ -10,8 +10,13 @@ which either text keeps a term.
 
 The lower bound of the band also bounds the lexicon: at most (mean distinct
 terms per row) / ``rarest`` terms, whatever the number of rows, so it may be
-broadcast. A text without lexicon terms is hashed over all its terms, and like
-only the same terms; null and empty texts have the fingerprint of no terms.
+broadcast.
+
+The terms that a large group of near copies shares are too common for the
+lexicon. So a text with few of its terms in the lexicon also gets the same
+subsets' hashes over all its terms, and one hash of all of them. Two such texts
+are compared by these, other pairs by their lexicon terms. Null and empty texts
+have the fingerprint of no terms.
 """
 
 from __future__ import annotations
@@ -30,6 +35,9 @@ from studypay.llm.batches import map_texts, read_table, slices
 #: One in so many lexicon terms is kept, for each subset.
 SUBSETS = [rate for rate in (16, 64, 256, 1024) for _ in range(10)]
 EMPTY = "-"
+#: A text with less than this share of its terms in the lexicon is hashed over all its terms too. Where only one of
+#: two texts is, the other has enough lexicon terms to tell whether they are near copies.
+FEW = 0.25
 
 
 def terms_of(text: str) -> set[str]:
@@ -91,9 +99,16 @@ class Fingerprinter:
 
     def __call__(self, text: str) -> str:
         terms = terms_of(text)
-        kept = np.array(sorted(map(self.hashes.__getitem__, terms & self.hashes.keys())), dtype=np.uint64)
-        if not len(kept):
-            return "all:" + hashlib.blake2b("\n".join(sorted(terms)).encode(), digest_size=16).hexdigest()
+        known = terms & self.hashes.keys()
+        found = self.subsets(map(self.hashes.__getitem__, known))
+        if known and len(known) >= FEW * len(terms):
+            return found
+        whole = hashlib.blake2b("\n".join(sorted(terms)).encode(), digest_size=16).hexdigest()
+        return "|".join([found, self.subsets(map(term_hash, terms)), whole])
+
+    def subsets(self, hashes) -> str:
+        """One hash for each subset, of the given term hashes in it."""
+        kept = np.array(sorted(hashes), dtype=np.uint64)
         mixed = kept[:, None] * self.keys
         mixed ^= mixed >> np.uint64(29)
         inside = mixed * self.keys < self.limits
@@ -106,10 +121,9 @@ def likeness(one: str, other: str) -> float:
     """0 to 1: equal hashes among the subsets that are not empty on both sides."""
     if one == other:
         return 1.0
-    a, b = one.split(","), other.split(",")
-    if len(a) != len(b) or len(a) == 1:
-        return 0.0
-    pairs = [(x, y) for x, y in zip(a, b) if x != EMPTY or y != EMPTY]
+    a, b = one.split("|"), other.split("|")
+    part = 1 if len(a) > 1 and len(b) > 1 else 0
+    pairs = [(x, y) for x, y in zip(a[part].split(","), b[part].split(","), strict=True) if x != EMPTY or y != EMPTY]
     return sum(x == y for x, y in pairs) / len(pairs) if pairs else 0.0
 
 

@@ -113,6 +113,19 @@ def test_fingerprints_of_equal_and_edited_texts(documents):
     assert fingerprints.edited("abcde", "xyz") == "abcxy"
 
 
+def test_fingerprints_of_a_large_group_of_near_copies_are_alike(documents):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(5000)]
+    base, rows = rng.sample(words, 200), []
+    for doc_id in range(300):
+        copy = list(base) if doc_id % 3 == 0 else rng.sample(words, 200)
+        copy[rng.randrange(200)] = rng.choice(words)
+        rows.append((doc_id, " ".join(copy)))
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(documents(rows)).collect()}
+    assert min(fingerprints.likeness(found[0], found[i]) for i in range(3, 300, 3)) >= 0.5
+    assert max(fingerprints.likeness(found[i], found[i + 1]) for i in range(299)) <= 0.2
+
+
 def test_empty_tables(documents, spark):
     none = documents([(1, "a")]).where("doc_id > 1")
     assert similar_texts.similar_groups(none).collect() == []

@@ -52,37 +52,25 @@ def term_hash(term: str) -> int:
 def lexicon(docs: DataFrame, rarest: float = 0.001, commonest: float = 0.1, text_col: str = "text") -> DataFrame:
     """Terms in the frequency band, each with its exact number of rows (``df``).
 
-    A term that frequent over all rows is that frequent in at least one task's
-    rows, so a first pass finds candidates per task and a second one counts
-    them exactly. Neither moves the many rare terms.
+    Tasks add up their own rows first. Only the lexicon is small: the many rare
+    terms are summed and dropped on the executors.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     total = texts.count()
 
-    def candidates(batches):
-        counts, rows = Counter(), 0
-        for batch in batches:
-            for part in slices(batch):
-                rows += part.num_rows
-                for text in part.column(0).to_pylist():
-                    counts.update(terms_of(text or ""))
-                if len(counts) > 1_000_000:  # give out what is frequent so far and start anew
-                    yield pa.RecordBatch.from_pydict({"term": [t for t, n in counts.items() if n >= rarest * rows]})
-                    counts, rows = Counter(), 0
-        yield pa.RecordBatch.from_pydict({"term": pa.array([t for t, n in counts.items() if n >= rarest * rows], pa.string())})
-
-    found = [r["term"] for r in texts.mapInArrow(candidates, "term string").distinct().collect()]
-    known = texts.sparkSession.sparkContext.broadcast(frozenset(found))
-
     def count(batches):
+        of = lambda counts: pa.RecordBatch.from_pydict(
+            {"term": pa.array(counts.keys(), pa.string()), "df": pa.array(counts.values(), pa.int64())}
+        )
         counts = Counter()
         for batch in batches:
             for part in slices(batch):
                 for text in part.column(0).to_pylist():
-                    counts.update(terms_of(text or "") & known.value)
-        yield pa.RecordBatch.from_pydict(
-            {"term": pa.array(counts.keys(), pa.string()), "df": pa.array(counts.values(), pa.int64())}
-        )
+                    counts.update(terms_of(text or ""))
+                    if len(counts) > 1_000_000:  # give out the sums so far and start anew
+                        yield of(counts)
+                        counts = Counter()
+        yield of(counts)
 
     counted = texts.mapInArrow(count, "term string, df long").groupBy("term").agg(F.sum("df").alias("df"))
     return counted.where(F.col("df").between(rarest * total, commonest * total))

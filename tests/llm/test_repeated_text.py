@@ -126,6 +126,20 @@ def test_fingerprints_of_a_large_group_of_near_copies_are_alike(documents):
     assert max(fingerprints.likeness(found[i], found[i + 1]) for i in range(299)) <= 0.2
 
 
+def test_only_the_lexicon_is_collected(documents, monkeypatch):
+    docs = documents([(i, f"often{i % 50} once{i}") for i in range(2000)])
+    collected, collect = [], type(docs).collect
+
+    def counted(frame):
+        rows = collect(frame)
+        collected.extend(rows)
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", counted)
+    fingerprints.shared_terms(docs)
+    assert len(collected) == 50
+
+
 def test_empty_tables(documents, spark):
     none = documents([(1, "a")]).where("doc_id > 1")
     assert similar_texts.similar_groups(none).collect() == []

@@ -27,11 +27,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
-    groups = similar_texts.similar_groups(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows without an id stay. Rows that share an id are repeats only where the text is equal too.
+    """
+    groups = similar_texts.row_groups(docs)
+    copies = groups.where("first != struct(id, content)").select(F.col("id").alias("doc_id"), F.col("content").alias("_content")).distinct()
     own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_own", own).dropDuplicates(["doc_id", "_own"]).select(docs.columns)
+    kept = docs.withColumn("_content", similar_texts.content("text")).join(copies, ["doc_id", "_content"], "left_anti")
+    return kept.withColumn("_own", own).dropDuplicates(["doc_id", "_content", "_own"]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from the start and exact copies are never compared. Every candidate is verified
 on its shingles.
 
 Null texts and texts without words have no shingles and stay alone, as do rows
-whose id is null. Repeated rows share a component.
+whose id is null. Repeated rows share a component;
+rows that share an id but not the text are told apart by a hash of the text.
 """
 
 from __future__ import annotations
@@ -84,8 +85,13 @@ def signatures(shingles: np.ndarray):
         yield SINGLES, mix(shingles[: size - (3 * size + 3) // 4 + 1] + np.uint64(SINGLES))
 
 
+def content(text_col: str):
+    """A hash of a text, to tell rows with the same id apart."""
+    return F.xxhash64(F.col(text_col).cast("string"))
+
+
 def set_nodes(docs: DataFrame) -> DataFrame:
-    """Every row's id with the size, the node and the parity sketch (``p0`` and on) of its shingle set.
+    """Every row's id and ``content`` with the size, the node and the parity sketch (``p0`` and on) of its shingle set.
 
     The node is null where the set is empty.
     """
@@ -97,11 +103,12 @@ def set_nodes(docs: DataFrame) -> DataFrame:
                 part = batch.slice(start, ROWS)
                 found = [(len(s), set_node(s) if len(s) else None, parities(s)) for s in shingle_sets(part.column("text"))]
                 sizes, nodes, odd = zip(*found)
-                columns = {"id": part.column("id"), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64())}
+                columns = {"id": part.column("id"), "content": part.column("content")}
+                columns |= {"size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64())}
                 yield pa.RecordBatch.from_pydict(columns | dict(zip(sketch, map(pa.array, np.stack(odd, axis=1)), strict=True)))
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, size long, node long, " + ", ".join(f"{p} long" for p in sketch))
+    return docs.mapInArrow(run, f"id {kind}, content long, size long, node long, " + ", ".join(f"{p} long" for p in sketch))
 
 
 def packed_signatures(docs: DataFrame, buckets: int) -> DataFrame:
@@ -277,9 +284,12 @@ def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's id, ``n_shingles`` and ``component_id``: the smallest id reachable over links, its own included."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+def row_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row's ``id``, ``content`` and ``size`` with the ``first`` row (id, content) reachable over links.
+
+    ``first`` is null for rows without an id or without shingles.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), content(text_col).alias("content"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = materialize(set_nodes(docs))
     packed = packed_signatures(docs, buckets)
@@ -311,9 +321,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = materialize(pairs.union(stars).distinct())
 
     named = nodes.where("node is not null and id is not null")
-    chosen = materialize(named.groupBy("node").agg(F.min("id").alias("id")))
+    chosen = materialize(named.groupBy("node").agg(F.min(F.struct("id", "content")).alias("row")))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(hidden.select("a")).distinct()
-    texts = packed_texts(docs).join(chosen.join(wanted, "node"), "id").select("node", "size", "data")
+    packed = packed_texts(docs.select(F.struct("id", "content").alias("row"), "text"), "row").withColumnRenamed("id", "row")
+    texts = packed.join(chosen.join(wanted, "node"), "row").select("node", "size", "data")
     texts = materialize(texts.dropDuplicates(["node"]))
     links = verified(pairs, texts)
     groups = materialize(connected_components(links))
@@ -324,11 +335,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         groups = materialize(connected_components(links.union(verified(rest, texts))))
 
     grouped = chosen.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    labels = grouped.join(least, "component").select("node", "component_id")
-    return nodes.join(labels, "node", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+    least = grouped.groupBy("component").agg(F.min("row").alias("first"))
+    labels = grouped.join(least, "component").select("node", "first")
+    first = F.when(F.col("id").isNotNull(), F.col("first")).alias("first")
+    return nodes.join(labels, "node", "left").select("id", "content", "size", first)
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row's id, ``n_shingles`` and ``component_id``: the smallest id reachable over links, its own included."""
+    return row_groups(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id")
     )
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from studypay.llm import fingerprints, repeats, similar_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,6 +81,18 @@ def test_similar_groups_match_brute_force(documents, monkeypatch, make, common):
             assert r["n_shingles"] == len(dict(known)[r["doc_id"]])
 
 
+def test_rows_that_share_an_id_but_not_the_text(documents, spark):
+    rng = random.Random(9)
+    one, two = ([f"w{rng.randrange(10**6)}" for _ in range(100)] for _ in range(2))
+    text = lambda words, *more: " ".join([*words, *more])
+    rows = [(1, text(one)), (1, text(two)), (1, text(two)), (2, text(one, "new")), (3, text(two, "new")), (4, text(one[:50]))]
+    docs = documents(rows)
+    groups = {(r["doc_id"], r["component_id"]) for r in similar_texts.similar_groups(docs).collect()}
+    assert groups == {(1, 1), (2, 1), (3, 1), (4, 4)}
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([rows[0], rows[1], rows[5]])
+
+
 def test_repeated_passages_match_brute_force(documents):
     rows, size = corpus(2), repeats.LENGTH
     first = {}

@@ -13,6 +13,7 @@ from studypay.plans.warehouse import (
     _SQL_TERRITORY,
     WarehouseParts,
     dim_territory,
+    with_place,
 )
 from studypay.schemas import COST_COLUMNS, NUMERIC_COLUMNS, TEXT_WIDTHS
 from studypay.sources.tables import Tables
@@ -113,14 +114,15 @@ def cost_rows_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def unresolved_job_facts(parts: WarehouseParts, dims: dict[str, DataFrame]) -> DataFrame:
     """Postings the job fact drops, one row each, with ``no_territory`` or ``no_company``.
 
+    Places are matched as in the fact, so an empty name meets a null one.
     Territory existence is checked against the distinct (Country, City) pairs,
     so a city with several cost indexes does not repeat its postings. Every
     non-null company has a key, so only a null company is unresolved.
     """
     places = dims["DimTerritory"].select(F.col("Country").alias("t_c"), F.col("City").alias("t_city")).distinct()
     places = places.withColumn("_found", F.lit(True))
-    on = F.col("country_name").eqNullSafe(F.col("t_c")) & F.col("city_name").eqNullSafe(F.col("t_city"))
-    p = parts.postings.select("src_ord", "job_id", "country_name", "city_name", "company")
+    on = F.col("_country").eqNullSafe(F.col("t_c")) & F.col("_city").eqNullSafe(F.col("t_city"))
+    p = with_place(parts.postings.select("src_ord", "job_id", "country_name", "city_name", "company"))
     flagged = p.join(places, on, "left")
     no_place = F.col("_found").isNull()
     dropped = flagged.where(no_place | F.col("company").isNull())
@@ -360,12 +362,12 @@ FROM multi m"""
 
 UNRESOLVED_JOB_FACTS_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_COMPANIES}
 SELECT p.src_ord, p.job_id, p.country_name, p.city_name,
-       CASE WHEN NOT EXISTS (SELECT 1 FROM dim_territory t WHERE p.country_name IS NOT DISTINCT FROM t.Country
-                                AND p.city_name IS NOT DISTINCT FROM t.City) THEN 'no_territory'
+       CASE WHEN NOT EXISTS (SELECT 1 FROM dim_territory t WHERE NULLIF(p.country_name, '') IS NOT DISTINCT FROM t.Country
+                                AND NULLIF(p.city_name, '') IS NOT DISTINCT FROM t.City) THEN 'no_territory'
             ELSE 'no_company' END AS reason
 FROM postings p
-WHERE NOT EXISTS (SELECT 1 FROM dim_territory t WHERE p.country_name IS NOT DISTINCT FROM t.Country
-                     AND p.city_name IS NOT DISTINCT FROM t.City)
+WHERE NOT EXISTS (SELECT 1 FROM dim_territory t WHERE NULLIF(p.country_name, '') IS NOT DISTINCT FROM t.Country
+                     AND NULLIF(p.city_name, '') IS NOT DISTINCT FROM t.City)
    OR p.company IS NULL"""
 
 VALIDATE_COST_ROWS_SQL = """WITH c AS (SELECT * FROM cost_rows),

@@ -113,27 +113,28 @@ def study_roi_by_country(territory: DataFrame, paybacks: DataFrame) -> DataFrame
 
 def study_roi_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: per country: study offers, median total cost, median payback years and."""
-    _, w = _warehouse_views(spark, root)
+    w = warehouse_views(spark, root)
     paybacks = study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
     return study_roi_by_country(w["DimTerritory"], paybacks)
 
 
-def _warehouse_views(spark: SparkSession, root: str) -> tuple[WarehouseParts, dict[str, DataFrame]]:
+def warehouse_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The eight warehouse tables over the stored tables, with checkpointed dimensions."""
     t = Tables(spark, root)
     parts = WarehouseParts(t.cost_rows, t.postings)
     dims = parts.dimensions(checkpointed=True)
-    return parts, {**dims, **parts.facts(dims)}
+    return {**dims, **parts.facts(dims)}
 
 
 def city_cost_vs_salary_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: per territory: postings, mean known USD pay, mean tuition and rent, and their ratio."""
-    _, w = _warehouse_views(spark, root)
+    w = warehouse_views(spark, root)
     return city_cost_vs_salary(w["DimTerritory"], w["fact_education_cost"], w["fact_job_postings"])
 
 
 def study_payback_years_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: years of the location's median known pay needed to repay each study offer."""
-    _, w = _warehouse_views(spark, root)
+    w = warehouse_views(spark, root)
     return study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
 
 
@@ -442,7 +443,7 @@ FROM c WHERE Tuition_USD IS NOT NULL AND Country IS NOT NULL"""
 
 CITY_COST_VS_SALARY_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_MAJOR}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
 {_SQL_CURRENCY},
-jobs AS ({_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}),
+jobs AS ({_SQL_JOB_FACT}),
 edu AS (
   SELECT t.TeritoryID AS location, c.Tuition_USD, c.Rent_USD FROM costs c
   JOIN dim_territory t ON c.Country IS NOT DISTINCT FROM t.Country AND c.City IS NOT DISTINCT FROM t.City),
@@ -453,7 +454,7 @@ SELECT t.TeritoryID, t.Country, t.City, coalesce(p.n, 0) AS n_postings, p.s AS a
 FROM dim_territory t LEFT JOIN pay p ON t.TeritoryID = p.location LEFT JOIN cost c ON t.TeritoryID = c.location"""
 
 STUDY_ROI_BY_COUNTRY_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_MAJOR}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
-jobs AS ({_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}),
+jobs AS ({_SQL_JOB_FACT}),
 edu AS (
   SELECT c.*, t.TeritoryID AS location, m.Duration_Years AS d FROM costs c
   JOIN dim_territory t ON c.Country IS NOT DISTINCT FROM t.Country AND c.City IS NOT DISTINCT FROM t.City
@@ -473,7 +474,7 @@ FROM pay p LEFT JOIN dim_territory t ON p.location = t.TeritoryID GROUP BY t.Cou
 
 STUDY_PAYBACK_YEARS_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_MAJOR}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
 {_SQL_CURRENCY},
-jobs AS ({_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}),
+jobs AS ({_SQL_JOB_FACT}),
 edu AS (
   SELECT row_number() OVER (ORDER BY c.line_no, t.TeritoryID) AS EducationID, t.TeritoryID AS location,
          m.Duration_Years AS d, c.Tuition_USD, c.Rent_USD, c.Insurance_USD, c.Visa_Fee_USD

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypay.functions import date_key, iso_date, salary_midpoint, to_usd
+from studypay.functions import date_key, iso_date, null_if_empty, salary_midpoint, to_usd
 from studypay.operators import assign_keys, first_non_null_seen, first_seen, null_safe_join
 from studypay.plans.costs import country_rates, typed_costs
 from studypay.schemas import (
@@ -288,6 +288,11 @@ def first_territory_per_city(territory: DataFrame) -> DataFrame:
     return territory.groupBy("Country", "City").agg(F.min("TeritoryID").alias("TeritoryID"))
 
 
+def with_place(postings: DataFrame) -> DataFrame:
+    """Add ``_country`` and ``_city``, by which a posting meets its territories: empty names are null."""
+    return postings.withColumns({"_country": null_if_empty("country_name"), "_city": null_if_empty("city_name")})
+
+
 def resolve_job_keys(
     salaried: DataFrame,
     territory: DataFrame,
@@ -299,13 +304,15 @@ def resolve_job_keys(
     """Postings with territory, company and attribute keys (not yet projected).
 
     With ``how_territory='left'`` and a left company join, unresolved rows are
-    kept with null keys so callers can report them.
+    kept with null keys so callers can report them. Empty country and city
+    names count as null, as in the territory dimension; with ``one_territory``
+    they are compared as they stand.
     """
     t_src = first_territory_per_city(territory) if one_territory else territory
     t = t_src.select("TeritoryID", F.col("Country").alias("t_country"), F.col("City").alias("t_city"))
-    with_t = null_safe_join(
-        salaried, t, [("country_name", "t_country"), ("city_name", "t_city")], how=how_territory, keep_right=["TeritoryID"]
-    )
+    places = salaried if one_territory else with_place(salaried)
+    pairs = [("country_name", "t_country"), ("city_name", "t_city")] if one_territory else [("_country", "t_country"), ("_city", "t_city")]
+    with_t = null_safe_join(places, t, pairs, how=how_territory, keep_right=["TeritoryID"]).drop("_country", "_city")
     comp = companies.select(F.col("CompanyName").alias("c_name"), "CompaniesID")
     with_c = with_t.join(comp, with_t["company"] == comp["c_name"], "left").drop("c_name")
     a = attributes.select("ContractTypeID", F.col("ContractTime").alias("a_ct"), F.col("JobCategory").alias("a_cat"))
@@ -420,7 +427,7 @@ def build_warehouse(
 
 # -------------------------------------------------------------------- jobs
 
-_COLUMNS = {
+TABLE_COLUMNS = {
     "DimTerritory": DIM_TERRITORY,
     "DimMajor": DIM_MAJOR,
     "DimCompanies": DIM_COMPANIES,
@@ -537,7 +544,7 @@ def load_warehouse(
     from studypay.schemas import WAREHOUSE_TABLES
     from studypay.sources.sinks import write_tables
 
-    ordered = {n: tables[n].select(*_COLUMNS[n]) for n in WAREHOUSE_TABLES}
+    ordered = {n: tables[n].select(*TABLE_COLUMNS[n]) for n in WAREHOUSE_TABLES}
     dims = [n for n in WAREHOUSE_TABLES if not n.startswith("fact_")]
     facts = [n for n in WAREHOUSE_TABLES if n.startswith("fact_")]
     # Every dimension is written before any fact; within each group the
@@ -686,23 +693,30 @@ LEFT JOIN dim_major m ON c.University IS NOT DISTINCT FROM m.UniversityName AND
      AND c.Level IS NOT DISTINCT FROM m.Degree AND c.Duration_Years IS NOT DISTINCT FROM m.Duration_Years
 LEFT JOIN dim_currency cur ON c.Exchange_Rate IS NOT DISTINCT FROM cur.Money"""
 
-_SQL_JOB_FACT = f"""SELECT u.job_id, u.title, t.TeritoryID AS location, a.ContractTypeID AS contract_attributes,
+_SQL_JOB_ROWS = f"""SELECT u.job_id, u.title, t.TeritoryID AS location, a.ContractTypeID AS contract_attributes,
        u.salary_min_usd AS salary_min, u.salary_mean_usd AS salary_mean, u.salary_max_usd AS salary_max, u.url,
        co.CompaniesID AS company,
        coalesce(CAST(strftime({SQL_ISO_DATE.format(c='u.created_at')}, '%Y%m%d') AS INTEGER), 0) AS created_at,
        1 AS is_active
 FROM usd u
-JOIN __territory__ t ON u.country_name IS NOT DISTINCT FROM t.Country AND u.city_name IS NOT DISTINCT FROM t.City
+JOIN __territory__ t ON __country__ IS NOT DISTINCT FROM t.Country AND __city__ IS NOT DISTINCT FROM t.City
 JOIN dim_companies co ON u.company = co.CompanyName
 LEFT JOIN dim_attributes a ON u.contract_time IS NOT DISTINCT FROM a.ContractTime
      AND u.category IS NOT DISTINCT FROM a.JobCategory"""
 
+
+def _sql_job_fact(territory: str, country: str, city: str) -> str:
+    return _SQL_JOB_ROWS.replace("__territory__", territory).replace("__country__", country).replace("__city__", city)
+
+
+_SQL_JOB_FACT = _sql_job_fact("dim_territory", "NULLIF(u.country_name, '')", "NULLIF(u.city_name, '')")
+
 FACT_JOB_POSTINGS_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES}
-{_SQL_JOB_FACT.replace('__territory__', 'dim_territory')}"""
+{_SQL_JOB_FACT}"""
 
 FACT_JOB_POSTINGS_ONE_TERRITORY_SQL = f"""WITH {_SQL_TERRITORY}, {_SQL_SALARIED}, {_SQL_COMPANIES}, {_SQL_ATTRIBUTES},
 first_territory AS (SELECT Country, City, min(TeritoryID) AS TeritoryID FROM dim_territory GROUP BY Country, City)
-{_SQL_JOB_FACT.replace('__territory__', 'first_territory')}"""
+{_sql_job_fact('first_territory', 'u.country_name', 'u.city_name')}"""
 
 DIM_TERRITORY_COUNTRY_COORDS_SQL = f"""WITH {_SQL_COSTS},
 terr AS (

@@ -101,6 +101,16 @@ def stored_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {t: store.read(t).select(*TABLE_COLUMNS[t]) for t in WAREHOUSE_TABLES if store.of(t)}
 
 
+def load_tables(store: StoredWarehouse, tables: Mapping[str, DataFrame], week: dt.date) -> None:
+    """Add whole tables to the warehouse in one commit, dimensions before facts."""
+    names = [n for n in WAREHOUSE_TABLES if n in tables]
+    written = []
+    for facts in (False, True):
+        group = [n for n in names if n.startswith("fact_") == facts]
+        written += run_concurrently([lambda n=n: store.write(n, week, tables[n].select(*TABLE_COLUMNS[n])) for n in group])
+    store.commit(store.parts + written)
+
+
 # ------------------------------------------------------------------- one week
 
 _GROUPED = ("company", "contract_time", "category", "day", "city_name", "rate", "salary_currency")

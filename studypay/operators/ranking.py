@@ -2,8 +2,7 @@
 
 A plain ``row_number()`` over an unpartitioned window moves every row to one
 partition, and a window partitioned by a hot key moves that key's rows to one
-task. Here the ordered values are cut into ranges (of equal row counts for a
-whole table, of equal width inside a hot group): rows are numbered inside their bucket (a window over
+task. Here the ordered values are cut into ranges of about equal row counts: rows are numbered inside their bucket (a window over
 ``group + bucket``), bucket totals are summed in order (a window over at most
 a few thousand bucket rows per group), and the two are added. The result is
 exactly what the single ordered window would give.
@@ -20,17 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from studypay.session import materialize
+
 _O = "__rank_o"
 _B = "__rank_b"
-_LO = "__rank_lo"
-_HI = "__rank_hi"
-_N = "__rank_n"
+_ENDS = "__rank_ends"
 _NB = "__rank_nb"
 _W = "__rank_w"
 _LOCAL = "__rank_local"
 _TOT = "__rank_tot"
 _OFF = "__rank_off"
 _K = "__rank_k"
+_MID = "__rank_mid"
 
 
 def _numeric_order(df: DataFrame, order: str) -> Column:
@@ -44,11 +44,24 @@ def _numeric_order(df: DataFrame, order: str) -> Column:
     raise TypeError(f"order column {order} must be numeric, a date or a timestamp, not {dtype}")
 
 
-def _bucket_expr(lo: Column, hi: Column, nb: Column) -> Column:
+#: Parts of equal size into which the quantiles of a hot group cut it.
+_PARTS = 1024
+
+
+def _bucket_expr(ends: Column, nb: Column) -> Column:
+    """Range of a value in a group whose quantiles are ``ends``: its estimated rank, cut into ``nb`` equal shares.
+
+    Between two quantiles ranks are taken to grow evenly, so ranges stay even also
+    where a group needs more of them than it has quantiles.
+    """
     o = F.col(_O)
-    span = hi - lo
-    frac = F.when(span > 0, (o - lo) / span).otherwise(F.lit(0.0))
-    b = F.least(F.floor(frac * nb), nb - 1)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(_PARTS.bit_length()))])
+    # Binary search: the number of ends up to the value.
+    passed = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(ends, at + step - 1) <= o, step).otherwise(0))
+    part = F.greatest(passed - 1, F.lit(0))
+    low, high = F.get(ends, part), F.get(ends, part + 1)
+    inside = F.when(high > low, F.greatest((o - low) / (high - low), F.lit(0.0))).otherwise(0.0)
+    b = F.least(F.floor((part + inside) / _PARTS * nb), nb - 1)
     # Nulls sort first, so they get their own leading bucket; NaN sorts last.
     return F.when(o.isNull(), F.lit(-1)).when(F.isnan(o), nb).otherwise(b).cast("long")
 
@@ -84,9 +97,9 @@ def range_buckets(
     Groups of ``by`` (the whole table without ``by``, keyed by a constant
     column) with more than ``rows_per_bucket`` rows are hot: they are cut into
     ``ceil(rows / rows_per_bucket)`` ranges of ``order``, at most ``buckets``
-    where that is given. A whole table's range ends are its quantiles, read once
-    and then fixed, so clustered orders still give even ranges; a hot group's
-    ranges have equal width. Other groups get bucket 0. Null orders sort first (their own leading bucket), NaN last.
+    where that is given. Range ends are quantiles, of the whole table or of each hot
+    group (from mergeable sketches), found once and then fixed, so clustered orders
+    still give even ranges. Other groups get bucket 0. Null orders sort first (their own leading bucket), NaN last.
     Also adds the numeric order column used for sorting inside a bucket.
     """
     by = list(by)
@@ -108,17 +121,20 @@ def range_buckets(
         # Nulls sort first, so they get their own leading bucket; NaN sorts last and has the last one.
         bucket = F.when(F.col(_O).isNull(), F.lit(-1)).otherwise(F.col(_B)).cast("long")
         return cut.select(*data_cols, bucket.alias(_B), F.lit(True).alias(HOT))
-    finite = F.when(~F.isnan(F.col(_O)), F.col(_O))
     n = F.count(F.lit(1))
     nb_expr = F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))
     if buckets:
         nb_expr = F.least(F.lit(buckets), nb_expr)
-    stats = data.groupBy(*by).agg(F.min(finite).alias(_LO), F.max(finite).alias(_HI), nb_expr.alias(_NB))
-    hot = stats.where(F.col(_NB) > 1).select(*[F.col(c).alias(f"__s_{c}") for c in by], _LO, _HI, _NB)
-    bucket = F.when(F.col(_NB).isNotNull(), _bucket_expr(F.col(_LO), F.col(_HI), F.col(_NB))).otherwise(
-        F.lit(0).cast("long")
-    ).alias(_B)
-    return data.join(hot, on=_pairs_on(by, "__s_"), how="left").select(
+    stats = data.groupBy(*by).agg(nb_expr.alias(_NB)).where(F.col(_NB) > 1)
+    hot = materialize(stats.select(*[F.col(c).alias(f"__s_{c}") for c in by], _NB))
+    if hot.isEmpty():
+        return data.select(*data_cols, F.lit(0).cast("long").alias(_B), F.lit(False).alias(HOT))
+    shares = [i / _PARTS for i in range(_PARTS + 1)]
+    ends = F.percentile_approx(F.when(~F.isnan(F.col(_O)), F.col(_O)), shares, 20 * _PARTS).alias(_ENDS)
+    # Stored, because sketches merged in another order could give other ends.
+    cuts = materialize(data.join(hot, _pairs_on(by, "__s_")).groupBy(*[f"__s_{c}" for c in by], _NB).agg(ends))
+    bucket = F.when(F.col(_NB).isNotNull(), _bucket_expr(F.col(_ENDS), F.col(_NB))).otherwise(F.lit(0).cast("long")).alias(_B)
+    return data.join(cuts, on=_pairs_on(by, "__s_"), how="left").select(
         *data_cols, bucket, F.col(_NB).isNotNull().alias(HOT)
     )
 
@@ -217,3 +233,18 @@ def dense_rank_within(
     cols = df.columns
     cond = _pairs_on(by, "__d_") & (F.col(value) == F.col(f"__d_{value}"))
     return df.join(ranked, on=cond, how="left").select(*cols, out)
+
+
+def medians_within(df: DataFrame, by: Sequence[str], value: str, out: str = "median", *, rows_per_bucket: int = 200_000) -> DataFrame:
+    """The exact median of the non-null values of each group, as ``by`` and ``out``.
+
+    Values are numbered in order, a large group in ranges, and only the middle one or
+    two are kept, so no task holds a group's values. Groups without any are left out.
+    """
+    by = list(by)
+    known = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias(_MID))
+    ranked = running_count(known, _MID, by=by, out=_LOCAL, rows_per_bucket=rows_per_bucket)
+    sizes = known.groupBy(*by).agg(F.count(F.lit(1)).alias(_TOT)).select(*[F.col(c).alias(f"__m_{c}") for c in by], _TOT)
+    rank, size = F.col(_LOCAL), F.col(_TOT)
+    middle = ranked.join(sizes, _pairs_on(by, "__m_")).where((2 * rank >= size) & (2 * rank <= size + 2))
+    return middle.groupBy(*by).agg(F.avg(_MID).alias(out))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studypay.functions import iso_date, utc_date, week_monday
 from studypay.functions.parsing import parse_decimal
-from studypay.operators import dense_rank_within
+from studypay.operators import dense_rank_within, medians_within, null_safe_join
 from studypay.plans.costs import typed_costs
 from studypay.plans.costs import country_rates
 from studypay.plans.warehouse import WarehouseParts, with_usd_salaries
@@ -30,6 +30,7 @@ from studypay.plans.warehouse import (
     _SQL_TERRITORY,
     _SQL_CURRENCY,
 )
+from studypay.session import materialize
 from studypay.sources.tables import Tables
 
 #: HLL sketch size (log2 of buckets): relative standard error about 0.4%,
@@ -97,22 +98,22 @@ def study_roi_by_country(territory: DataFrame, paybacks: DataFrame) -> DataFrame
     """Per country: study offers, median total cost, median payback years and
     the share of offers whose location has known pay.
 
-    ``paybacks`` is the result of :func:`study_payback_years`. Medians are
-    exact (``percentile``) and skip nulls; a country whose offers all lack
-    pay gets a null median payback.
+    ``paybacks`` is the result of :func:`study_payback_years`. Medians are exact
+    and skip nulls, and a country of any size is spread over tasks; a country whose
+    offers all lack pay gets a null median payback.
     """
     t = territory.select(F.col("TeritoryID").alias("_loc"), "Country")
-    j = paybacks.join(t, paybacks["location"] == t["_loc"], "left")
-    return j.groupBy("Country").agg(
-        F.count(F.lit(1)).alias("n_offers"),
-        F.percentile("total_cost", 0.5).alias("median_total_cost"),
-        F.percentile("payback_years", 0.5).alias("median_payback_years"),
-        (F.count("median_salary") / F.count(F.lit(1))).alias("share_with_pay"),
+    offers = materialize(paybacks.join(t, paybacks["location"] == t["_loc"], "left"))
+    out = offers.groupBy("Country").agg(
+        F.count(F.lit(1)).alias("n_offers"), (F.count("median_salary") / F.count(F.lit(1))).alias("share_with_pay")
     )
+    for value, name in (("total_cost", "median_total_cost"), ("payback_years", "median_payback_years")):
+        out = null_safe_join(out, medians_within(offers, ["Country"], value, name), [("Country", "Country")], keep_right=[name])
+    return out.select("Country", "n_offers", "median_total_cost", "median_payback_years", "share_with_pay")
 
 
 def study_roi_by_country_job(spark: SparkSession, root: str) -> DataFrame:
-    """Over the tables in ``root``: per country: study offers, median total cost, median payback years and."""
+    """Over the tables in ``root``: per country, what studying costs and how long local pay takes to repay it."""
     w = warehouse_views(spark, root)
     paybacks = study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
     return study_roi_by_country(w["DimTerritory"], paybacks)

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from studypay.functions.parsing import DECIMAL_PATTERN, MISSING_TOKENS, parse_decimal
 from studypay.operators import assign_keys, ensure_columns
-from studypay.schemas import COST_COLUMNS, FEE_COLUMNS, NUMERIC_COLUMNS
+from studypay.schemas import COST_COLUMNS, FEE_COLUMNS, NUMERIC_COLUMNS, TEXT_WIDTHS
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, fee_columns=FEE_COLUMNS, numeric_columns=NUMERIC_COLUMNS
+    spark: SparkSession, path: str, fee_columns=FEE_COLUMNS, numeric_columns=NUMERIC_COLUMNS,
+    text_columns=tuple(TEXT_WIDTHS),
 ) -> DataFrame:
     """Read one headered CSV file (or a folder holding one) with doubled-quote
     escaping, inferring column types.
 
-    Empty fields and the tokens ``NA``, ``NaN`` and ``n/a`` are null. The
-    cost file's number columns (``numeric_columns``) are always doubles, a
-    value that is not a decimal (such as a decimal comma) reading as null;
-    any other column whose remaining values are all decimals becomes double,
-    otherwise text. Fee columns missing from the header are added as 0.0.
+    Empty fields and the tokens ``NA``, ``NaN`` and ``n/a`` are null. A column whose
+    remaining values are all decimals is inferred as double, otherwise as text. The
+    cost file's own columns have known types, which go before what was inferred:
+    ``numeric_columns`` are doubles, a value that is no decimal (such as a decimal
+    comma) reading as null, and ``text_columns`` are text as written. Fee columns missing from the header are added as 0.0.
     ``src_ord`` numbers the data lines 1..n in file order. A missing file
     raises.
     """
@@ -40,19 +41,13 @@ def read_csv_inferred(
     cleaned = raw.select(
         *[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in data_cols], "_mono"
     )
-    # Decide each column's type from all its values: one aggregate, twelve flags.
-    others = [c for c in data_cols if c not in numeric_columns]
-    flags = (
-        cleaned.agg(
-            *[F.coalesce(F.bool_and(F.trim(F.col(c)).rlike(DECIMAL_PATTERN)), F.lit(False)).alias(c) for c in others]
-        ).first()
-        if others
-        else {}
-    )
+    # Decide each column's type from all its values, in one aggregate.
+    decimal = {c: F.coalesce(F.bool_and(F.trim(F.col(c)).rlike(DECIMAL_PATTERN)), F.lit(False)).alias(c) for c in data_cols}
+    inferred = cleaned.agg(*decimal.values()).first()
+
     def typed_col(c: str):
-        if c in numeric_columns:
-            return parse_decimal(c).alias(c)
-        return (F.trim(F.col(c)).cast("double") if flags[c] else F.col(c)).alias(c)
+        is_number = c in numeric_columns or (inferred[c] and c not in text_columns)
+        return (parse_decimal(c) if is_number else F.col(c)).alias(c)
 
     typed = cleaned.select(*[typed_col(c) for c in data_cols], "_mono")
     # Read positions are evenly spread, so lines are numbered in even ranges.

@@ -3,8 +3,9 @@
 Locations are spread over a bounded number of tasks; each task walks its
 locations' pages in order with an injected transport, so credentials stay in
 the transport and never enter a column, and tests replay stored responses
-without a network. Fetching has side effects, so callers persist the pages
-(see :func:`fetch_and_store`) before using them.
+without a network. A task hands on every page as it arrives and never holds more
+than one. Fetching has side effects, so callers persist the pages (see
+:func:`fetch_and_store`) before using them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ PAGES_SCHEMA = (
     "fetched_at timestamp"
 )
 
+ARROW_TYPES = (
+    pa.string(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.timestamp("us", tz="UTC"),
+)
+
 _PAGE = "__page__"
 
 
@@ -48,28 +53,23 @@ def has_results(body: str | None) -> bool:
 def _fetch_partition(
     transport: Transport, headers: Mapping[str, str], max_pages: int, timeout_s: float, throttle_s: float, stop_rule: bool
 ):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for rec in batch.itertuples(index=False):
-                for page in range(1, max_pages + 1):
-                    url = rec.url_template.replace(_PAGE, str(page))
-                    try:
-                        status, body, error = transport(url, headers, timeout_s)
-                    except Exception as exc:
-                        status, body, error = 0, None, type(exc).__name__
-                    out.append(
-                        (rec.country_code, rec.country_name, rec.city, page, int(status), body, error,
-                         dt.datetime.now(dt.timezone.utc))
-                    )
-                    full = status == 200 and has_results(body)
-                    if full and throttle_s > 0:
-                        time.sleep(throttle_s)
-                    if stop_rule and not full:
-                        break
-            yield pd.DataFrame(
-                out, columns=["country_code", "country_name", "city", "page", "status", "body", "error", "fetched_at"]
-            )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rec in (row for batch in batches for row in batch.to_pylist()):
+            for page in range(1, max_pages + 1):
+                url = rec["url_template"].replace(_PAGE, str(page))
+                try:
+                    status, body, error = transport(url, headers, timeout_s)
+                except Exception as exc:
+                    status, body, error = 0, None, type(exc).__name__
+                place = [rec["country_code"], rec["country_name"], rec["city"]]
+                # Every page leaves the task as soon as it is there.
+                row = [*place, page, int(status), body, error, dt.datetime.now(dt.timezone.utc)]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, ARROW_TYPES)], names=PAGE_COLUMNS)
+                full = status == 200 and has_results(body)
+                if full and throttle_s > 0:
+                    time.sleep(throttle_s)
+                if stop_rule and not full:
+                    break
 
     return run
 
@@ -104,7 +104,7 @@ def fetch_pages(
         search_url(base, "country_code", city, F.lit(_PAGE), what=what, page_size=page_size).alias("url_template"),
     )
     run = _fetch_partition(transport, dict(headers or {}), max_pages, timeout_s, throttle_s, stop_rule)
-    return todo.repartition(parallelism).mapInPandas(run, PAGES_SCHEMA)
+    return todo.repartition(parallelism).mapInArrow(run, PAGES_SCHEMA)
 
 
 def fetch_and_store(pages: DataFrame, target: str) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from studypay.session import materialize
 
@@ -25,6 +25,8 @@ def _write_files(root: str):
                 # Write beside the target, then rename over it: a rerun or a
                 # retried task replaces the file whole, never half-written.
                 tmp = f"{base.rstrip('/')}/.{uuid.uuid4().hex}.tmp"
+                if "/" in name:
+                    fs.create_dir(final.rpartition("/")[0], recursive=True)
                 with fs.open_output_stream(tmp) as out:
                     out.write((body or "").encode("utf-8"))
                 fs.move(tmp, final)
@@ -50,7 +52,7 @@ def land_documents(docs: DataFrame, root: str, subfolder: str | None = None) ->
     gives an empty file. ``root`` is read as Spark reads paths. The returned
     rows are checkpointed, so the files are written once per call.
 
-    With ``subfolder`` (for example the run's week) files land in
+    With ``subfolder`` (the run's date, as 2026-06-08) files land in
     ``<root>/<subfolder>/``, so a file stream over ``root`` sees each week's
     documents as new files instead of overwritten ones.
     """
@@ -61,17 +63,21 @@ def land_documents(docs: DataFrame, root: str, subfolder: str | None = None) ->
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Each landed file below ``root`` whole, with its name: ``file_name``, ``body``.
-
-    File names come back decoded (the file source reports them URL-encoded).
-    """
+    """Each landed file below ``root`` whole, with the name it was landed under: ``file_name``, ``body``."""
     files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
-    return files.select(landed_file_name().alias("file_name"), F.col("value").alias("body"))
+    return files.select(landed_file_name(spark, root).alias("file_name"), F.col("value").alias("body"))
 
 
-def landed_file_name():
-    """The decoded name of the file a row was read from."""
-    return F.try_url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def landed_file_name(spark: SparkSession, root: str) -> Column:
+    """The name below ``root`` of the file a row was read from, without the subfolder of a dated run.
+
+    File sources report paths URL-encoded. A name may itself hold slashes, as some
+    city names do.
+    """
+    path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(qualified(spark, root)).toUri().getPath().rstrip("/") + "/"
+    name = F.substr(path, F.instr(path, base) + F.lit(len(base)))
+    return F.regexp_replace(name, r"^\d{4}-\d{2}-\d{2}/", "")
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

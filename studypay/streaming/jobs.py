@@ -202,49 +202,46 @@ def stream_landed_postings_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_landed_postings(spark, root, country_map, StreamPaths.fresh(spark, "landed_postings"))
 
 
-def ingest_new_pages(
-    spark: SparkSession, folder: str, paths: StreamPaths, pattern: str = "search_pages.parquet", max_files: int | None = None
-) -> DataFrame:
-    """Stage the status-200 pages landed since the last run, with running StagingId.
-
-    Batch ``n`` numbers its pages after the largest StagingId of the batches
-    before ``n`` and replaces only its own ``batch_id=n`` partition, so a
-    retried or restarted batch writes its rows once and the ids stay 1..n.
-    Each batch also records its last id in a one-row-per-batch offsets table,
-    so finding the next id never rescans the staged documents.
+def _stage_stream(stream: DataFrame, paths: StreamPaths, order: str, tiebreak: tuple[str, ...], columns: str) -> DataFrame:
+    """Stage an available-now stream of documents with running StagingId; returns all staged ``columns``.
+
+    Batch ``n`` numbers its rows after the last id of the batches before ``n`` and
+    replaces only its own ``batch_id=n`` partition, so a retried or restarted batch
+    writes its rows once and the ids stay 1..n. Each batch also records its last id
+    in a one-row-per-batch offsets table, so finding the next id never rescans the
+    staged documents.
     """
-    staging = paths.sink
-    offsets = f"{paths.sink}_offsets"
+    spark, staging, offsets = stream.sparkSession, paths.sink, f"{paths.sink}_offsets"
+    names = [c.split()[0] for c in columns.split(", ")]
+
+    def replace_batch(rows: DataFrame, target: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         offset = 0
         if table_exists(spark, offsets):
             top = spark.read.parquet(offsets).where(F.col(_BATCH) < batch_id).agg(F.max("last_id")).first()[0]
             offset = int(top or 0)
-        docs = raw_documents(batch)
-        keyed = assign_keys(docs, "_n", "page_id").select(
-            "page_id", (F.col("_n") + F.lit(offset)).alias("StagingId"), "RawJsonData", "SourceFileName", "LoadDate",
-            F.lit(int(batch_id)).alias(_BATCH),
-        )
-        keyed = materialize(keyed)
-        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(staging)
+        keyed = assign_keys(batch, "_n", order, tiebreak=tiebreak).withColumn("StagingId", F.col("_n") + F.lit(offset))
+        keyed = materialize(keyed.select(*names, F.lit(int(batch_id)).alias(_BATCH)))
+        replace_batch(keyed, staging)
         last = keyed.agg(F.coalesce(F.max("StagingId"), F.lit(offset).cast("long")).alias("last_id"))
-        (
-            last.withColumn(_BATCH, F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_BATCH)
-            .parquet(offsets)
-        )
+        replace_batch(last.withColumn(_BATCH, F.lit(int(batch_id))), offsets)
 
-    stream = read_stream(spark, folder, pattern, max_files)
     _run(stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
     if not table_exists(spark, staging):
-        return spark.createDataFrame([], "page_id bigint, StagingId bigint, RawJsonData string, SourceFileName string, "
-                                         "LoadDate timestamp")
+        return spark.createDataFrame([], columns)
     return spark.read.parquet(staging).drop(_BATCH)
 
 
+def ingest_new_pages(
+    spark: SparkSession, folder: str, paths: StreamPaths, pattern: str = "search_pages.parquet", max_files: int | None = None
+) -> DataFrame:
+    """Stage the status-200 pages landed since the last run, with running StagingId in page_id order."""
+    columns = "page_id bigint, StagingId bigint, RawJsonData string, SourceFileName string, LoadDate timestamp"
+    return _stage_stream(raw_documents(read_stream(spark, folder, pattern, max_files)), paths, "page_id", (), columns)
+
+
 def ingest_new_pages_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: stage the status-200 pages landed since the last run, with running StagingId."""
     return ingest_new_pages(spark, root, StreamPaths.fresh(spark, "raw_staging"))
@@ -253,46 +250,17 @@ def ingest_new_pages_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_landed_files(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Stage the raw documents landed below ``landing`` since the previous call.
 
-    A text stream reads each new file whole. Batch ``n`` numbers its files
-    after the last id of the batches before it and replaces only its own
-    ``batch_id=n`` partition, as :func:`ingest_new_pages` does. A file stream
-    never rereads a path it has seen, so land each run under a new subfolder
-    (``land_documents(..., subfolder=week)``).
+    A text stream reads each new file whole. It never rereads a path it has seen, so
+    land each run under a new subfolder (``land_documents(..., subfolder=date)``).
     """
     from studypay.sources.landing import landed_file_name
 
-    staging = paths.sink
-    offsets = f"{paths.sink}_offsets"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        offset = 0
-        if table_exists(spark, offsets):
-            top = spark.read.parquet(offsets).where(F.col(_BATCH) < batch_id).agg(F.max("last_id")).first()[0]
-            offset = int(top or 0)
-        docs = batch.withColumn("_h", F.xxhash64("SourceFileName"))
-        keyed = assign_keys(docs, "_n", "_h", tiebreak=["SourceFileName"]).select(
-            (F.col("_n") + F.lit(offset)).alias("StagingId"), "RawJsonData", "SourceFileName", "LoadDate",
-            F.lit(int(batch_id)).alias(_BATCH),
-        )
-        keyed = materialize(keyed)
-        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH).parquet(staging)
-        last = keyed.agg(F.coalesce(F.max("StagingId"), F.lit(offset).cast("long")).alias("last_id"))
-        (
-            last.withColumn(_BATCH, F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_BATCH)
-            .parquet(offsets)
-        )
-
     reader = spark.readStream.option("wholetext", True).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     stream = reader.text(landing).select(
-        F.col("value").alias("RawJsonData"), landed_file_name().alias("SourceFileName"),
+        F.col("value").alias("RawJsonData"), landed_file_name(spark, landing).alias("SourceFileName"),
         F.current_timestamp().alias("LoadDate"),
-    )
-    _run(stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    if not table_exists(spark, staging):
-        return spark.createDataFrame([], "StagingId bigint, RawJsonData string, SourceFileName string, LoadDate timestamp")
-    return spark.read.parquet(staging).drop(_BATCH)
+    ).withColumn("_h", F.xxhash64("SourceFileName"))
+    columns = "StagingId bigint, RawJsonData string, SourceFileName string, LoadDate timestamp"
+    return _stage_stream(stream, paths, "_h", ("SourceFileName",), columns)

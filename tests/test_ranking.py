@@ -42,3 +42,32 @@ def test_dense_rank_within_matches_window(spark, rows):
     want = r.withColumn("dr2", F.when(F.col("v").isNotNull(), F.dense_rank().over(Window.partitionBy("g").orderBy(
         F.col("v").asc_nulls_last()))))
     assert got.join(want, "id").where(~F.col("dr").eqNullSafe(F.col("dr2"))).count() == 0
+
+
+def test_clustered_hot_group_is_cut_into_even_ranges(spark):
+    from studypay.operators import BUCKET, range_buckets
+
+    rng = random.Random(11)
+    # Nine in ten values of the hot group lie within a millionth of its span.
+    values = [("hot", rng.random() if rng.random() < 0.9 else rng.uniform(0, 1e6)) for _ in range(20_000)]
+    df = spark.createDataFrame([*values, ("hot", None), ("hot", float("nan")), ("cold", 5.0), (None, 1.0)], "g string, o double")
+    cut = range_buckets(df, "o", by=["g"], rows_per_bucket=1000)
+    sizes = {r[BUCKET]: r["count"] for r in cut.where("g = 'hot'").groupBy(BUCKET).count().collect()}
+    assert len(sizes) >= 20 and max(sizes.values()) < 1500
+    ends = cut.where("g = 'hot' and o is not null").groupBy(BUCKET).agg(F.min("o").alias("low"), F.max("o").alias("high"))
+    ends = [(r["low"], r["high"]) for r in ends.orderBy(BUCKET).collect()]
+    assert all(a[1] < b[0] for a, b in zip(ends, ends[1:-1])), "ranges follow one another"
+
+
+@pytest.mark.parametrize("per_bucket", [7, 200_000])
+def test_medians_equal_sorted_ones(spark, rows, per_bucket):
+    import statistics
+
+    from studypay.operators import medians_within
+
+    groups = {}
+    for r in rows.where("o is not null").collect():
+        groups.setdefault(r["g"], []).append(r["o"])
+    got = {r["g"]: r["median"] for r in medians_within(rows, ["g"], "o", rows_per_bucket=per_bucket).collect()}
+    assert got == pytest.approx({g: statistics.median(v) for g, v in groups.items()})
+    assert medians_within(rows.where("o is null"), ["g"], "o").count() == 0

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from studypay.functions import week_monday
 from studypay.plans.pages import postings_from_pages, search_results
-from studypay.plans.refresh import StoredWarehouse, load_tables
+from studypay.plans.refresh import load_tables
 from studypay.plans.warehouse import build_warehouse
 from studypay.session import fresh_dir, materialize
+from studypay.sources.store import TableStore
 from studypay.sources.tables import Tables
 
 PLACE = ["country_code", "city"]
@@ -56,7 +57,7 @@ def posting_activity(search_pages: DataFrame) -> DataFrame:
     )
 
 
-def set_active_flags(store: StoredWarehouse, activity: DataFrame) -> DataFrame:
+def set_active_flags(store: TableStore, activity: DataFrame) -> DataFrame:
     """Set ``is_active`` in the stored job fact; returns the state of every posting id in it.
 
     Only parts of the fact in which a flag changes are rewritten, and all of them
@@ -82,7 +83,7 @@ def set_active_flags(store: StoredWarehouse, activity: DataFrame) -> DataFrame:
 def refresh_active_flags_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the warehouse from the stored pages into ``target``, then set the job fact's active flags."""
     t = Tables(spark, root)
-    store = StoredWarehouse(spark, target or fresh_dir(spark, "active_postings"))
+    store = TableStore(spark, target or fresh_dir(spark, "active_postings"))
     if not store.parts:
         postings = materialize(postings_from_pages(t.search_pages, t.country_map))
         load_tables(store, build_warehouse(t.cost_rows, postings), t.search_pages.agg(F.max(week_monday("fetched_at"))).first()[0])

@@ -4,6 +4,7 @@ history, company-dimension upserts, weekly fact appends, new and gone ids."""
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from studypay.functions import week_monday
 from studypay.operators import BUCKET, HOT, assign_keys, first_non_null_seen, first_per_key, range_buckets
 from studypay.plans.warehouse import WarehouseParts, dim_companies, fact_job_postings, job_fact_dimensions
-from studypay.sources.landing import list_committed, table_exists
+from studypay.sources.landing import table_exists
+from studypay.sources.store import Part, TableStore
 from studypay.sources.tables import Tables
 from studypay.session import materialize
 
@@ -81,15 +83,14 @@ def _week_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """Upsert one batch of sightings into a current-postings state.
+def merge_state(state: DataFrame, new: DataFrame) -> DataFrame:
+    """Upsert one batch of sightings (one row per id) into a current-postings state.
 
     Unseen ids are inserted; a seen id takes the newer sighting (greatest
     fetched_at, then src_ord), its earliest sighting and the summed count.
     """
-    new = _week_state(rows)
     o = state.select(*[F.col(c).alias(f"o_{c}") for c in STATE_COLUMNS])
-    j = o.join(new, o["o_job_id"] == new["job_id"], "full_outer")
+    j = o.join(new.select(*STATE_COLUMNS), F.col("o_job_id") == F.col("job_id"), "full_outer")
     newer = F.col("job_id").isNotNull() & (
         F.col("o_job_id").isNull()
         | (F.struct("fetched_at", "src_ord") > F.struct(F.col("o_fetched_at"), F.col("o_src_ord")))
@@ -103,61 +104,65 @@ def merge_state(state: DataFrame, rows: DataFrame) -> DataFrame:
     ).select(*STATE_COLUMNS)
 
 
-def _snapshots(spark: SparkSession, target: str) -> list[tuple[int, dt.date, str]]:
-    """Committed snapshots ``v=<seq>_week=<monday>`` as (seq, week, folder), oldest first."""
-    out = []
-    for name in list_committed(spark, target, "v="):
-        seq, week = name[2:].split("_week=")
-        out.append((int(seq), dt.date.fromisoformat(week), f"{target}/{name}"))
-    return sorted(out)
-
-
-def _week_parts(spark: SparkSession, target: str) -> dict[dt.date, str]:
-    """The latest stored sightings summary of each merged week, ``w=<monday>_n=<seq>``."""
-    return {dt.date.fromisoformat(name[2:12]): f"{target}/{name}" for name in list_committed(spark, target, "w=")}
+def _summed_state(weeks: DataFrame) -> DataFrame:
+    """The state after all of the weekly summaries in ``weeks``."""
+    latest = F.max_by(F.struct(*_STATE_VALUES), F.struct("fetched_at", "src_ord")).alias("_l")
+    return weeks.groupBy("job_id").agg(
+        latest, F.min("first_seen").alias("first_seen"), F.sum("n_sightings").alias("n_sightings")
+    ).select("job_id", *[F.col(f"_l.{c}").alias(c) for c in _STATE_VALUES], "first_seen", "n_sightings")
 
 
-def _content(state: DataFrame) -> tuple:
-    """Values that tell two summaries apart: row count, sightings and a hash of all rows."""
-    row = state.agg(F.count("*"), F.sum("n_sightings"), F.bit_xor(F.xxhash64(*STATE_COLUMNS))).first()
-    return tuple(row)
+#: The two tables of a current-postings store: the state, and what each week told.
+STATE, WEEKS = "state", "weeks"
 
 
-def merge_week_into(postings: DataFrame, target: str, week: dt.date) -> bool:
-    """Merge one fetch week into the current-postings table at ``target``.
+def merge_week_into(postings: DataFrame, target: str, week: dt.date, buckets: int = 64) -> bool:
+    """Merge one fetch week into the current-postings table in ``target``; returns whether it changed.
 
-    Each week's sightings are stored as one row per id (``w=...``), and the table
-    is a series of committed snapshots ``v=<seq>_week=<monday>``. A new week is
-    merged into the last snapshot. A week that was merged before is compared
-    with what was stored for it: without a change nothing is written, and with
-    late rows its summary is replaced and the table rebuilt from all summaries.
-    A write cut short leaves no ``_SUCCESS`` marker and is redone. Returns True
-    when the table changed.
+    The table is cut into ``buckets`` by a hash of the id, and a merge rewrites only
+    those that hold an id with news; the number is fixed by the first merge. Each
+    week's sightings are kept as one row per id. A week merged before is compared
+    with what it told then: without a change nothing is written, and where late rows
+    changed something, those buckets are rebuilt from all weeks.
     """
     spark = postings.sparkSession
-    rows = postings.where(in_week("fetched_at", week))
-    done, parts = _snapshots(spark, target), _week_parts(spark, target)
-    merged = any(w == week for _, w, _ in done)
-    if merged and week in parts and _content(_week_state(rows)) == _content(spark.read.parquet(parts[week])):
+    store = TableStore(spark, target)
+    buckets = int(store.parts[0].checksum) if store.parts else buckets
+    bucket = F.pmod(F.xxhash64("job_id"), F.lit(buckets)).cast("int").alias("bucket")
+    fresh = materialize(_week_state(postings.where(in_week("fetched_at", week))).select("*", bucket))
+    told = store.of(WEEKS, week)
+    news = fresh
+    if told:
+        before = store.read(WEEKS, told).select(*STATE_COLUMNS, bucket)
+        news = fresh.exceptAll(before).union(before.exceptAll(fresh))
+    touched = sorted(r["bucket"] for r in news.select("bucket").distinct().collect())
+    if not touched:
         return False
-    number = int(parts[week].rpartition("_n=")[2]) + 1 if week in parts else 0
-    _week_state(rows).write.mode("overwrite").parquet(f"{target}/w={week.isoformat()}_n={number:06d}")
-    seq = done[-1][0] + 1 if done else 0
-    if done and not merged:
-        snapshot = merge_state(spark.read.parquet(done[-1][2]), rows)
+
+    def is_touched(part: Part) -> bool:
+        return int(part.part.rpartition("=")[2]) in touched
+
+    def write(table: str, rows: DataFrame) -> list[Part]:
+        # Every part notes the number of buckets.
+        return [replace(p, checksum=str(buckets)) for p in store.write_buckets(table, week, rows, "bucket", touched)]
+
+    mine = fresh.where(F.col("bucket").isin(touched))
+    kept = [p for p in store.parts if not is_touched(p) or (p.table_name == WEEKS and p.week != week)]
+    own = write(WEEKS, mine)
+    if told:
+        others = [p for p in kept if p.table_name == WEEKS and is_touched(p)]
+        weeks = reduce(DataFrame.union, [store.read(WEEKS, ps).select(*STATE_COLUMNS) for ps in (others, own) if ps])
+        state = _summed_state(weeks)
     else:
-        stored = reduce(DataFrame.union, map(spark.read.parquet, _week_parts(spark, target).values()))
-        latest = F.max_by(F.struct(*_STATE_VALUES), F.struct("fetched_at", "src_ord")).alias("_l")
-        snapshot = stored.groupBy("job_id").agg(
-            latest, F.min("first_seen").alias("first_seen"), F.sum("n_sightings").alias("n_sightings")
-        ).select("job_id", *[F.col(f"_l.{c}").alias(c) for c in _STATE_VALUES], "first_seen", "n_sightings")
-    snapshot.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{target}/v={seq:06d}_week={week.isoformat()}")
+        held = [p for p in store.of(STATE) if is_touched(p)]
+        state = merge_state(store.read(STATE, held), mine) if held else mine.select(*STATE_COLUMNS)
+    store.commit(kept + own + write(STATE, state.select("*", bucket)))
     return True
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame:
-    """The latest snapshot of a current-postings table."""
-    return spark.read.parquet(_snapshots(spark, target)[-1][2])
+    """The current-postings table in ``target``."""
+    return TableStore(spark, target).read(STATE).select(*STATE_COLUMNS)
 
 
 def latest_posting_state_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -5,24 +5,18 @@ does not hold yet, numbered on from the highest key, and the facts of the week's
 own postings; keys once given never change. Territory coordinates and currency
 codes follow all postings loaded so far.
 
-Every table is a set of Parquet folders (parts), and a commit record names the
-parts that make up all tables. A load writes its parts under new names, dimensions
-before facts, and then one commit record, so readers see a week entirely or not at
-all. A load that was stopped has left no record and is simply done again. The
-record also keeps a checksum of the postings each week was loaded from: a week
+The tables lie in a :class:`TableStore`. A load writes its parts, dimensions before
+facts, and then one commit record, so readers see a week entirely or not at all. A
+load that was stopped has left no record and is simply done again. The record also
+keeps a checksum of the postings each week was loaded from: a week
 loaded again adds nothing, unless late postings have arrived for it, in which case
 its facts are replaced by the fuller ones.
-
-One loader runs at a time. Parts that no record names (of stopped loads, or
-replaced) are never read; deleting them is left to storage rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,65 +37,21 @@ from studypay.plans.warehouse import (
 )
 from studypay.schemas import CONTRACT_TYPE_NAME, WAREHOUSE_TABLES
 from studypay.session import fresh_dir, materialize, run_concurrently
-from studypay.sources.landing import list_committed
-from studypay.sources.sinks import write_table
+from studypay.sources.store import Part, TableStore
 from studypay.sources.tables import Tables
 
 #: Per-week sums kept beside the warehouse, from which coordinates and currency codes are brought up to date.
 CITY_SUMS, RATE_FIRSTS = "city_sums", "rate_firsts"
-COMMIT_SCHEMA = "table_name string, week date, part string, row_count bigint, checksum string"
 REFRESH_SCHEMA = "week date, table_name string, rows_added bigint"
 
 
-@dataclass(frozen=True)
-class Part:
-    """One folder of a table, and the week that wrote it."""
-
-    table_name: str
-    week: dt.date
-    part: str
-    row_count: int
-    checksum: str | None = None
-
-
-class StoredWarehouse:
-    """The committed parts of the warehouse in folder ``target``."""
-
-    def __init__(self, spark: SparkSession, target: str):
-        self.spark, self.target = spark, target.rstrip("/")
-        commits = list_committed(spark, self.target, "commit-")
-        self.number = int(commits[-1].split("-")[1]) if commits else 0
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.target}/{commits[-1]}").collect() if commits else []
-        self.parts = [Part(**r.asDict()) for r in rows]
-
-    def of(self, table: str, week: dt.date | None = None) -> list[Part]:
-        return [p for p in self.parts if p.table_name == table and week in (None, p.week)]
-
-    def read(self, table: str, parts: list[Part] | None = None) -> DataFrame:
-        """A table, or some of its parts."""
-        parts = self.of(table) if parts is None else parts
-        return self.spark.read.parquet(*[f"{self.target}/{table}/{p.part}" for p in parts])
-
-    def write(self, table: str, week: dt.date, rows: DataFrame, checksum: str | None = None) -> Part:
-        """Write a new part; it belongs to the table once it is committed."""
-        name = f"{week.isoformat()}-{uuid.uuid4().hex}"
-        return Part(table, week, name, write_table(rows, name, f"{self.target}/{table}"), checksum)
-
-    def commit(self, parts: list[Part]) -> None:
-        """Make ``parts`` the content of the warehouse, all tables at once."""
-        rows = [(p.table_name, p.week, p.part, p.row_count, p.checksum) for p in parts]
-        name = f"commit-{self.number + 1:08d}-{uuid.uuid4().hex}"
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self.target}/{name}")
-        self.parts, self.number = parts, self.number + 1
-
-
 def stored_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The eight tables of the warehouse in ``target`` as of its last complete load."""
-    store = StoredWarehouse(spark, target)
+    store = TableStore(spark, target)
     return {t: store.read(t).select(*TABLE_COLUMNS[t]) for t in WAREHOUSE_TABLES if store.of(t)}
 
 
-def load_tables(store: StoredWarehouse, tables: Mapping[str, DataFrame], week: dt.date) -> None:
+def load_tables(store: TableStore, tables: Mapping[str, DataFrame], week: dt.date) -> None:
     """Add whole tables to the warehouse in one commit, dimensions before facts."""
     names = [n for n in WAREHOUSE_TABLES if n in tables]
     written = []
@@ -141,7 +91,7 @@ def week_members(salaried: DataFrame) -> dict[str, DataFrame]:
     return {name: found.where(F.col("gid") == gid) for name, gid in ids.items()}
 
 
-def add_members(store: StoredWarehouse, table: str, week: dt.date, members: DataFrame, pairs: Mapping[str, str],
+def add_members(store: TableStore, table: str, week: dt.date, members: DataFrame, pairs: Mapping[str, str],
                 key: str, constants: Mapping[str, str] | None = None) -> list[Part]:
     """Write the members (column -> dimension column in ``pairs``) that ``table`` lacks, numbered on from its highest key."""
     fresh, top = members.select(*pairs, "first_ord"), 0
@@ -158,7 +108,7 @@ def add_members(store: StoredWarehouse, table: str, week: dt.date, members: Data
     return [part] if part.row_count else []
 
 
-def add_dates(store: StoredWarehouse, week: dt.date, dates: DataFrame) -> list[Part]:
+def add_dates(store: TableStore, week: dt.date, dates: DataFrame) -> list[Part]:
     """Write the creation dates that the date dimension lacks; their keys are the dates themselves."""
     fresh = dates.where("day is not null").select(F.date_format("day", "yyyy-MM-dd").alias("Date"), date_key("day").alias("DateID"))
     if store.of("DimDate"):
@@ -185,7 +135,7 @@ def labelled(keys: DataFrame, firsts: DataFrame) -> DataFrame:
     return joined.select("CurrencyID", "Money", F.coalesce("_code", F.lit("USD")).alias("CurrencyCode"))
 
 
-def refresh_week(store: StoredWarehouse, cost_rows: DataFrame, rates: DataFrame, postings: DataFrame, week: dt.date) -> dict[str, int]:
+def refresh_week(store: TableStore, cost_rows: DataFrame, rates: DataFrame, postings: DataFrame, week: dt.date) -> dict[str, int]:
     """Load the postings of one fetch week; returns the rows added to each table.
 
     ``rates`` are the conversion rates of :func:`country_rates`. The first load
@@ -266,7 +216,7 @@ def refresh_warehouse(cost_rows: DataFrame, postings: DataFrame, target: str) ->
     loaded before cost one scan each and add nothing unless late postings came in.
     """
     spark = postings.sparkSession
-    store, rates = StoredWarehouse(spark, target), materialize(country_rates(cost_rows))
+    store, rates = TableStore(spark, target), materialize(country_rates(cost_rows))
     rows = []
     for week in fetch_weeks(postings):
         added = refresh_week(store, cost_rows, rates, postings, week)

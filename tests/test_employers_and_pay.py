@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from studypay.plans import activity, employers, premium
-from studypay.plans.refresh import StoredWarehouse, load_tables
+from studypay.plans.refresh import load_tables
 from studypay.plans.warehouse import with_usd_salaries
 from studypay.plans.costs import country_rates
 from studypay.session import fresh_dir
+from studypay.sources.store import TableStore
 from studypay.sources.tables import Tables
 
 
@@ -100,7 +101,7 @@ def test_only_complete_later_searches_switch_postings_off(pages):
 
 
 def test_flags_change_in_place(spark, pages):
-    store = StoredWarehouse(spark, fresh_dir(spark, "test_flags"))
+    store = TableStore(spark, fresh_dir(spark, "test_flags"))
     columns = "job_id string, title string, location long, contract_attributes long, salary_min long, salary_mean long, salary_max long, " \
               "url string, company long, created_at int, is_active int"
     facts = [[(j, "t", n, 1, 2, 3, 4, None, 5, 0, 1) for n, j in enumerate(ids)] for ids in (["found", "gone", "gone", None], ["stays"])]
@@ -109,7 +110,7 @@ def test_flags_change_in_place(spark, pages):
     before = store.of("fact_job_postings")
     got = {r["job_id"]: r["is_active"] for r in activity.set_active_flags(store, activity.posting_activity(pages)).collect()}
     assert got == {"found": 1, "gone": 0, "stays": 1}
-    stored = {tuple(r) for r in StoredWarehouse(spark, store.target).read("fact_job_postings").collect()}
+    stored = {tuple(r) for r in TableStore(spark, store.target).read("fact_job_postings").collect()}
     assert stored == {(*r[:-1], 0 if r[0] == "gone" else 1) for rows in facts for r in rows}
     after = store.of("fact_job_postings")
     assert before[1] in after and before[0] not in after, "only the part with a changed flag is rewritten"

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from studypay.plans import postings as P
 from studypay.sources.tables import Tables
@@ -97,6 +98,25 @@ def test_weekly_merge_is_idempotent(spark, odd_postings):
     assert (got.loc[last.index, "n_sightings"] == p.groupby("job_id").size().loc[last.index]).all()
 
 
+def test_merge_rewrites_only_buckets_with_news(spark, odd_postings):
+    from studypay.session import fresh_dir
+    from studypay.sources.store import TableStore
+
+    target, weeks = fresh_dir(spark, "test_buckets"), P.fetch_weeks(odd_postings)
+    P.merge_week_into(odd_postings, target, weeks[0], buckets=16)
+    before = {p.part for p in TableStore(spark, target).of(P.STATE)}
+    few = odd_postings.where(P.in_week("fetched_at", weeks[1]) & F.col("job_id").isNotNull()).limit(2)
+    assert P.merge_week_into(few, target, weeks[1])
+    after = {p.part for p in TableStore(spark, target).of(P.STATE)}
+    assert len(before) == 16 == len(after) and len(before - after) <= 2
+    # The rest of that week arrives late.
+    assert P.merge_week_into(odd_postings, target, weeks[1])
+    rows = odd_postings.where(P.in_week("fetched_at", weeks[0]) | P.in_week("fetched_at", weeks[1]))
+    want = P._week_state(rows)
+    got = P.current_state(spark, target)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_company_upsert_never_renumbers(spark, odd_postings):
     from studypay.plans.warehouse import dim_companies
     from studypay.session import fresh_dir

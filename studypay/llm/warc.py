@@ -1,23 +1,29 @@
 """A content-addressed web archive: payload bytes stored once, record headers apart.
 
 An archive is a folder with two Parquet tables. ``payloads`` holds each distinct
-payload once, under its SHA-256 digest; ``headers`` holds the exact WARC header
-of every record with the digest of its payload. Joining them gives back the
-records byte for byte. Digests are computed again from the stored bytes when an
-archive is read, and a mismatch stops the job.
+payload once, compressed, under its SHA-256 digest; ``headers`` holds the exact WARC
+header of every record with the digest of its payload. Joining them gives back the
+records byte for byte. Payloads travel compressed and are unpacked where they are
+used; their digests are then computed again, and a mismatch stops the job.
 
 Of records with equal payloads of at least ``revisit_from`` bytes, the one with
 the largest id is a ``response`` and the others are ``revisit`` records that
 refer to it. Null and empty payloads are responses of 0 bytes. Rows repeated
 with the same id and payload are equal records. A null url gives an empty target.
+Other columns are ignored, and an empty table gives an empty archive.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from studypay.llm.batches import read_table
+from studypay.llm.batches import read_table, slices, unpack_text
 from studypay.session import fresh_dir, materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -45,6 +51,45 @@ def record_headers(records: DataFrame, date: str) -> DataFrame:
     return records.withColumn("header", F.concat(*parts))
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Compress the ``payload`` of rows with place and digest, as ``data`` with its plain ``size``."""
+
+    def run(batches):
+        codec = pa.Codec("zstd", compression_level=3)
+        for batch in batches:
+            for part in slices(batch, "payload"):
+                plain = part.column("payload").to_pylist()
+                yield pa.RecordBatch.from_pydict({
+                    "place": part.column("place"), "digest": part.column("digest"), "size": pa.array(map(len, plain), pa.int64()),
+                    "data": pa.array([codec.compress(p, asbytes=True) if p else b"" for p in plain], pa.binary()),
+                })
+
+    return rows.select("place", "digest", "payload").mapInArrow(run, "place string, digest string, size long, data binary")
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """Put the checked ``payload`` in place of ``data`` and ``size``; all other columns stay."""
+    schema = StructType([f for f in rows.schema if f.name not in ("data", "size")] + [StructField("payload", BinaryType())])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches):
+        last, payload = None, b""
+        for batch in batches:
+            for part in slices(batch, "data"):
+                found = []
+                for digest, size, data in zip(*(part.column(c).to_pylist() for c in ("digest", "size", "data"))):
+                    # Records with the same payload follow one another after the join.
+                    if digest != last:
+                        last, payload = digest, unpack_text(data, size)
+                        if hashlib.sha256(payload).hexdigest() != digest:
+                            raise ValueError(f"damaged payload {digest}")
+                    found.append(payload)
+                columns = [part.column(n).cast(arrow.field(n).type) for n in arrow.names[:-1]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], schema=arrow)
+
+    return rows.mapInArrow(run, schema)
+
+
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -56,8 +101,8 @@ def write_archive(
 ) -> None:
     """Write one record per row into a new archive folder.
 
-    Only digests are grouped; payload bytes move once, to meet the choice of the
-    row that stores them.
+    Only digests are grouped; payloads move once, compressed, to meet the choice of
+    the row that stores them, and repeats of that row are dropped where they arrive.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
@@ -73,12 +118,11 @@ def write_archive(
     known = known.withColumn("refers_to", F.when(revisit, F.col("keeper")))
     record_headers(known, date).select("page_id", "digest", "header").write.parquet(f"{folder}/headers")
 
-    kept = pages.withColumn("digest", digest).alias("p").join(
-        keepers.alias("k"),
-        F.col("p.page_id").eqNullSafe(F.col("k.keeper")) & (F.col("p.digest") == F.col("k.digest")),
-        "left_semi",
-    )
-    kept.dropDuplicates(["digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
+    # As text, a null id is a place like any other, so rows are dealt by plain columns and stay where they meet.
+    place = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias("place")
+    payloads = packed(pages.select(place("page_id"), digest.alias("digest"), "payload"))
+    kept = payloads.join(keepers.select(place("keeper"), "digest"), ["place", "digest"], "left_semi")
+    kept.dropDuplicates(["place", "digest"]).select("digest", "size", "data").write.parquet(f"{folder}/payloads")
 
 
 def _field(name: str):
@@ -99,30 +143,24 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Stored payloads, each checked against the digest that names it."""
-    stored = spark.read.parquet(f"{folder}/payloads")
-    right = F.sha2("payload", 256) == F.col("digest")
-    return stored.withColumn("payload", F.when(right, F.col("payload")).otherwise(
-        F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary")))
+    return unpacked(spark.read.parquet(f"{folder}/payloads"))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of an archive: its fields, its full payload and its exact WARC bytes (``record``)."""
-    found = read_headers(spark, folder).join(read_payloads(spark, folder), "digest")
+    found = unpacked(read_headers(spark, folder).join(spark.read.parquet(f"{folder}/payloads"), "digest"))
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     return found.withColumn("record", F.concat(F.col("header").cast("binary"), body, F.lit(b"\r\n\r\n")))
 
 
 def archived_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page, read the archive back and describe each record.
+    """Archive every page, rebuild the records from the archive and describe each one.
 
-    Payload sizes and digests come from the stored bytes; they are computed
-    before the join, so that no payload is moved for them.
+    ``record_sha256`` is the digest of the record's exact bytes.
     """
     folder = fresh_dir(spark, "archive")
     write_archive(read_table(spark, root, "pages"), folder)
-    payloads = read_payloads(spark, folder).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-    )
-    return read_headers(spark, folder).join(payloads, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return read_records(spark, folder).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+        "record_type", "refers_to", F.sha2("record", 256).alias("record_sha256"),
     )

@@ -22,15 +22,17 @@ have the fingerprint of no terms.
 from __future__ import annotations
 
 import hashlib
+import math
 import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypay.llm.batches import map_texts, read_table, slices
+from studypay.llm.batches import map_texts, packed_texts, read_table, slices, unpack_text
 
 #: One in so many lexicon terms is kept, for each subset.
 SUBSETS = [rate for rate in (16, 64, 256, 1024) for _ in range(10)]
@@ -137,26 +139,34 @@ def in_order(docs: DataFrame) -> DataFrame:
 
     Runs are ranges of ids. Only the range ends and the largest id of each range
     reach the driver, so a task can walk its runs and see every row's successor.
-    The last row of all is followed by the first.
+    The last row of all is followed by the first. Rows that share an id are ordered
+    by the start of their text, then by its digest. Texts travel compressed, as
+    ``data`` and its plain ``size``.
     """
-    spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-sys.maxsize - 1))
-    runs = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = rows.select(key.alias("key"))
-    ends = known.approxQuantile("key", [i / runs for i in range(1, runs)], 0.2 / runs) if runs > 1 else []
-    ends = sorted({int(e) for e in ends or []})
-    run = lambda column: F.size(F.filter(F.array(*map(F.lit, ends)).cast("array<bigint>"), lambda e: e < column)) if ends else F.lit(0)
-    heads = known.groupBy(run(F.col("key")).alias("run")).agg(F.max("key").alias("head")).orderBy("run").collect()
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    runs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = docs.select(key.alias("key")).approxQuantile("key", [i / runs for i in range(1, runs)], 0.2 / runs) if runs > 1 else []
+    splits = [-math.inf, *sorted(set(ends or [])), math.inf]
+
+    def with_run(rows: DataFrame) -> DataFrame:
+        cut = Bucketizer(splits=splits, inputCol="place", outputCol="at").transform(rows.withColumn("place", F.col("key").cast("double")))
+        return cut.withColumn("run", F.col("at").cast("int")).drop("place", "at")
+
+    heads = with_run(docs.select(key.alias("key"))).groupBy("run").agg(F.max("key").alias("head")).orderBy("run").collect()
     before = {h["head"]: heads[(i + 1) % len(heads)]["run"] for i, h in enumerate(heads)}
     also = F.lit(None).cast("int")
     if before:
-        also = F.element_at(F.create_map(*[F.lit(x) for pair in before.items() for x in pair]), key).cast("int")
-    first, second = F.struct(run(key).alias("run"), F.lit(False).alias("extra")), F.struct(also.alias("run"), F.lit(True).alias("extra"))
+        also = F.element_at(F.create_map(*[F.lit(x) for pair in before.items() for x in pair]), F.col("key")).cast("int")
+    rows = with_run(docs.select("doc_id", text.alias("text"), key.alias("key"), F.left(text, F.lit(64)).alias("start"), F.md5(text).alias("digest")))
+    order = F.struct("doc_id", "key", "run", "start", "digest", also.alias("also"))
+    first = F.struct(F.col("id.run").alias("run"), F.lit(False).alias("extra"))
+    second = F.struct(F.col("id.also").alias("run"), F.lit(True).alias("extra"))
     places = F.explode(F.filter(F.array(first, second), lambda p: p["run"].isNotNull()))
     return (
-        rows.withColumn("key", key).withColumn("place", places).select("doc_id", "text", "key", "place.run", "place.extra")
-        .repartition(runs, "run").sortWithinPartitions("run", "extra", F.desc("key"), "text")
+        packed_texts(rows.select(order.alias("id"), "text")).withColumn("place", places)
+        .select("id.doc_id", "size", "data", "id.key", "id.start", "id.digest", "place.run", "place.extra")
+        .repartition(runs, "run").sortWithinPartitions("run", "extra", F.desc("key"), "start", "digest")
     )
 
 
@@ -181,10 +191,11 @@ def fingerprint_edits_job(spark: SparkSession, root: str) -> DataFrame:
         of = Fingerprinter(terms.value)
         last = None
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, "data"):
                 ids, out = [], []
-                for row in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "run", "extra"))):
-                    now = (*row, of(row[1]))
+                for doc, size, data, run, extra in zip(*(part.column(c).to_pylist() for c in ("doc_id", "size", "data", "run", "extra"))):
+                    text = unpack_text(data, size).decode()
+                    now = (doc, text, run, extra, of(text))
                     if last and last[2] == now[2] and not last[3]:
                         changed = edited(last[1], now[1])
                         mark = of(changed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypay.operators.ranges import best_trade_offs
-from studypay.plans.reports import study_payback_years, warehouse_views
+from studypay.plans.reports import offers_and_pay, study_payback_years
 
 FEES = ("Tuition_USD", "Rent_USD", "Insurance_USD", "Visa_Fee_USD")
 
@@ -33,5 +33,5 @@ def best_value_offers(
 
 def best_value_offers_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: study offers not beaten on both total cost and local pay."""
-    w = warehouse_views(spark, root)
+    w = offers_and_pay(spark, root)
     return best_value_offers(w["DimTerritory"], w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])

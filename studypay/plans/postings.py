@@ -254,7 +254,7 @@ def new_companies(existing: DataFrame, rows: DataFrame) -> DataFrame:
     top = existing.agg(F.max("CompaniesID")).first()[0] or 0
     firsts = first_non_null_seen(rows, "company", "src_ord")
     fresh = firsts.join(existing, firsts["company"] == existing["CompanyName"], "left_anti")
-    keyed = assign_keys(fresh, "_n", "first_ord")
+    keyed = assign_keys(materialize(fresh), "_n", "first_ord")
     return keyed.select(F.col("company").alias("CompanyName"), (F.col("_n") + F.lit(int(top))).alias("CompaniesID"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,30 +151,42 @@ _FOREIGN_KEYS = (
 
 
 def warehouse_key_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per foreign key: fact rows, zero date keys, unresolved keys and repeated dimension keys."""
+    """Per foreign key: fact rows, zero date keys, unresolved keys and repeated dimension keys.
+
+    Each fact is reduced to one row per combination of its keys in a single pass;
+    every dimension then answers for all of its fact's key columns at once.
+    """
     parts = []
-    for fact, col, dim, key in _FOREIGN_KEYS:
-        f = tables[fact].select(F.col(col).alias("fk"))
-        d = tables[dim]
-        keys = d.select(F.col(key).alias("dk")).distinct()
-        dup = d.groupBy(key).count().where(F.col("count") > 1).agg(F.count(F.lit(1))).scalar()
-        is_zero = (F.col("fk") == 0) if col == "created_at" else F.lit(False)
-        j = f.join(keys, f["fk"] == keys["dk"], "left")
-        stats = j.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(is_zero).alias("n_zero"),
-            F.count_if(~is_zero & F.col("dk").isNull()).alias("n_missing"),
-        )
-        parts.append(
-            stats.withColumn("dup_keys", dup).select(
-                F.lit(fact).alias("fact"), F.lit(col).alias("fact_column"), F.lit(dim).alias("dimension"),
-                "n_rows", "n_zero", "n_missing", "dup_keys",
+    for fact in dict.fromkeys(f for f, *_ in _FOREIGN_KEYS):
+        links = [link[1:] for link in _FOREIGN_KEYS if link[0] == fact]
+        pairs = [F.struct(F.lit(col).alias("fact_column"), F.col(col).cast("long").alias("fk")) for col, _, _ in links]
+        used = tables[fact].select(F.inline(F.array(*pairs))).groupBy("fact_column", "fk").agg(F.count(F.lit(1)).alias("n"))
+        held = [
+            tables[dim].groupBy(F.col(key).cast("long").alias("dk")).agg(F.count(F.lit(1)).alias("copies")).select(
+                F.lit(col).alias("column"), F.lit(dim).alias("dimension"), "dk", "copies"
             )
+            for col, dim, key in links
+        ]
+        keys = reduce(DataFrame.union, held)
+        on = (F.col("fact_column") == F.col("column")) & (F.col("fk") == F.col("dk"))
+        # A full join also brings the dimension keys that no fact row uses, which may be repeated too.
+        met = used.join(keys, on, "full_outer").withColumn("fact_column", F.coalesce("fact_column", "column"))
+        is_zero = (F.col("fact_column") == "created_at") & F.col("fk").eqNullSafe(0)
+        n = F.coalesce(F.col("n"), F.lit(0))
+        counts = met.groupBy("fact_column").agg(
+            F.sum(n).alias("n_rows"), F.sum(F.when(is_zero, n).otherwise(0)).alias("n_zero"),
+            F.sum(F.when(~is_zero & F.col("dk").isNull(), n).otherwise(0)).alias("n_missing"),
+            F.count_if(F.col("copies") > 1).alias("dup_keys"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        names = F.create_map(*[F.lit(x) for col, dim, _ in links for x in (col, dim)])
+        # Key columns of an empty fact without dimension rows still get their row.
+        listed = tables[fact].sparkSession.createDataFrame([(col,) for col, _, _ in links], "fact_column string")
+        full = listed.join(counts, "fact_column", "left")
+        parts.append(full.select(
+            F.lit(fact).alias("fact"), "fact_column", names[F.col("fact_column")].alias("dimension"),
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_zero", "n_missing", "dup_keys")],
+        ))
+    return reduce(DataFrame.union, parts)
 
 
 def warehouse_key_check_job(spark: SparkSession, root: str) -> DataFrame:

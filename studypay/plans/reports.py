@@ -18,7 +18,14 @@ from studypay.functions.parsing import parse_decimal
 from studypay.operators import dense_rank_within, medians_within, null_safe_join
 from studypay.plans.costs import typed_costs
 from studypay.plans.costs import country_rates
-from studypay.plans.warehouse import WarehouseParts, with_usd_salaries
+from studypay.plans.warehouse import (
+    currency_keys,
+    dim_major,
+    fact_education_cost,
+    territory_keys,
+    with_place,
+    with_usd_salaries,
+)
 from studypay.plans.warehouse import (
     SQL_DECIMAL,
     SQL_ISO_DATE,
@@ -30,7 +37,7 @@ from studypay.plans.warehouse import (
     _SQL_TERRITORY,
     _SQL_CURRENCY,
 )
-from studypay.session import materialize
+from studypay.session import materialize, run_concurrently
 from studypay.sources.tables import Tables
 
 #: HLL sketch size (log2 of buckets): relative standard error about 0.4%,
@@ -114,28 +121,40 @@ def study_roi_by_country(territory: DataFrame, paybacks: DataFrame) -> DataFrame
 
 def study_roi_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: per country, what studying costs and how long local pay takes to repay it."""
-    w = warehouse_views(spark, root)
+    w = offers_and_pay(spark, root)
     paybacks = study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
     return study_roi_by_country(w["DimTerritory"], paybacks)
 
 
-def warehouse_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The eight warehouse tables over the stored tables, with checkpointed dimensions."""
+def offers_and_pay(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """What comparing study costs with pay needs of the warehouse.
+
+    Territories (without coordinates), programmes and both facts, of which the job
+    fact holds only location and salary_mean. Companies are not numbered: a posting
+    without one is dropped, as in the full fact.
+    """
     t = Tables(spark, root)
-    parts = WarehouseParts(t.cost_rows, t.postings)
-    dims = parts.dimensions(checkpointed=True)
-    return {**dims, **parts.facts(dims)}
+    costs = typed_costs(t.cost_rows)
+    territory, major, currency = run_concurrently([
+        lambda: materialize(territory_keys(costs)), lambda: materialize(dim_major(costs)), lambda: materialize(currency_keys(costs)),
+    ])
+    placed = with_place(_salaried(t).where("company is not null"))
+    jobs = null_safe_join(placed, territory, [("_country", "Country"), ("_city", "City")], how="inner", keep_right=["TeritoryID"])
+    return {
+        "DimTerritory": territory, "DimMajor": major, "fact_education_cost": fact_education_cost(costs, territory, major, currency),
+        "fact_job_postings": jobs.select(F.col("TeritoryID").alias("location"), F.col("salary_mean_usd").alias("salary_mean")),
+    }
 
 
 def city_cost_vs_salary_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: per territory: postings, mean known USD pay, mean tuition and rent, and their ratio."""
-    w = warehouse_views(spark, root)
+    w = offers_and_pay(spark, root)
     return city_cost_vs_salary(w["DimTerritory"], w["fact_education_cost"], w["fact_job_postings"])
 
 
 def study_payback_years_job(spark: SparkSession, root: str) -> DataFrame:
     """Over the tables in ``root``: years of the location's median known pay needed to repay each study offer."""
-    w = warehouse_views(spark, root)
+    w = offers_and_pay(spark, root)
     return study_payback_years(w["DimMajor"], w["fact_education_cost"], w["fact_job_postings"])
 
 

@@ -154,7 +154,8 @@ def dim_major(costs: DataFrame) -> DataFrame:
 
 def dim_companies(postings: DataFrame) -> DataFrame:
     """One row per non-null employer name, compared exactly."""
-    return _companies_from(first_non_null_seen(postings, "company", "src_ord"))
+    # Stored first: numbering counts the members, and would read the postings again for that.
+    return _companies_from(materialize(first_non_null_seen(postings, "company", "src_ord")))
 
 
 def _companies_from(members: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def _companies_from(members: DataFrame) -> DataFrame:
 
 def dim_attributes(postings: DataFrame) -> DataFrame:
     """One row per (contract_time, category) pair, nulls included."""
-    return _attributes_from(first_seen(postings, ["contract_time", "category"], "src_ord"))
+    return _attributes_from(materialize(first_seen(postings, ["contract_time", "category"], "src_ord")))
 
 
 def _attributes_from(members: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,20 @@ def read_csv_inferred(
     return with_fees.select(*front, *[c for c in with_fees.columns if c not in front])
 
 
+def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first line with text in each file, null for files without any."""
+    from pyarrow import fs
+
+    def header(path: str) -> str | None:
+        uri = path.replace("file:/", "file:///", 1) if path.startswith("file:/") and not path.startswith("file:///") else path
+        files, name = (fs.LocalFileSystem(), uri[7:]) if uri.startswith("file://") else fs.FileSystem.from_uri(uri)
+        with io.TextIOWrapper(io.BufferedReader(files.open_input_file(name)), encoding="utf-8", errors="replace") as lines:
+            return next((line.rstrip("\r\n") for line in lines if line.strip()), None)
+
+    for batch in batches:
+        yield pd.DataFrame({"path": batch["path"], "header": [header(p) for p in batch["path"]]})
+
+
 def read_csv_declared(spark: SparkSession, root: str, columns=COST_COLUMNS) -> DataFrame:
     """Read every headered CSV below ``root`` as declared text columns.
 
@@ -66,11 +82,9 @@ def read_csv_declared(spark: SparkSession, root: str, columns=COST_COLUMNS) -> D
     read together. Empty text comes back null, empty files give no rows, and a
     file without one of the columns raises.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(root).select(
-        F.col("_metadata.file_path").alias("path"), "value",
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
-    )
-    headers = lines.where(F.trim("value") != "").groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    # Only the names of files are listed here, and of each file no more than its first line is read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
+    headers = files.mapInPandas(_first_lines, "path string, header string").where("header is not null")
     groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect()
 
     def read(paths: list[str]) -> DataFrame:
@@ -81,7 +95,7 @@ def read_csv_declared(spark: SparkSession, root: str, columns=COST_COLUMNS) -> D
             .option("quote", '"')
             .option("escape", "\\")
             .option("inferSchema", False)
-            .csv([unquote(path) for path in paths])
+            .csv(paths)
         )
         return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 

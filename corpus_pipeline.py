@@ -26,16 +26,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(score(F.col("text").cast("string")) < 0.5)
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened where the table has a column so named."""
+    taken = {c.lower() for c in docs.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
     Rows without an id stay. Rows that share an id are repeats only where the text is equal too.
     """
+    content, own, doc = unused(docs, "_content", "_own", "_doc")
     groups = similar_texts.row_groups(docs)
-    copies = groups.where("first != struct(id, content)").select(F.col("id").alias("doc_id"), F.col("content").alias("_content")).distinct()
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.withColumn("_content", similar_texts.content("text")).join(copies, ["doc_id", "_content"], "left_anti")
-    return kept.withColumn("_own", own).dropDuplicates(["doc_id", "_content", "_own"]).select(docs.columns)
+    copies = groups.where("first != struct(id, content)").select(F.col("id").alias(doc), F.col("content").alias(content)).distinct()
+    marked = docs.withColumn(content, similar_texts.content("text")).withColumn(doc, F.col("doc_id"))
+    kept = marked.join(copies, [doc, content], "left_anti")
+    # A row without an id is no other row's repeat.
+    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn(own, alone).dropDuplicates([doc, content, own]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +61,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that every source comes near its target number of words."""
-    copies = mixing.plan_copies(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    doc, copies, copy = unused(docs, "_doc", "_copies", "_copy")
+    planned = mixing.plan_copies(docs).groupBy(F.col("doc_id").alias(doc)).agg(F.max("copies").alias(copies))
+    taken = docs.join(planned, F.col("doc_id").eqNullSafe(F.col(doc))).where(F.col(copies) > 0)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,18 +116,21 @@ def _summed_state(weeks: DataFrame) -> DataFrame:
 STATE, WEEKS = "state", "weeks"
 
 
-def merge_week_into(postings: DataFrame, target: str, week: dt.date, buckets: int = 64) -> bool:
+def merge_week_into(postings: DataFrame, target: str, week: dt.date, buckets: int | None = None) -> bool:
     """Merge one fetch week into the current-postings table in ``target``; returns whether it changed.
 
     The table is cut into ``buckets`` by a hash of the id, and a merge rewrites only
-    those that hold an id with news; the number is fixed by the first merge. Each
+    those that hold an id with news. Their number is fixed by the first merge, by
+    default as many as there are shuffle partitions. Each
     week's sightings are kept as one row per id. A week merged before is compared
     with what it told then: without a change nothing is written, and where late rows
     changed something, those buckets are rebuilt from all weeks.
     """
     spark = postings.sparkSession
     store = TableStore(spark, target)
-    buckets = int(store.parts[0].checksum) if store.parts else buckets
+    if store.parts:
+        buckets = int(store.parts[0].checksum)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("job_id"), F.lit(buckets)).cast("int").alias("bucket")
     fresh = materialize(_week_state(postings.where(in_week("fetched_at", week))).select("*", bucket))
     told = store.of(WEEKS, week)

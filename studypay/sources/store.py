@@ -13,11 +13,15 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from studypay.sources.landing import list_committed
 from studypay.sources.sinks import write_table
 
+COMMIT_ARROW = pa.schema([
+    ("table_name", pa.string()), ("week", pa.date32()), ("part", pa.string()), ("row_count", pa.int64()), ("checksum", pa.string()),
+])
 COMMIT_SCHEMA = "table_name string, week date, part string, row_count bigint, checksum string"
 
 
@@ -63,7 +67,8 @@ class TableStore:
 
     def commit(self, parts: list[Part]) -> None:
         """Make ``parts`` the content of the store, all tables at once."""
-        rows = [(p.table_name, p.week, p.part, p.row_count, p.checksum) for p in parts]
+        # As an Arrow table the few rows reach Spark without starting Python workers.
+        rows = pa.Table.from_pylist([vars(p) for p in parts], schema=COMMIT_ARROW)
         name = f"commit-{self.number + 1:08d}-{uuid.uuid4().hex}"
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self.target}/{name}")
+        self.spark.createDataFrame(rows).coalesce(1).write.parquet(f"{self.target}/{name}")
         self.parts, self.number = parts, self.number + 1

@@ -7,7 +7,8 @@ however long the piece is. Entries made stale by a neighbour's merge are
 skipped when met. The cost is near linear even for pieces of many thousand bytes.
 
 Null and empty texts have no ids and decode to no bytes. Special tokens are
-never produced: their names are ordinary text.
+never produced: their names are ordinary text. Repeated
+rows get equal results, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

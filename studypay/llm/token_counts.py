@@ -7,7 +7,8 @@ minus the number of merges. Word counts are kept in a bounded per-task table,
 because most words repeat.
 
 Null and empty texts have 0 tokens. A special token written out in a text
-counts as one token, as the tokenizer library reads it by default.
+counts as one token, as the tokenizer library reads it by default. Repeated
+rows get equal results, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

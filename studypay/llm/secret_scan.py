@@ -2,20 +2,26 @@
 
 Three plain patterns give the base findings: a value assigned to a credential
 name (``assign``), access-key ids (``access``) and long hexadecimal strings
-(``hex``). On top of those, every line that holds ``:`` or ``=`` is lexed into
-name-literal pairs. A constant keeps its literal, so ``K = "..."`` followed by
-``db_password = K`` marks the literal of ``K``. A pair is reported (``literal``)
-when the sensitivity of its target name times the randomness of its literal is
-high enough and no base finding covers the literal.
+(``hex``). On top of those, the assignments of source code and configuration are
+lexed into name-literal pairs. A value is read past line ends, brackets and type
+annotations; it may be quoted once or three times, an indented block, a bare word
+of a configuration file, or several strings joined. Names in a value stand for the
+constants defined under them, before or after, so ``db_password = K`` marks the
+literal of ``K``. Names without a definition, calls and lookups are code, not literals.
+
+A literal is reported (``literal``) when the sensitivity of the name that it
+reaches times its randomness is high enough and no base finding covers it.
 
 Null texts count as empty and have no findings. Rows are independent: repeated
-rows are reported once each, and texts of any length are read whole.
+rows are reported once each, and texts of any length are read whole. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +37,30 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SEPARATOR = re.compile(r"[:=]")
 
-#: One name-literal pair: name, separator, then a quoted or a bare value.
-PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"',;{}()\[\]<>]++))""",
+#: The target of an assignment, with a closing quote or bracket and a type annotation, up to its separator.
+TARGET = re.compile(
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'`]?\]?(?:[ \t]*+:[ \t]*+[A-Za-z_][\w.]*+(?=[ \t]*+=[^=]))?+"""
+    r"""[ \t]*+(?::=|=>|=(?![=~])|:(?![:/]))""",
     re.A,
 )
+#: A quoted string, unless it is itself the key of a pair.
+STRING = re.compile(
+    r"""(?:[A-Za-z]{1,2}(?=["']))?+(?:\"{3}(?P<three>.*?)\"{3}|'{3}(?P<triple>.*?)'{3}"""
+    r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|`(?P<back>[^`\n]*+)`)(?![ \t]*+(?::|=[^=]))""",
+    re.S,
+)
+#: An indented block after ``|`` or ``>``, up to a line that opens another block.
+BLOCK = re.compile(
+    r"[ \t]*+[|>][+-]?[ \t]*+\r?\n(?P<block>(?P<pad>[ \t]++)(?!OPENS)[^\n]*+(?:\n(?P=pad)(?!OPENS)[^\n]*+)*+)".replace(
+        "OPENS", r"[^\n]*:[ \t]*+[|>][+-]?[ \t\r]*+(?:\n|\Z)"
+    )
+)
+#: A variable or a word without quotes, unless it is called, indexed or the target of another assignment.
+BARE = re.compile(r"""[ \t]*+(?:\$\{(?P<variable>\w++)\}|\$?(?P<bare>[^\s"'`,;{}()\[\]<>$]++))(?![ \t]*+[(\[])""", re.A)
+#: What may stand between a separator and a string, and between two strings that are joined.
+GAP = re.compile(r"[\s(\[\\]*+")
+JOINED = re.compile(r"[ \t]*+(?:(?:\+|\.\.?|&)\s*+|\\\r?\n\s*+|(?=[\"']))")
+JOINED_IN_BRACKETS = re.compile(r"\s*+(?:(?:\+|\.\.?|&)\s*+|(?=[\"']))")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 #: How strongly one word of a target name says that its value is a credential.
@@ -55,14 +79,28 @@ def name_score(name: str) -> float:
 
 
 def literal_score(value: str) -> float:
-    """0 to 1: entropy per character against 3 bits; 0 for short values, prose and placeholders."""
-    if len(value) < 6 or " " in value or PLACEHOLDER.match(value):
+    """0 to 1: entropy per character against 3 bits; 0 for short values, prose and placeholders.
+
+    Of a value with blanks, such as a key between header lines, the longest word counts if it is too long for prose.
+    """
+    if len(value) < 6 or PLACEHOLDER.match(value):
         return 0.0
+    words = value.split()
+    if len(words) != 1 or words[0] != value:
+        value = max(words, key=len, default="")
+        if len(value) < 32:
+            return 0.0
     n = len(value)
     bits = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
     return min(1.0, bits / 3.0) * (1.0 if re.search(r"[\d\W_]", value) else 0.6)
 
 
+def scrambled(word: str) -> bool:
+    """Whether a word without quotes is a literal: letters, digits and cases change too often for a name or a formula."""
+    parts = NAME_PART.findall(word)
+    return any(p.isdigit() for p in parts) and 2 * len(parts) >= sum(map(len, parts))
+
+
 def assignment_lines(text: str):
     """Start and end of each line that holds a separator."""
     hit = SEPARATOR.search(text)
@@ -74,21 +112,80 @@ def assignment_lines(text: str):
         hit = SEPARATOR.search(text, end)
 
 
+def value_parts(text: str, at: int) -> list[tuple[int, int, bool]]:
+    """The strings and words (start, end, whether quoted) that make up the value after a separator."""
+    block = BLOCK.match(text, at)
+    if block:
+        return [(*block.span("block"), True)]
+    gap = GAP.match(text, at)
+    joined = JOINED_IN_BRACKETS if "(" in gap[0] else JOINED
+    parts: list[tuple[int, int, bool]] = []
+    while True:
+        found = STRING.match(text, at if parts else gap.end())
+        if found:
+            parts.append((*found.span(found.lastgroup), True))
+        else:
+            found = BARE.match(text, at)
+            if not found or (parts and SEPARATOR.search(found[0])):  # the next assignment starts here
+                return parts
+            parts.append((*found.span(found.lastgroup), False))
+        more = joined.match(text, found.end())
+        if not more:
+            return parts
+        at = more.end()
+
+
+def assigned_literals(text: str, targets: list[tuple[str, int]]) -> set[tuple[int, int]]:
+    """Spans of the literals that reach a sensitive name, given each target with the place of its value.
+
+    The most sensitive names go first, and every definition is followed once.
+    A name stands for its last definition before the place where it is used, or else for its first.
+    """
+    scores = {name: name_score(name) for name in {name for name, _ in targets}}
+    waiting = sorted((scores[name], i) for i, (name, _) in enumerate(targets) if scores[name])
+    if not waiting:
+        return set()
+    defined: dict[str, list[int]] = {}
+    for i, (name, _) in enumerate(targets):
+        defined.setdefault(name, []).append(i)
+    parts: dict[int, list[tuple[int, int, bool]]] = {}
+
+    def strings(i: int) -> list[tuple[int, int]]:
+        return [(s, e) for s, e, quoted in parts[i] if quoted or (text[s:e] not in defined and scrambled(text[s:e]))]
+
+    found: set[tuple[int, int]] = set()
+    followed: set[int] = set()
+    while waiting:
+        score, i = waiting.pop()
+        if i in followed:
+            continue
+        followed.add(i)
+        if i not in parts:
+            parts[i] = value_parts(text, targets[i][1])
+        whole: list[tuple[int, int]] = []
+        for start, end, quoted in parts[i]:
+            places = None if quoted else defined.get(text[start:end])
+            if places is None:
+                whole += [(start, end)] if quoted or scrambled(text[start:end]) else []
+                continue
+            source = places[max(0, bisect_left(places, i) - 1)]
+            if source not in parts:
+                parts[source] = value_parts(text, targets[source][1])
+            whole += strings(source)
+            waiting.append((score, source))
+        if whole and score * literal_score("".join(text[s:e] for s, e in whole)) >= MIN_SCORE:
+            found.update(whole)
+    return found
+
+
 def scan(text: str) -> list[tuple[str, int, int, int]]:
     """Findings as (kind, start, end, start of the secret value), in code points, ordered by start."""
     found: list[tuple[str, int, int, int]] = []
-    literals: dict[tuple[int, int], None] = {}
-    constants: dict[str, tuple[int, int]] = {}
+    targets: list[tuple[str, int]] = []
     for start, end in assignment_lines(text):
         found += [("assign", m.start(), m.end(), m.start(2)) for m in ASSIGN.finditer(text, start, end) if len(m[2]) >= 6]
-        for m in PAIR.finditer(text, start, end):
-            group = m.lastgroup
-            span = constants.get(m[group]) if group == "bare" else None
-            span = span or m.span(group)
-            constants[m["name"]] = span
-            sensitive = name_score(m["name"])
-            if sensitive and sensitive * literal_score(text[slice(*span)]) >= MIN_SCORE:
-                literals[span] = None
+        targets += [(m["name"], m.end()) for m in TARGET.finditer(text, start, end)]
+    literals = assigned_literals(text, targets)
     if "AKIA" in text:
         found += [("access", *m.span(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
@@ -101,7 +198,7 @@ def scan(text: str) -> list[tuple[str, int, int, int]]:
     for s, e in sorted(literals):
         while k < len(covered) and covered[k][0] <= s:
             k += 1
-        if not (k and ends[k - 1] >= e):
+        if e > s and not (k and ends[k - 1] >= e):
             found.append(("literal", s, e, s))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -7,9 +7,9 @@ documents, and a document's repeats of its own text stay.
 Suffixes are sampled: every string of that length is filed under the smallest
 hash of the 24-byte pieces in it, and neighbouring strings filed alike form a
 run, some 7 for 100 bytes. Each batch of documents gives sorted arrays of its
-runs; in every bucket of hashes these are merged into a family of arrays whose
-sizes grow geometrically, and all batches are then scanned against the family
-for the first document with the same run. A run that an earlier document holds
+runs; in every bucket of hashes each batch is scanned against a family of arrays
+whose sizes grow geometrically, which tells for every run whether an earlier
+document holds it, and then joins them. A run that an earlier document holds
 in full is removed in full. Where only the filing hash is shared, the match may
 be partial; the strings of such runs are looked up one by one in the same way.
 
@@ -130,13 +130,32 @@ def first_holders(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class Family:
-    """Sorted arrays of keys with their first documents; arrays of similar size are merged as new ones arrive."""
+    """Sorted arrays of keys with the first document of each, no key in two of them.
+
+    Every new batch is scanned against each array. Whoever meets an earlier holder of
+    its key has lost it for good and is noted; the keys that no array holds become an
+    array of their own. Arrays of similar size are merged, so their number grows with
+    the logarithm of the keys.
+    """
 
     def __init__(self):
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.later: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
-        level = first_holders(keys, docs)
+        """Take in sorted distinct keys and a document that holds each."""
+        for known, first in self.levels:
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            met = known[at] == keys
+            at, own = at[met], docs[met]
+            other = first[at]
+            differ = own != other
+            self.later.append((np.maximum(own, other)[differ], keys[met][differ]))
+            first[at] = np.minimum(own, other)
+            keys, docs = keys[~met], docs[~met]
+        if not len(keys):
+            return
+        level = (keys, docs.copy())
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             level = self.merged(self.levels.pop(), level)
         self.levels.append(level)
@@ -145,15 +164,14 @@ class Family:
     def merged(one, other):
         keys, docs = np.concatenate([one[0], other[0]]), np.concatenate([one[1], other[1]])
         order = np.argsort(keys, kind="stable")  # two sorted runs: a single merge
-        keys, docs = keys[order], docs[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        return keys[first], np.minimum.reduceat(docs, first) if len(first) else docs
+        return keys[order], docs[order]
 
-    def closed(self) -> tuple[np.ndarray, np.ndarray]:
-        """All levels as one."""
-        while len(self.levels) > 1:
-            self.levels.append(self.merged(self.levels.pop(), self.levels.pop()))
-        return self.levels[0] if self.levels else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    def holders(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys in order, with the first document of each."""
+        whole = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        for level in reversed(self.levels):
+            whole = self.merged(whole, level)
+        return whole
 
 
 def sent(keys: np.ndarray, docs: np.ndarray, kind: int, buckets: int, places: int) -> list[tuple]:
@@ -176,23 +194,15 @@ def answers(kind: int, places: int):
 
     def run(table: pa.Table) -> pa.Table:
         family, rows = Family(), []
-        batches = unpacked(table, (SENT,))
-        for _, docs, keys in batches:
-            family.add(keys, docs)
-        known, first = family.closed()
-        seed = known >> np.uint64(32)
-        lonely = np.ones(len(known), bool)
-        same = seed[1:] == seed[:-1]
-        lonely[1:] &= ~same
-        lonely[:-1] &= ~same
-        found = {kind: [(docs, keys) for _, docs, keys in unpacked(table, (kind,))], PARTLY: []}
-        for _, docs, keys in batches:
-            at = np.searchsorted(known, keys)
-            later = first[at] < docs
-            found[kind].append((docs[later], keys[later]))
-            if kind == EARLIER:
-                partly = ~later & ~lonely[at]
-                found[PARTLY].append((docs[partly], keys[partly]))
+        for _, docs, keys in unpacked(table, (SENT,)):
+            family.add(*first_holders(keys, docs))
+        found = {kind: family.later + [(docs, keys) for _, docs, keys in unpacked(table, (kind,))]}
+        if kind == EARLIER:
+            keys, docs = family.holders()
+            seed = keys >> np.uint64(32)
+            same = np.concatenate([[False], seed[1:] == seed[:-1], [False]])
+            partly = same[1:] | same[:-1] if len(keys) else np.zeros(0, bool)
+            found[PARTLY] = [(docs[partly], keys[partly])]
         for state, parts in found.items():
             if parts:
                 docs, keys = (np.concatenate(p) for p in zip(*parts))

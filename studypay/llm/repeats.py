@@ -22,6 +22,7 @@ than each other.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -95,9 +96,8 @@ def packed(kind: int, place: np.ndarray, docs: np.ndarray, keys: np.ndarray) ->
     rows = []
     for a, b in zip(cuts[:-1], cuts[1:]):
         own, count = np.unique(docs[a:b], return_counts=True)
-        held = np.zeros(len(own), [("doc", "<i8"), ("count", "<u4")])
-        held["doc"], held["count"] = own, count
-        rows.append((int(place[a]), kind, held.tobytes(), keys[a:b].tobytes()))
+        steps = np.diff(own, prepend=0)  # ids of one batch are often close together
+        rows.append((int(place[a]), kind, zlib.compress(np.concatenate([steps, count]).astype("<i8").tobytes(), 1), keys[a:b].tobytes()))
     return rows
 
 
@@ -106,8 +106,8 @@ def unpacked(table: pa.Table, kinds: tuple[int, ...]) -> list[tuple[int, np.ndar
     found = []
     for kind, docs, keys in zip(*(table[c].to_pylist() for c in ("kind", "docs", "keys"))):
         if kind in kinds:
-            held = np.frombuffer(docs, [("doc", "<i8"), ("count", "<u4")])
-            found.append((kind, np.repeat(held["doc"], held["count"]), np.frombuffer(keys, "<u8")))
+            steps, count = np.frombuffer(zlib.decompress(docs), "<i8").reshape(2, -1)
+            found.append((kind, np.repeat(np.cumsum(steps), count), np.frombuffer(keys, "<u8")))
     return found
 
 

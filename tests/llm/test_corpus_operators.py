@@ -97,6 +97,23 @@ def test_neighbours_in_a_large_group_of_equal_vectors(spark):
         assert [i for i in found[q] if i in equal] == [i for i in equal if i != q][: 10 - better]
 
 
+def test_neighbours_among_near_copies_and_in_many_dimensions(spark):
+    rng = np.random.default_rng(2)
+    copies = rng.normal(size=(4000, 32))
+    copies[rng.permutation(4000)[:2000]] = copies[0] + 1e-3 * rng.normal(size=(2000, 32))
+    for vectors in (copies, rng.normal(size=(4000, 256))):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {}
+        for r in neighbours.nearest(table, F.col("id") % 20 == 0, least=400).collect():
+            found.setdefault(r["query_id"], set()).add(r["vec_id"])
+        hits = 0
+        for q in range(0, 4000, 20):
+            scores = vectors @ vectors[q]
+            scores[q] = -np.inf
+            hits += len(found[q] & set(np.argsort(-scores)[:20].tolist()))
+        assert hits / (20 * 200) >= 0.9
+
+
 def test_toxicity_tolerates_spelling(spark):
     # Invented words; "gromble" and "fzattik" stand for insults.
     rng = random.Random(6)

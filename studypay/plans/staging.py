@@ -10,7 +10,6 @@ from studypay.operators import assign_keys
 from studypay.schemas import NUMERIC_COLUMNS, TEXT_WIDTHS
 from studypay.sources.landing import land_documents, table_exists
 from studypay.sources.tables import Tables
-from studypay.session import materialize
 
 STAGED_COST_COLUMNS = ("line_no", *TEXT_WIDTHS, *NUMERIC_COLUMNS)
 
@@ -101,6 +100,12 @@ def next_staging_id(spark: SparkSession, target: str) -> int:
     return int(top or 0)
 
 
+def _append_staged(keyed: DataFrame, target: str, offset: int) -> DataFrame:
+    """Append documents whose ids follow ``offset`` to the staging table; returns them as stored."""
+    keyed.write.mode("append").parquet(target)
+    return keyed.sparkSession.read.parquet(target).where(F.col("StagingId") > offset)
+
+
 def stage_raw_documents(docs: DataFrame, target: str) -> DataFrame:
     """Append documents to the raw staging table with running StagingId values.
 
@@ -109,12 +114,10 @@ def stage_raw_documents(docs: DataFrame, target: str) -> DataFrame:
     """
     spark = docs.sparkSession
     offset = next_staging_id(spark, target)
-    keyed = assign_keys(docs, "_n", "page_id").select(
+    keyed = assign_keys(docs, "_n", "page_id", wide="RawJsonData").select(
         "page_id", (F.col("_n") + F.lit(offset)).alias("StagingId"), "RawJsonData", "SourceFileName", "LoadDate"
     )
-    keyed = materialize(keyed)
-    keyed.write.mode("append").parquet(target)
-    return keyed
+    return _append_staged(keyed, target, offset)
 
 
 def stage_raw_documents_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -153,15 +156,13 @@ def stage_landed_files(spark: SparkSession, landing: str, target: str, load_time
     when = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
     offset = next_staging_id(spark, target)
     ordered = files.select("file_name", "body").withColumn("_h", F.xxhash64("file_name"))
-    keyed = assign_keys(ordered, "_n", "_h", tiebreak=["file_name"]).select(
+    keyed = assign_keys(ordered, "_n", "_h", tiebreak=["file_name"], wide="body").select(
         (F.col("_n") + F.lit(offset)).alias("StagingId"),
         F.col("body").alias("RawJsonData"),
         F.col("file_name").alias("SourceFileName"),
         when.alias("LoadDate"),
     )
-    keyed = materialize(keyed)
-    keyed.write.mode("append").parquet(target)
-    return keyed
+    return _append_staged(keyed, target, offset)
 
 
 _SQL_DEC = (

@@ -123,7 +123,7 @@ def fetch_and_store(pages: DataFrame, target: str) -> DataFrame:
     offset = 0
     if table_exists(spark, target):
         offset = int(spark.read.parquet(target).agg(F.max("page_id")).first()[0] or 0)
-    keyed = assign_keys(fetched, "_n", "fetched_at", tiebreak=["country_code", "city", "page"])
+    keyed = assign_keys(fetched, "_n", "fetched_at", tiebreak=["country_code", "city", "page"], wide="body")
     stored = materialize(keyed.select((F.col("_n") + F.lit(offset)).alias("page_id"), *PAGE_COLUMNS))
     stored.write.mode("append").parquet(target)
     return stored

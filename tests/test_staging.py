@@ -90,6 +90,24 @@ def test_raw_staging_continues_ids(spark):
     assert sorted((r["page_id"], r["StagingId"]) for r in second.collect()) == [(4, 3), (5, 4)]
 
 
+def bytes_by_file(staged):
+    """Bytes of documents in each file of a staging table, after a check of its ids."""
+    ids = [r["StagingId"] for r in staged.select("StagingId").orderBy("page_id").collect()]
+    assert ids == list(range(1, len(ids) + 1))
+    held = staged.groupBy(F.input_file_name()).agg(F.sum(F.octet_length("RawJsonData")).alias("held"))
+    return [r["held"] for r in held.collect()]
+
+
+def test_no_task_holds_all_documents(spark, tmp_path):
+    # 150 MB of documents made up for the test.
+    texts = {c: F.lit("x") for c in ("country_code", "country_name", "city")}
+    pages = spark.range(1, 1501).select(F.col("id").alias("page_id")).withColumns(texts | {
+        "page": F.lit(1), "status": F.lit(200), "body": F.repeat(F.lit("{}"), 50_000), "fetched_at": F.lit(T),
+    })
+    held = bytes_by_file(stage_raw_documents(raw_documents(pages), str(tmp_path / "staged")))
+    assert sum(held) == 150_000_000 and max(held) < 120_000_000
+
+
 class FakeService:
     """Made-up responses: page 2 of gb/A fails and page 3 has data; gb/B has six full pages."""
 

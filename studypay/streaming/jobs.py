@@ -15,7 +15,6 @@ from studypay.plans.staging import raw_documents
 from studypay.plans.warehouse import with_usd_salaries
 from studypay.sources.landing import is_folder, table_exists
 from studypay.sources.tables import Tables
-from studypay.session import materialize
 
 _BATCH = "batch_id"
 
@@ -222,10 +221,10 @@ def _stage_stream(stream: DataFrame, paths: StreamPaths, order: str, tiebreak: t
         if table_exists(spark, offsets):
             top = spark.read.parquet(offsets).where(F.col(_BATCH) < batch_id).agg(F.max("last_id")).first()[0]
             offset = int(top or 0)
-        keyed = assign_keys(batch, "_n", order, tiebreak=tiebreak).withColumn("StagingId", F.col("_n") + F.lit(offset))
-        keyed = materialize(keyed.select(*names, F.lit(int(batch_id)).alias(_BATCH)))
-        replace_batch(keyed, staging)
-        last = keyed.agg(F.coalesce(F.max("StagingId"), F.lit(offset).cast("long")).alias("last_id"))
+        keyed = assign_keys(batch, "_n", order, tiebreak=tiebreak, wide="RawJsonData")
+        keyed = keyed.withColumn("StagingId", F.col("_n") + F.lit(offset))
+        replace_batch(keyed.select(*names, F.lit(int(batch_id)).alias(_BATCH)), staging)
+        last = batch.agg((F.count(F.lit(1)) + F.lit(offset)).alias("last_id"))
         replace_batch(last.withColumn(_BATCH, F.lit(int(batch_id))), offsets)
 
     _run(stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))

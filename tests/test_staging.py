@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from studypay.plans.staging import latest_first_pages, land_raw_pages, raw_documents, stage_costs, stage_raw_documents
 from studypay.schemas import COST_COLUMNS
 from studypay.session import fresh_dir
+from studypay.streaming.jobs import StreamPaths, ingest_new_pages
 from studypay.sources.csv_files import read_csv_declared, read_csv_inferred
 from studypay.sources.fetch import fetch_pages
 
@@ -106,6 +107,9 @@ def test_no_task_holds_all_documents(spark, tmp_path):
     })
     held = bytes_by_file(stage_raw_documents(raw_documents(pages), str(tmp_path / "staged")))
     assert sum(held) == 150_000_000 and max(held) < 120_000_000
+    pages.coalesce(2).write.parquet(str(tmp_path / "pages"))
+    held = bytes_by_file(ingest_new_pages(spark, str(tmp_path / "pages"), StreamPaths.fresh(spark, "large_pages"), "*.parquet"))
+    assert sum(held) == 150_000_000 and max(held) < 120_000_000
 
 
 class FakeService:

@@ -52,18 +52,20 @@ class TableStore:
     def read(self, table: str, parts: list[Part] | None = None) -> DataFrame:
         """A table, or some of its parts."""
         parts = self.of(table) if parts is None else parts
-        return self.spark.read.parquet(*[f"{self.target}/{table}/{p.part}" for p in parts])
+        return self.spark.read.parquet(*dict.fromkeys(f"{self.target}/{table}/{p.part}" for p in parts))
 
     def write(self, table: str, week: dt.date, rows: DataFrame, checksum: str | None = None) -> Part:
         """Write a new part; it belongs to the table once it is committed."""
         name = f"{week.isoformat()}-{uuid.uuid4().hex}"
         return Part(table, week, name, write_table(rows, name, f"{self.target}/{table}"), checksum)
 
-    def write_buckets(self, table: str, week: dt.date, rows: DataFrame, column: str, buckets: list[int]) -> list[Part]:
-        """Write rows as one part per value of ``column``; ``buckets`` are the values they hold."""
+    def write_buckets(self, table: str, week: dt.date, rows: DataFrame, column: str) -> list[Part]:
+        """Write rows as one part per value of the integer ``column``."""
         name = f"{week.isoformat()}-{uuid.uuid4().hex}"
-        rows.repartition(column).write.partitionBy(column).parquet(f"{self.target}/{table}/{name}")
-        return [Part(table, week, f"{name}/{column}={b}") for b in buckets]
+        folder = f"{self.target}/{table}/{name}"
+        rows.repartition(column).write.partitionBy(column).parquet(folder)
+        written = self.spark.read.schema(f"{column} int").parquet(folder).distinct().collect()
+        return [Part(table, week, f"{name}/{column}={b}") for b in sorted(r[0] for r in written)]
 
     def commit(self, parts: list[Part]) -> None:
         """Make ``parts`` the content of the store, all tables at once."""

@@ -53,6 +53,18 @@ def test_rows_that_arrive_late_reach_the_current_state(spark):
     assert got == {"a": ("new", 2), "b": ("late", 2), "c": ("late", 1)}
 
 
+def test_the_state_is_not_rewritten_every_week(spark, tmp_path):
+    weeks = [MONDAY + dt.timedelta(days=7 * i) for i in range(6)]
+    rows = posting_rows(spark, [("a", i, f"title {i}", w) for i, w in enumerate(weeks)] + [(f"b{i}", 10 + i, "x", w) for i, w in enumerate(weeks)])
+    for i, week in enumerate(weeks):
+        assert postings.merge_week_into(rows, str(tmp_path), week.date(), buckets=1)
+        if i in (2, 5):
+            got = {r["job_id"]: (r["title"], r["n_sightings"]) for r in postings.current_state(spark, str(tmp_path)).collect()}
+            assert got == {"a": (f"title {i}", i + 1)} | {f"b{j}": ("x", 1) for j in range(i + 1)}
+    # After the first, second and fourth week.
+    assert len(list((tmp_path / postings.STATE).iterdir())) == 3
+
+
 def test_long_names_stay_apart_and_whole(spark):
     long = "n" * 120
     rows = [(1, "USA", long + "a", "10", "1"), (2, "USA", long + "b", "20", "1"), (3, "", "c", "30", "1")]

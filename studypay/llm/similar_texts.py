@@ -10,13 +10,12 @@ signatures of the next band.
 
 Signatures that many sets share (common passages, large groups of near copies)
 are put aside, and the filter allows for them. Sets may also be similar through
-common signatures alone, since all others may hold words of their own. Sets with
-enough common signatures for that are linked through one member of each of
-these signatures first. What is still apart afterwards is compared
-where enough signatures agree and parity sketches allow it: a sketch tells for each
-part of the hash domain whether a set holds an odd number of its shingles, so two
-sets differ in at least as many shingles as their sketches in bits. So no cap drops
-a link.
+common signatures alone, since all others may hold words of their own. For sets with
+enough common signatures for that, each of these signatures has a leader, the same
+one for as many as possible, and every set meets the leaders of its signatures first.
+Those similar to a leader are linked through it. All others meet every set with the
+same leader, many at a time in one task, which returns only the links that join
+what was apart. So no cap drops a link, and the pairs of a large group are not stored.
 
 Sets are known by a 64-bit hash of their content, so equal sets are one node
 from the start and exact copies are never compared. Every candidate is verified
@@ -47,8 +46,8 @@ COMMON = 16
 ROWS = 500
 #: Bands above this hold single shingles instead of partitions.
 SINGLES = 64
-#: 64-bit words of a parity sketch.
-SKETCH = 8
+#: Shingles of the sets that one task compares with as many others.
+SHINGLES = 200_000
 #: Partners that one task compares with one set.
 CHUNK = 256
 
@@ -61,12 +60,6 @@ def set_node(shingles: np.ndarray) -> int:
     return int(mix(np.array([both]))[0].astype(np.int64))
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """The parity sketch of a set, as signed 64-bit integers."""
-    odd = np.bincount((shingles % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2
-    return np.packbits(odd.astype(bool)).view("<i8")
-
-
 def signatures(shingles: np.ndarray):
     """(band, hashes) for each band that a set takes part in.
 
@@ -91,24 +84,23 @@ def content(text_col: str):
 
 
 def set_nodes(docs: DataFrame) -> DataFrame:
-    """Every row's id and ``content`` with the size, the node and the parity sketch (``p0`` and on) of its shingle set.
+    """Every row's id and ``content`` with the size and the node of its shingle set.
 
     The node is null where the set is empty.
     """
-    sketch = [f"p{i}" for i in range(SKETCH)]
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                found = [(len(s), set_node(s) if len(s) else None, parities(s)) for s in shingle_sets(part.column("text"))]
-                sizes, nodes, odd = zip(*found)
-                columns = {"id": part.column("id"), "content": part.column("content")}
-                columns |= {"size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns | dict(zip(sketch, map(pa.array, np.stack(odd, axis=1)), strict=True)))
+                sizes, nodes = zip(*((len(s), set_node(s) if len(s) else None) for s in shingle_sets(part.column("text"))))
+                yield pa.RecordBatch.from_pydict({
+                    "id": part.column("id"), "content": part.column("content"),
+                    "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
+                })
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, content long, size long, node long, " + ", ".join(f"{p} long" for p in sketch))
+    return docs.mapInArrow(run, f"id {kind}, content long, size long, node long")
 
 
 def packed_signatures(docs: DataFrame, buckets: int) -> DataFrame:
@@ -207,18 +199,21 @@ def needed(sizes, parts):
     return parts - F.floor(sizes / 7)
 
 
+def packed_sets(rows: pa.RecordBatch | pa.Table):
+    """The shingle sets of packed texts (``data`` and ``size``)."""
+    texts = map(unpack_text, rows.column("data").to_pylist(), rows.column("size").to_pylist())
+    return shingle_sets(pa.array(list(texts), pa.large_binary()).cast(pa.large_string()))
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets are similar; ``texts`` has one packed text for each node.
+    """Those of the distinct ``pairs`` (``a``, ``b``) whose shingle sets are similar; ``texts`` has one packed text for each node.
 
     A set with many partners is copied to several tasks, each with some of them.
     """
-    pairs = pairs.distinct()
     chunks = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     pairs = materialize(pairs.join(chunks, "a").withColumn("chunk", F.pmod(F.xxhash64("b"), "chunks")))
-    own = pairs.select("a", "chunk").distinct().join(texts.withColumnRenamed("node", "a"), "a")
-    others = pairs.select("a", "chunk", "b").join(texts.withColumnRenamed("node", "b"), "b")
-    rows = own.select("a", "chunk", F.lit(None).cast("long").alias("b"), "size", "data")
-    rows = rows.union(others.select("a", "chunk", "b", "size", "data"))
+    own = pairs.select("a", "chunk", F.lit(None).cast("long").alias("b"), F.col("a").alias("node")).distinct()
+    rows = own.union(pairs.select("a", "chunk", "b", F.col("b").alias("node"))).join(texts, "node").drop("node")
 
     def compare(batches):
         last, own = None, None
@@ -227,9 +222,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 part = batch.slice(start, ROWS)
                 found = []
                 keys = zip(*(part.column(c).to_pylist() for c in ("a", "chunk", "b")))
-                texts = map(unpack_text, part.column("data").to_pylist(), part.column("size").to_pylist())
-                texts = pa.array(list(texts), pa.large_binary()).cast(pa.large_string())
-                for (a, chunk, b), shingles in zip(keys, shingle_sets(texts), strict=True):
+                for (a, chunk, b), shingles in zip(keys, packed_sets(part), strict=True):
                     if b is None:
                         last, own = (a, chunk), shingles
                     elif last == (a, chunk):
@@ -243,45 +236,53 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(dealt.mapInArrow(compare, "a long, b long"))
 
 
-def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets with common signatures that are still in different components and agree often enough.
-
-    Components meet first. For them, the sketches' bits that all members of one
-    have and all members of the other lack count as differences. Then the sets of
-    the component with fewer members meet those of the other.
+def joining_links(table: pa.Table) -> pa.Table:
+    """Similar pairs (``a``, ``b``) among some sets, as few as join all that are similar. Sets marked ``near`` are joined already."""
+    sets = [s for start in range(0, table.num_rows, ROWS) for s in packed_sets(table.slice(start, ROWS))]
+    sizes = np.array(list(map(len, sets)))
+    order = np.argsort(sizes, kind="stable")
+    sizes, node = sizes[order], table["a"].to_numpy()[order]
+    shingle = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    held = np.zeros(shingle.max() + 1, np.int32)
+    label = np.where(table["near"].to_numpy()[order], -1, np.arange(len(order)))
+    found = []
+    for i, size in enumerate(sizes):
+        last = np.searchsorted(sizes, size * 4 // 3, side="right")  # larger sets are not similar
+        others = label[i + 1 : last]
+        if (others == label[i]).all():
+            continue
+        own = shingle[starts[i] : ends[i]]
+        held[own] = 1
+        both = np.add.reduceat(held[shingle[ends[i] : ends[last - 1]]], starts[i + 1 : last] - ends[i])
+        held[own] = 0
+        similar = np.flatnonzero((4 * both >= 3 * (size + sizes[i + 1 : last] - both)) & (others != label[i]))
+        joined, at = np.unique(others[similar], return_index=True)
+        found += [(node[i], node[i + 1 + j]) for j in similar[at]]
+        label[np.isin(label, joined)] = label[i]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def led_links(led: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between sets with the same leader (``leader``, ``a``, ``shingles``), for those that ``links`` do not join to it.
+
+    The sets of a leader are dealt into parts of bounded size. Each part of sets
+    apart from it meets every other part in a task of its own; parts of sets
+    similar to it need not meet each other.
     """
-    words = range(SKETCH)
-    surely = " + ".join(f"bit_count((x.all{i} & ~y.any{i}) | (y.all{i} & ~x.any{i}))" for i in words)
-    differ = " + ".join(f"bit_count(x.p{i} ^ y.p{i})" for i in words)
-    label = F.coalesce("component", "a")
-    members = members.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", label)
-    seen = members.groupBy("signature", "band", "component").agg(
-        F.min("parts_a").alias("parts"), F.max("sure").alias("sure"), F.min("size_a").alias("small"), F.max("size_a").alias("large"), F.count("*").alias("held"),
-        *[F.bit_and(f"p{i}").alias(f"all{i}") for i in words], *[F.bit_or(f"p{i}").alias(f"any{i}") for i in words],
-    )
-    several = seen.groupBy("signature", "band").count().where("count > 1").drop("count")
-    seen = materialize(seen.join(several, ["signature", "band"]))
-    one, two = seen.alias("x"), seen.alias("y")
-    same = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.band") == F.col("y.band"))
-    met = one.join(two, same & (F.col("x.component") < F.col("y.component")) & (F.col("x.sure") | F.col("y.sure"))
-                   & (4 * F.col("x.large") >= 3 * F.col("y.small")) & (4 * F.col("y.large") >= 3 * F.col("x.small"))
-                   & F.expr(f"7 * ({surely}) <= x.large + y.large"))
-    met = met.groupBy("x.band", F.col("x.component").alias("c"), F.col("y.component").alias("d")).agg(
-        F.count("*").alias("agreed"),
-        needed(F.max("x.large") + F.max("y.large"), F.greatest(F.min("x.parts"), F.min("y.parts"))).alias("least"),
-        (F.max("x.held") <= F.max("y.held")).alias("fewer"),
-    ).where((F.col("agreed") >= F.col("least")) | (F.col("band") == SINGLES))
-    met = materialize(met.select(
-        "band", F.when(F.col("fewer"), F.col("c")).otherwise(F.col("d")).alias("component"),
-        F.when(F.col("fewer"), F.col("d")).otherwise(F.col("c")).alias("other"),
-    ))
-    sets = members.groupBy("band", "component", "a").agg(*[F.max(c).alias(c) for c in ("size_a", *[f"p{i}" for i in words])])
-    sets = materialize(sets.join(met.select("band", "component").union(met.select("band", "other")).distinct(), ["band", "component"]))
-    left, right = sets.join(met, ["band", "component"]).alias("x"), sets.alias("y")
-    same = (F.col("x.band") == F.col("y.band")) & (F.col("x.other") == F.col("y.component"))
-    near = 4 * F.least("x.size_a", "y.size_a") >= 3 * F.greatest("x.size_a", "y.size_a")
-    pairs = left.join(right, same & near & F.expr(f"7 * ({differ}) <= x.size_a + y.size_a"))
-    return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+    near = links.select(F.col("a").alias("leader"), F.col("b").alias("a"), F.lit(True).alias("near"))
+    led = led.join(near, ["leader", "a"], "left").withColumn("near", F.coalesce("near", F.col("leader") == F.col("a")))
+    parts = lambda which: F.ceil(F.sum(F.when(which, F.col("shingles"))) / SHINGLES)
+    dealt = led.groupBy("leader").agg(parts(~F.col("near")).alias("far_parts"), parts(F.col("near")).alias("near_parts"))
+    led = led.join(dealt.where("far_parts > 0"), "leader")
+    part = F.when(F.col("near"), F.col("far_parts") + F.pmod(F.xxhash64("a"), "near_parts")).otherwise(F.pmod(F.xxhash64("a"), "far_parts"))
+    met = F.col("far_parts") + F.when(F.col("near"), 0).otherwise(F.col("near_parts"))
+    rows = led.withColumn("part", part).withColumn("met", met).join(texts.withColumnRenamed("node", "a"), "a")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("met") - 1))).where("other != part")
+    rows = rows.select("leader", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "a", "near", "size", "data")
+    return rows.groupBy("leader", "one", "two").applyInArrow(joining_links, "a long, b long")
 
 
 def row_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -308,31 +309,28 @@ def row_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     pairs = pairs.where(enough | (F.col("band") == SINGLES)).select("a", "b")
 
     # A link that rests on common signatures alone needs a larger set with so many of them (``sure``) and a smaller
-    # one with nearly as many. Such sets are linked through the first set of each signature.
+    # one with nearly as many. The set with the most common signatures leads each signature.
     single = F.col("band") == SINGLES
     many = counts.select(
-        "a", "band", (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3))).alias("some"),
+        "a", "band", "common", (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") / 3))).alias("some"),
         (single | (F.col("common") >= F.col("parts") - F.floor(F.col("size") * 2 / 7))).alias("sure"),
     )
     hidden = common.join(many.where("some").drop("some"), ["a", "band"])
-    hubs = hidden.groupBy("signature", "band").agg(F.min("a").alias("hub"), F.max("sure").alias("any")).where("any").drop("any")
-    hidden = materialize(hidden.join(hubs, ["signature", "band"]))
-    stars = hidden.where("a != hub").select(F.col("hub").alias("a"), F.col("a").alias("b"))
+    leaders = hidden.groupBy("signature", "band").agg(F.min(F.struct(-F.col("common"), "a")).alias("least"), F.max("sure").alias("any"))
+    leaders = leaders.where("any").select("signature", "band", F.col("least.a").alias("leader"))
+    led = hidden.join(leaders, ["signature", "band"]).select("leader", "a", F.col("size_a").alias("shingles"))
+    led = materialize(led.distinct())
+    stars = led.where("a != leader").select(F.col("leader").alias("a"), F.col("a").alias("b"))
     pairs = materialize(pairs.union(stars).distinct())
 
     named = nodes.where("node is not null and id is not null")
     chosen = materialize(named.groupBy("node").agg(F.min(F.struct("id", "content")).alias("row")))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(hidden.select("a")).distinct()
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     packed = packed_texts(docs.select(F.struct("id", "content").alias("row"), "text"), "row").withColumnRenamed("id", "row")
-    texts = packed.join(chosen.join(wanted, "node"), "row").select("node", "size", "data")
-    texts = materialize(texts.dropDuplicates(["node"]))
+    texts = packed.join(chosen.join(wanted, "node"), "row").dropDuplicates(["row"])  # dealt by row already
+    texts = materialize(texts.select("node", "size", "data"))
     links = verified(pairs, texts)
-    groups = materialize(connected_components(links))
-    sketches = nodes.join(hidden.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
-    sketches = sketches.groupBy(F.col("node").alias("a")).agg(*[F.max(f"p{i}").alias(f"p{i}") for i in range(SKETCH)])
-    rest = materialize(apart(hidden.join(sketches, "a"), groups))
-    if rest.take(1):
-        groups = materialize(connected_components(links.union(verified(rest, texts))))
+    groups = materialize(connected_components(links.union(led_links(led, links, texts))))
 
     grouped = chosen.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("row").alias("first"))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -54,15 +55,20 @@ def long_passage():
     return [(doc_id, " ".join(passage + [f"own{doc_id}x{i}" for i in range(100)])) for doc_id in range(60)]
 
 
+def spread():
+    """Many versions of one text with many edits each: all signatures are common, and few pairs of a large group are similar."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(80)]
+    return [(doc_id, " ".join("new" if rng.random() < 0.05 else w for w in base)) for doc_id in range(250)]
+
+
 def shingles(text):
     found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-@pytest.mark.parametrize(("make", "common"), [(corpus, 16), (corpus, 3), (versions, 16), (long_passage, 16)])
-def test_similar_groups_match_brute_force(documents, monkeypatch, make, common):
-    monkeypatch.setattr(similar_texts, "COMMON", common)
-    rows = make()
+def brute_force_groups(rows):
+    """The smallest id reachable over links, by id."""
     known = [(i, shingles(t)) for i, t in rows if i is not None]
     group = {i: i for i, _ in known}
     changed = True
@@ -73,6 +79,15 @@ def test_similar_groups_match_brute_force(documents, monkeypatch, make, common):
             low = min(group[a], group[b])
             changed |= group[a] != low or group[b] != low
             group[a] = group[b] = low
+    return group
+
+
+@pytest.mark.parametrize(("make", "common"), [(corpus, 16), (corpus, 3), (versions, 16), (long_passage, 16), (spread, 16)])
+def test_similar_groups_match_brute_force(documents, monkeypatch, make, common):
+    monkeypatch.setattr(similar_texts, "COMMON", common)
+    rows = make()
+    known = [(i, shingles(t)) for i, t in rows if i is not None]
+    group = brute_force_groups(rows)
     got = similar_texts.similar_groups(documents(rows)).collect()
     assert len(got) == len(rows)
     for r in got:
@@ -81,6 +96,26 @@ def test_similar_groups_match_brute_force(documents, monkeypatch, make, common):
             assert r["n_shingles"] == len(dict(known)[r["doc_id"]])
 
 
+def test_large_groups_are_compared_in_parts(documents, monkeypatch):
+    monkeypatch.setattr(similar_texts, "SHINGLES", 2000)
+    rows = spread()
+    found = similar_texts.similar_groups(documents(rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == brute_force_groups(rows)
+
+
+def test_a_group_returns_no_more_links_than_join_it():
+    rows = spread()
+    texts = [t.encode() for _, t in rows]
+    table = pa.table({
+        "a": [i for i, _ in rows], "near": [False] * len(rows), "size": list(map(len, texts)),
+        "data": [pa.compress(t, codec="zstd", asbytes=True) for t in texts],
+    })
+    links = similar_texts.joining_links(table).to_pylist()
+    groups = brute_force_groups(rows)
+    assert all(groups[r["a"]] == groups[r["b"]] for r in links)
+    assert len(links) == len(rows) - len(set(groups.values()))
+
+
 def test_rows_that_share_an_id_but_not_the_text(documents, spark):
     rng = random.Random(9)
     one, two = ([f"w{rng.randrange(10**6)}" for _ in range(100)] for _ in range(2))
